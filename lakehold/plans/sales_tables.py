@@ -15,6 +15,7 @@ single shuffle instead of replaying every day against storage.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -185,6 +186,65 @@ def snapshot_of_feed(feed: DataFrame, spec: KeyedSpec = SALES_SPEC, upto_day: in
     return keyed.latest(rows, spec)
 
 
+# --- DuckDB statements of the results (tables registered as views by name) ---
+
+_ROW = ", ".join(SALE_COLUMNS)
+_ROW_DESC = ", ".join(f"{c} DESC NULLS LAST" for c in SALE_COLUMNS)
+
+KEYED_SNAPSHOT_SQL = f"""
+SELECT {_ROW} FROM sale_feed WHERE sale_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY sale_date, sale_id
+    ORDER BY updated_at DESC NULLS LAST, batch_no DESC NULLS LAST, loaded_at DESC NULLS LAST, {_ROW_DESC}) = 1
+"""
+
+INCOMING_WINS_SNAPSHOT_SQL = f"""
+SELECT {_ROW} FROM sale_feed WHERE sale_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY sale_date, sale_id
+    ORDER BY batch_no DESC NULLS LAST, updated_at DESC NULLS LAST, loaded_at DESC NULLS LAST, {_ROW_DESC}) = 1
+"""
+
+TABLE_SCOPE_SNAPSHOT_SQL = f"""
+SELECT {_ROW} FROM sale_feed WHERE sale_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY sale_id
+    ORDER BY updated_at DESC NULLS LAST, batch_no DESC NULLS LAST, loaded_at DESC NULLS LAST, {_ROW_DESC}) = 1
+"""
+
+SNAPSHOT_AS_OF_MIDDLE_DAY_SQL = f"""
+SELECT {_ROW} FROM sale_feed
+WHERE sale_id IS NOT NULL
+  AND batch_no <= (SELECT (min(batch_no) + max(batch_no)) // 2 FROM sale_feed)
+QUALIFY row_number() OVER (PARTITION BY sale_date, sale_id
+    ORDER BY updated_at DESC NULLS LAST, batch_no DESC NULLS LAST, loaded_at DESC NULLS LAST, {_ROW_DESC}) = 1
+"""
+
+KEYED_ROWS_SQL = f"SELECT {_ROW} FROM sale_feed WHERE sale_id IS NOT NULL"
+
+LATEST_PER_DAY_SQL = f"""
+SELECT {_ROW} FROM sale_feed WHERE sale_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY batch_no, sale_date, sale_id
+    ORDER BY updated_at DESC NULLS LAST, loaded_at DESC NULLS LAST, {_ROW_DESC}) = 1
+"""
+
+RECORD_KEY_SQL = """
+SELECT sale_id, sale_date, CAST(sale_id AS VARCHAR) AS record_key,
+       'sale_date=' || coalesce(CAST(sale_date AS VARCHAR), '__HIVE_DEFAULT_PARTITION__') AS partition_path
+FROM sale_feed WHERE sale_id IS NOT NULL
+"""
+
+PARTITION_LAYOUT_SQL = """
+SELECT 'sale_date=' || coalesce(CAST(sale_date AS VARCHAR), '__HIVE_DEFAULT_PARTITION__') AS partition_dir,
+       count(*) AS n_rows
+FROM sale_feed GROUP BY ALL
+"""
+
+SNAPSHOT_DATE_RANGE_SQL = f"""
+WITH span AS (SELECT min(sale_date) AS lo, max(sale_date) AS hi FROM sale_feed),
+snap AS ({KEYED_SNAPSHOT_SQL})
+SELECT snap.* FROM snap, span
+WHERE sale_date BETWEEN lo + CAST((hi - lo) // 3 AS INTEGER) AND hi - CAST((hi - lo) // 3 AS INTEGER)
+"""
+
+
 # --- registered jobs -------------------------------------------------------
 
 
@@ -393,8 +453,8 @@ def read_snapshot_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = read_sale_feed(spark, data_dir)
     table = bulk_load(spark, feed, f"{new_run_dir(spark, 'date-range')}/table")
     lo, hi = feed.agg(F.min("sale_date"), F.max("sale_date")).first()
-    span = (hi - lo) / 3
-    return read_snapshot_range(spark, table, lo + span, hi - span)
+    third = dt.timedelta(days=(hi - lo).days // 3)
+    return read_snapshot_range(spark, table, lo + third, hi - third)
 
 
 def register_keyed_table(spark: SparkSession, table_path: str, database: str = "sales_db", name: str = "sales_keyed") -> str:
