@@ -289,6 +289,30 @@ def insert(
     return True
 
 
+def insert_absent(
+    spark: SparkSession,
+    batch: DataFrame,
+    path: str,
+    spec: KeyedSpec,
+    commit_id: str | None = None,
+) -> bool:
+    """Append only the batch rows whose identity the table does not hold yet (first copy wins).
+
+    Only the partitions the batch touches are read to look the identities up.
+    """
+    commit_id = commit_id or uuid.uuid4().hex
+    if is_committed(spark, path, commit_id):
+        return False
+    fs = HadoopPaths(spark, path)
+    touched = _partition_dirs(batch, spec)
+    stored = [d for d in touched if fs.exists(f"{path}/{d}")] if table_exists(spark, path) else []
+    fresh = batch
+    if stored:
+        known = read_partitions(spark, path, spec, stored).select(*spec.identity)
+        fresh = batch.join(known, spec.identity, "left_anti")
+    return insert(spark, fresh, path, spec, commit_id=commit_id)
+
+
 def read_appended(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """All stored rows of an append-only table, bookkeeping columns included."""
     if not table_exists(spark, path):
