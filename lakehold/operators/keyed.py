@@ -233,22 +233,24 @@ def upsert(
 
 def _swap(fs: HadoopPaths, path: str, commit_id: str, intent: dict) -> None:
     """Move staged partition directories into the table; safe to repeat after a stop."""
-    meta = f"{path}/{BOOKKEEPING}"
-    retired = f"{meta}/retired/{commit_id}"
-    staged = intent["staging"]
     for d in intent["partitions"]:
-        src, dst, old = f"{staged}/{d}", f"{path}/{d}", f"{retired}/{d}"
-        if fs.exists(dst) and not fs.exists(old) and fs.exists(src):
-            fs.rename(dst, old)
-        elif fs.exists(dst) and not fs.exists(old) and not fs.exists(src):
-            # The merge left this partition empty: every key moved elsewhere.
-            fs.rename(dst, old)
-        if fs.exists(src) and not fs.exists(dst):
-            fs.rename(src, dst)
+        _move_partition(fs, path, commit_id, intent["staging"], d)
+    meta = f"{path}/{BOOKKEEPING}"
     fs.mkdirs(f"{meta}/commits")
     fs.write_text(f"{meta}/commits/{commit_id}.json", json.dumps(intent))
 
 
+def _move_partition(fs: HadoopPaths, path: str, commit_id: str, staged: str, d: str) -> None:
+    """Retire the table's directory ``d`` and move the staged one in; each step is skipped once done."""
+    src, dst = f"{staged}/{d}", f"{path}/{d}"
+    old = f"{path}/{BOOKKEEPING}/retired/{commit_id}/{d}"
+    if fs.exists(dst) and not fs.exists(old):
+        # Either the staged copy replaces it, or the merge left this partition empty.
+        fs.rename(dst, old)
+    if fs.exists(src) and not fs.exists(dst):
+        fs.rename(src, dst)
+
+
 def insert(
     spark: SparkSession,
     batch: DataFrame,
