@@ -232,23 +232,36 @@ def upsert(
 
 
 def _swap(fs: HadoopPaths, path: str, commit_id: str, intent: dict) -> None:
-    """Move staged partition directories into the table; safe to repeat after a stop."""
-    for d in intent["partitions"]:
-        _move_partition(fs, path, commit_id, intent["staging"], d)
+    """Move staged partition directories into the table; safe to repeat after a stop.
+
+    Each folder involved is listed once, so a commit costs two renames per
+    partition and a few listings, whatever the table's size.
+    """
     meta = f"{path}/{BOOKKEEPING}"
+    retired = f"{meta}/retired/{commit_id}"
+    fs.mkdirs(retired)
+    state = {
+        "staged": set(fs.list_names(intent["staging"], dirs_only=True)),
+        "present": set(fs.list_names(path, dirs_only=True)),
+        "retired": set(fs.list_names(retired, dirs_only=True)),
+    }
+    for d in intent["partitions"]:
+        _move_partition(fs, path, retired, intent["staging"], d, state)
     fs.mkdirs(f"{meta}/commits")
     fs.write_text(f"{meta}/commits/{commit_id}.json", json.dumps(intent))
 
 
-def _move_partition(fs: HadoopPaths, path: str, commit_id: str, staged: str, d: str) -> None:
+def _move_partition(fs: HadoopPaths, path: str, retired: str, staged: str, d: str, state: dict) -> None:
     """Retire the table's directory ``d`` and move the staged one in; each step is skipped once done."""
-    src, dst = f"{staged}/{d}", f"{path}/{d}"
-    old = f"{path}/{BOOKKEEPING}/retired/{commit_id}/{d}"
-    if fs.exists(dst) and not fs.exists(old):
+    if d in state["present"] and d not in state["retired"]:
         # Either the staged copy replaces it, or the merge left this partition empty.
-        fs.rename(dst, old)
-    if fs.exists(src) and not fs.exists(dst):
-        fs.rename(src, dst)
+        fs.move(f"{path}/{d}", f"{retired}/{d}")
+        state["present"].discard(d)
+        state["retired"].add(d)
+    if d in state["staged"] and d not in state["present"]:
+        fs.move(f"{staged}/{d}", f"{path}/{d}")
+        state["staged"].discard(d)
+        state["present"].add(d)
 
 
 def insert(

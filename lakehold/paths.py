@@ -38,6 +38,11 @@ class HadoopPaths:
         if not self._fs.rename(self._path(src), d):
             raise OSError(f"could not move {src} to {dst}")
 
+    def move(self, src: str, dst: str) -> None:
+        """Move ``src`` to ``dst`` when the parent of ``dst`` is known to exist."""
+        if not self._fs.rename(self._path(src), self._path(dst)):
+            raise OSError(f"could not move {src} to {dst}")
+
     def list_names(self, path: str, dirs_only: bool = False) -> list[str]:
         p = self._path(path)
         if not self._fs.exists(p):
