@@ -37,6 +37,11 @@ from lakehold.paths import HadoopPaths
 
 BOOKKEEPING = "_lakehold"
 _INCOMING = "_lakehold_incoming"
+_SALT = "_lakehold_file"
+
+# Files are sized from stored bytes plus incoming rows at this many bytes per row.
+TARGET_FILE_BYTES = 128 * 1024 * 1024
+ESTIMATED_ROW_BYTES = 200
 
 
 @dataclass(frozen=True)
@@ -99,16 +104,18 @@ def _winner_struct(spec: KeyedSpec, batch_col: str | None) -> Column:
     return F.struct(*fields)
 
 
-def latest(df: DataFrame, spec: KeyedSpec, batch_col: str | None = None) -> DataFrame:
+def latest(df: DataFrame, spec: KeyedSpec, batch_col: str | None = None, extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """Newest row per identity, by the spec's total order.
 
     One hash shuffle on the identity. The aggregate runs partially before the
     shuffle, so a key with many versions (or a skewed partition value) is
     reduced on the map side instead of being gathered into one task.
+    ``extra_keys`` are columns that are functions of the identity; grouping by
+    them too lets an existing partitioning on them be reused.
     """
     batch_col = batch_col or spec.batch
     winner = F.max(_winner_struct(spec, batch_col)).alias("_winner")
-    merged = df.groupBy(*spec.identity).agg(winner)
+    merged = df.groupBy(*spec.identity, *extra_keys).agg(winner)
     return merged.select(*[F.col(f"_winner.{c}").alias(c) for c in spec.columns])
 
 
@@ -157,14 +164,47 @@ def committed(spark: SparkSession, path: str) -> list[str]:
     return [n[: -len(".json")] for n in names if n.endswith(".json")]
 
 
-def _partition_dirs(df: DataFrame, spec: KeyedSpec) -> list[str]:
-    """Distinct partition directory names of a frame.
+def _partition_dirs(df: DataFrame, spec: KeyedSpec) -> dict[str, int]:
+    """Row count per partition directory name of a frame.
 
-    The list is bounded by the number of partition values a batch can carry
+    The result is bounded by the number of partition values a batch can carry
     (for a date partition, the days it spans), never by its row count.
     """
-    rows = df.select(partition_path(spec.partition).alias("d")).distinct().collect()
-    return sorted(r["d"] for r in rows)
+    rows = df.groupBy(partition_path(spec.partition).alias("d")).count().collect()
+    return {r["d"]: r["count"] for r in rows}
+
+
+def files_per_partition(fs: HadoopPaths, path: str, incoming: dict[str, int], stored: list[str]) -> dict[str, int]:
+    """How many files each rewritten partition gets: stored bytes plus incoming rows, over the target size."""
+    out = {}
+    for d in set(incoming) | set(stored):
+        nbytes = incoming.get(d, 0) * ESTIMATED_ROW_BYTES
+        if d in stored:
+            nbytes += fs.content_summary(f"{path}/{d}")[1]
+        out[d] = max(1, -(-nbytes // TARGET_FILE_BYTES))
+    return out
+
+
+def _file_slot(spec: KeyedSpec, files: dict[str, int]) -> Column:
+    """Which output file of its partition a row goes to: a hash of its key modulo the partition's file count.
+
+    Rows of one identity always get the same slot, so shuffling on
+    (partition, slot) also groups every identity; a large partition is spread
+    over as many tasks as it has files.
+    """
+    counts = F.create_map(*[x for d, n in sorted(files.items()) for x in (F.lit(d), F.lit(n))])
+    per_dir = F.coalesce(F.element_at(counts, partition_path(spec.partition)), F.lit(1))
+    return F.pmod(F.xxhash64(F.col(spec.key)), per_dir)
+
+
+def write_partitions(df: DataFrame, spec: KeyedSpec, files: dict[str, int], target: str, laid_out: bool = False) -> None:
+    """Write rows partitioned by the spec's partition column, ``files[d]`` files per directory.
+
+    ``laid_out`` says the rows are already hash-partitioned on (partition, file slot).
+    """
+    if not laid_out:
+        df = df.withColumn(_SALT, _file_slot(spec, files)).repartition(spec.partition, _SALT)
+    df.drop(_SALT).write.partitionBy(spec.partition).parquet(target)
 
 
 def read_partitions(spark: SparkSession, path: str, spec: KeyedSpec, dirs: list[str]) -> DataFrame:
@@ -179,12 +219,12 @@ def upsert(
     path: str,
     spec: KeyedSpec,
     commit_id: str | None = None,
-    touched: list[str] | None = None,
+    touched: list[str] | dict[str, int] | None = None,
 ) -> dict:
     """Merge ``batch`` into the keyed table at ``path``; the first call creates it.
 
-    ``touched`` may give the batch's partition directory names when the caller
-    already knows them. Returns a small report: the commit id, the partitions
+    ``touched`` may give the batch's partition directory names, or a mapping
+    of them to the batch's row counts, when the caller already knows them. Returns a small report: the commit id, the partitions
     rewritten, and whether the commit had already been applied. A null record
     key fails the run before anything is written.
     """
@@ -201,30 +241,41 @@ def upsert(
 
     batch = reject_null_keys(conform(batch, spec), spec)
     exists = table_exists(spark, path)
-    touched = sorted(touched) if touched is not None else _partition_dirs(batch, spec)
+    incoming = dict(touched) if isinstance(touched, dict) else _partition_dirs(batch, spec)
+    if isinstance(touched, list):
+        incoming = {d: incoming.get(d, 0) for d in touched}
     if exists and spec.key_scope == "table":
         stored_keys = read_snapshot(spark, path, spec).select(spec.partition, spec.key)
         holding = stored_keys.join(batch.select(spec.key).distinct(), spec.key, "left_semi")
-        touched = sorted(set(touched) | set(_partition_dirs(holding, spec)))
+        for d in _partition_dirs(holding, spec):
+            incoming.setdefault(d, 0)
+    touched = sorted(incoming)
     if not touched:
         return {"commit": commit_id, "partitions": [], "already_applied": False}
 
     batch_col = spec.batch
-    incoming = batch
+    rows_in = batch
     if batch_col is None:
         batch_col = _INCOMING
-        incoming = batch.withColumn(_INCOMING, F.lit(1))
-    merged_input = incoming
+        rows_in = batch.withColumn(_INCOMING, F.lit(1))
+    merged_input = rows_in
     stored = [d for d in touched if fs.exists(f"{path}/{d}")] if exists else []
     if stored:
         current = read_partitions(spark, path, spec, stored)
         if spec.batch is None:
             current = current.withColumn(_INCOMING, F.lit(0))
-        merged_input = current.unionByName(incoming)
-    merged = latest(merged_input, spec, batch_col)
+        merged_input = current.unionByName(rows_in)
+    files = files_per_partition(fs, path, incoming, stored)
+    if spec.key_scope == "partition":
+        # One shuffle on (partition, file slot) serves both the merge and the file layout.
+        slotted = merged_input.withColumn(_SALT, _file_slot(spec, files)).repartition(spec.partition, _SALT)
+        merged, laid_out = latest(slotted, spec, batch_col, extra_keys=(_SALT,)), True
+    else:
+        # A key may move between partitions, so the merge shuffles on the key alone.
+        merged, laid_out = latest(merged_input, spec, batch_col), False
 
     attempt = f"{meta}/staging/{commit_id}/{uuid.uuid4().hex[:8]}"
-    merged.write.partitionBy(spec.partition).parquet(attempt)
+    write_partitions(merged, spec, files, attempt, laid_out)
     intent = {"commit": commit_id, "partitions": touched, "staging": attempt}
     fs.write_text(intent_path, json.dumps(intent))
     _swap(fs, path, commit_id, intent)
@@ -291,7 +342,8 @@ def insert(
         if extra:
             rows = rows.withColumns(extra)
         attempt = f"{meta}/staging/{commit_id}/{uuid.uuid4().hex[:8]}"
-        rows.write.partitionBy(spec.partition).parquet(attempt)
+        files = files_per_partition(fs, path, _partition_dirs(rows, spec), [])
+        write_partitions(rows, spec, files, attempt)
         dirs = [d for d in fs.list_names(attempt, dirs_only=True) if "=" in d]
         fs.write_text(intent_path, json.dumps({"commit": commit_id, "partitions": dirs, "staging": attempt}))
     intent = json.loads(fs.read_text(intent_path))

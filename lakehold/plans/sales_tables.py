@@ -84,7 +84,7 @@ def keyed_rows(feed: DataFrame) -> DataFrame:
     return feed.where(F.col("sale_id").isNotNull())
 
 
-def write_once(spark: SparkSession, df: DataFrame, target: str) -> bool:
+def write_once(spark: SparkSession, df: DataFrame, target: str, partition_by: str | None = None) -> bool:
     """Write ``df`` as Parquet at ``target`` unless a complete copy is already there.
 
     Spark writes into a fresh sibling folder which is then moved into place, so
@@ -94,13 +94,23 @@ def write_once(spark: SparkSession, df: DataFrame, target: str) -> bool:
     if fs.exists(target):
         return False
     attempt = f"{target}.attempt-{uuid.uuid4().hex[:8]}"
-    df.write.parquet(attempt)
+    writer = df.write.partitionBy(partition_by) if partition_by else df.write
+    writer.parquet(attempt)
     fs.rename(attempt, target)
     return True
 
 
-def quarantine_path(table: str, day: int) -> str:
-    return f"{table}/{keyed.BOOKKEEPING}/quarantine/batch_no={day}"
+def quarantine_path(table: str, commit_id: str) -> str:
+    """Folder of a commit's rejected rows (for the daily job, one load day's)."""
+    return f"{table}/{keyed.BOOKKEEPING}/quarantine/{commit_id}"
+
+
+def read_quarantine(spark: SparkSession, table: str) -> DataFrame:
+    """Every rejected row of every commit of the table."""
+    root = f"{table}/{keyed.BOOKKEEPING}/quarantine"
+    if not HadoopPaths(spark, root).exists(root):
+        return spark.createDataFrame([], SALE_SCHEMA)
+    return spark.read.schema(SALE_SCHEMA).option("recursiveFileLookup", "true").parquet(root)
 
 
 def apply_load_day(
@@ -143,10 +153,13 @@ def upsert_load_days(
         .agg(F.count_if(F.col(spec.key).isNotNull()).alias("keyed"), F.count_if(F.col(spec.key).isNull()).alias("keyless"))
         .collect()
     )
-    for day in sorted({r["batch_no"] for r in summary if r["keyless"]}):
-        day_rows = rows.where((F.col("batch_no") == day) & F.col(spec.key).isNull())
-        write_once(spark, day_rows, quarantine_path(table, day))
-    touched = sorted({r["dir"] for r in summary if r["keyed"]})
+    if any(r["keyless"] for r in summary):
+        # One folder per commit; the rows keep their load day in batch_no.
+        write_once(spark, rows.where(F.col(spec.key).isNull()), quarantine_path(table, commit_id))
+    touched: dict[str, int] = {}
+    for r in summary:
+        if r["keyed"]:
+            touched[r["dir"]] = touched.get(r["dir"], 0) + r["keyed"]
     return keyed.upsert(spark, keyed_rows(rows), table, spec, commit_id=commit_id, touched=touched)
 
 
@@ -347,8 +360,11 @@ def change_log(feed: DataFrame, spec: KeyedSpec = SALES_SPEC) -> DataFrame:
     The best row of each (identity, day) is compared with the best row of all
     earlier days for that identity (a running maximum over a window per
     identity), which is exactly the stored row before the day was applied.
+    An identity holds one sale's versions, so no window partition is large.
     """
-    rows = keyed_rows(feed)
+    # Hash-partition once by identity: both the per-day aggregate and the window
+    # over the identity's days then run without another shuffle.
+    rows = keyed_rows(feed).repartition(*spec.identity)
     ranked = keyed._winner_struct(spec, spec.batch)
     per_day = rows.groupBy(*spec.identity, spec.batch).agg(F.max(ranked).alias("best"))
     earlier = Window.partitionBy(*spec.identity).orderBy(spec.batch).rowsBetween(

@@ -124,3 +124,10 @@ def test_catalog_registration_counts_partitions(spark, small_dir):
         "SELECT 'sale_date=' || coalesce(CAST(sale_date AS VARCHAR), '__HIVE_DEFAULT_PARTITION__'), count(*) "
         f"FROM ({T.KEYED_SNAPSHOT_SQL}) GROUP BY ALL").fetchall())
     assert got == want
+
+
+def test_keyless_rows_are_quarantined_per_day(spark, small_dir, scratch):
+    feed = T.read_sale_feed(spark, small_dir)
+    table = T.replay_feed(spark, feed, f"{scratch}/q")
+    quarantined = T.read_quarantine(spark, table)
+    assert rows_of(quarantined) == rows_of(feed.where(F.col("sale_id").isNull()))
