@@ -26,7 +26,6 @@ from __future__ import annotations
 import json
 import uuid
 from dataclasses import dataclass, field
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -158,12 +157,6 @@ def is_committed(spark: SparkSession, path: str, commit_id: str) -> bool:
     return HadoopPaths(spark, path).exists(f"{path}/{BOOKKEEPING}/commits/{commit_id}.json")
 
 
-def committed(spark: SparkSession, path: str) -> list[str]:
-    """Commit ids recorded in the table, oldest first by name."""
-    names = HadoopPaths(spark, path).list_names(f"{path}/{BOOKKEEPING}/commits")
-    return [n[: -len(".json")] for n in names if n.endswith(".json")]
-
-
 def _partition_dirs(df: DataFrame, spec: KeyedSpec) -> dict[str, int]:
     """Row count per partition directory name of a frame.
 
@@ -432,7 +425,3 @@ def compact(
 def data_files(fs: HadoopPaths, folder: str) -> list[str]:
     """Names of the data files in one partition directory (hidden and marker files excluded)."""
     return [n for n in fs.list_names(folder) if not n.startswith((".", "_"))]
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)

@@ -65,3 +65,7 @@ def test_catalog_table_create_insert(spark):
     except Exception as exc:
         assert "already exists" in str(exc).lower() or "TABLE_OR_VIEW_ALREADY_EXISTS" in str(exc)
     assert not catalog.create_database(spark, "frames_test_db")
+    before = spark.catalog.currentDatabase()
+    with catalog.using_database(spark, "frames_test_db"):
+        assert spark.sql("SELECT count(*) FROM test").first()[0] == 4
+    assert spark.catalog.currentDatabase() == before
