@@ -335,8 +335,10 @@ def insert(
         if extra:
             rows = rows.withColumns(extra)
         attempt = f"{meta}/staging/{commit_id}/{uuid.uuid4().hex[:8]}"
-        files = files_per_partition(fs, path, _partition_dirs(rows, spec), [])
-        write_partitions(rows, spec, files, attempt)
+        # Rebalance: rows of a partition value go to the same tasks, and adaptive
+        # execution splits a large partition value and merges small ones, so each
+        # directory gets a few files of about the advisory size.
+        rows.hint("rebalance", spec.partition).write.partitionBy(spec.partition).parquet(attempt)
         dirs = [d for d in fs.list_names(attempt, dirs_only=True) if "=" in d]
         fs.write_text(intent_path, json.dumps({"commit": commit_id, "partitions": dirs, "staging": attempt}))
     intent = json.loads(fs.read_text(intent_path))

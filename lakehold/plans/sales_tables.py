@@ -441,7 +441,8 @@ def partition_layout_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the whole feed partitioned by sale date and count the rows stored per directory."""
     target = f"{new_run_dir(spark, 'partition-layout')}/sale_feed"
     feed = read_sale_feed(spark, data_dir)
-    feed.write.partitionBy("sale_date").parquet(target)
+    # Rebalanced on the partition column: a few files per directory, large dates split.
+    feed.hint("rebalance", "sale_date").write.partitionBy("sale_date").parquet(target)
     stored = spark.read.schema(SALE_SCHEMA).option("basePath", target).parquet(target)
     directory = F.regexp_extract(F.input_file_name(), r"/(sale_date=[^/]+)/[^/]+$", 1)
     return stored.groupBy(directory.alias("partition_dir")).agg(F.count(F.lit(1)).alias("n_rows"))

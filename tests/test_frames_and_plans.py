@@ -69,3 +69,11 @@ def test_catalog_table_create_insert(spark):
     with catalog.using_database(spark, "frames_test_db"):
         assert spark.sql("SELECT count(*) FROM test").first()[0] == 4
     assert spark.catalog.currentDatabase() == before
+
+
+def test_catalog_round_trip_on_the_city_table(spark, small_dir):
+    from conftest import duck_views
+    from helpers import assert_same
+    from lakehold.plans import ingest
+
+    assert_same(ingest.catalog_table_round_trip(spark, small_dir), duck_views(small_dir), ingest.CATALOG_ROUND_TRIP_SQL)
