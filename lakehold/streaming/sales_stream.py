@@ -12,6 +12,7 @@ commit already recorded and changes nothing.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +34,34 @@ def read_upload_stream(spark: SparkSession, landing: str, max_files_per_trigger:
     return reader.csv(landing)
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+
+
+class disk_state_store:
+    """Run streams started inside the block with the RocksDB state store, then restore the setting.
+
+    State lives in RocksDB on executor disks and is checkpointed, instead of
+    in executor memory, so state that grows with the data does not have to
+    fit in the heap.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+
+    def __enter__(self):
+        self.previous = self.spark.conf.get(_PROVIDER_CONF, None)
+        self.spark.conf.set(_PROVIDER_CONF, ROCKSDB_PROVIDER)
+        return self
+
+    def __exit__(self, *exc):
+        if self.previous is None:
+            self.spark.conf.unset(_PROVIDER_CONF)
+        else:
+            self.spark.conf.set(_PROVIDER_CONF, self.previous)
+        return False
+
+
 def _run(writer, checkpoint: str) -> None:
     """Process everything available now, then stop."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
@@ -58,10 +87,14 @@ def upsert_stream(
         commit_id = f"stream-{batch_id:08d}"
         if keyed.is_committed(spark, table, commit_id):
             return
-        rows = batch.select(*SALE_COLUMNS)
-        keyless = rows.where(F.col("sale_id").isNull())
-        write_once(spark, keyless, f"{table}/{keyed.BOOKKEEPING}/quarantine/stream_batch={batch_id:08d}")
-        keyed.upsert(spark, keyed_rows(rows), table, SALES_SPEC, commit_id=commit_id)
+        # Read the micro-batch's files once for the quarantine, the partition summary and the merge.
+        rows = batch.select(*SALE_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            keyless = rows.where(F.col("sale_id").isNull())
+            write_once(spark, keyless, f"{table}/{keyed.BOOKKEEPING}/quarantine/stream-batch-{batch_id:08d}")
+            keyed.upsert(spark, keyed_rows(rows), table, SALES_SPEC, commit_id=commit_id)
+        finally:
+            rows.unpersist()
 
     stream = read_upload_stream(spark, landing, max_files_per_trigger)
     _run(stream.writeStream.foreachBatch(merge), checkpoint)
@@ -100,7 +133,8 @@ def city_totals_stream(
     totals = rows.groupBy("city_id", normalized_code("currency").alias("currency")).agg(
         F.count(F.lit(1)).alias("n_rows"), F.sum("amount").alias("total_amount")
     )
-    _run(totals.writeStream.outputMode("complete").foreachBatch(_write_epochs(out)), checkpoint)
+    with disk_state_store(spark):
+        _run(totals.writeStream.outputMode("complete").foreachBatch(_write_epochs(out)), checkpoint)
 
 
 HOURLY_SCHEMA = "window_start TIMESTAMP, window_end TIMESTAMP, currency STRING, n_rows BIGINT, total_amount DOUBLE"
