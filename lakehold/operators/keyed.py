@@ -252,7 +252,8 @@ def upsert(
         batch_col = _INCOMING
         rows_in = batch.withColumn(_INCOMING, F.lit(1))
     merged_input = rows_in
-    stored = [d for d in touched if fs.exists(f"{path}/{d}")] if exists else []
+    present = set(fs.list_names(path, dirs_only=True)) if exists else set()
+    stored = [d for d in touched if d in present]
     if stored:
         current = read_partitions(spark, path, spec, stored)
         if spec.batch is None:
@@ -367,7 +368,8 @@ def insert_absent(
         return False
     fs = HadoopPaths(spark, path)
     touched = _partition_dirs(batch, spec)
-    stored = [d for d in touched if fs.exists(f"{path}/{d}")] if table_exists(spark, path) else []
+    present = set(fs.list_names(path, dirs_only=True)) if table_exists(spark, path) else set()
+    stored = [d for d in touched if d in present]
     fresh = batch
     if stored:
         known = read_partitions(spark, path, spec, stored).select(*spec.identity)

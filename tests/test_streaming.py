@@ -52,3 +52,24 @@ def test_order_stream_keeps_the_first_copy(spark, small_dir, tmp_path):
     got = orders_stream.read_orders_table(spark, table)
     want = O.dedupe_resent_orders(spark, small_dir).drop("n_copies")
     assert rows_of(got) == rows_of(want)
+
+
+def test_running_totals_count_exact_repeats_once(spark, small_dir, tmp_path):
+    from lakehold.functions.columns import normalized_code
+
+    feed = T.read_sale_feed(spark, small_dir)
+    days = T.load_days(feed)[:6]
+    feed = feed.where(F.col("batch_no").isin(days))
+    # Deliver one day twice: every row of it arrives again as an exact repeat.
+    landing, out, checkpoint = (str(tmp_path / n) for n in ("landing", "out", "checkpoint"))
+    os.makedirs(landing)
+    for i, day in enumerate(days + days[:1]):
+        _deliver_csv(spark, feed.where(F.col("batch_no") == day), landing, f"d{i:04d}", 1_700_000_000 + i)
+        if i == 2:
+            sales_stream.city_totals_stream(spark, landing, out, checkpoint, max_files_per_trigger=2)
+    sales_stream.city_totals_stream(spark, landing, out, checkpoint, max_files_per_trigger=2)
+    got = sales_stream.latest_epoch(spark, out, sales_stream.CITY_TOTALS_SCHEMA)
+    want = feed.distinct().groupBy("city_id", normalized_code("currency").alias("currency")).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.sum("amount").alias("total_amount"))
+    assert rows_of(got) == rows_of(want)
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) != sales_stream.ROCKSDB_PROVIDER
