@@ -212,14 +212,15 @@ def upsert(
     path: str,
     spec: KeyedSpec,
     commit_id: str | None = None,
-    touched: list[str] | dict[str, int] | None = None,
+    touched: dict[str, int] | None = None,
 ) -> dict:
     """Merge ``batch`` into the keyed table at ``path``; the first call creates it.
 
-    ``touched`` may give the batch's partition directory names, or a mapping
-    of them to the batch's row counts, when the caller already knows them. Returns a small report: the commit id, the partitions
-    rewritten, and whether the commit had already been applied. A null record
-    key fails the run before anything is written.
+    ``touched`` maps the batch's partition directory names to its row counts
+    when the caller already knows them; otherwise one small aggregate finds
+    them. Returns a small report: the commit id, the partitions rewritten, and
+    whether the commit had already been applied. A null record key fails the
+    run before anything is written.
     """
     commit_id = commit_id or uuid.uuid4().hex
     fs = HadoopPaths(spark, path)
@@ -234,10 +235,9 @@ def upsert(
 
     batch = reject_null_keys(conform(batch, spec), spec)
     exists = table_exists(spark, path)
-    incoming = dict(touched) if isinstance(touched, dict) else _partition_dirs(batch, spec)
-    if isinstance(touched, list):
-        incoming = {d: incoming.get(d, 0) for d in touched}
+    incoming = dict(touched) if touched is not None else _partition_dirs(batch, spec)
     if exists and spec.key_scope == "table":
+        # Partitions holding an older row of a batch key are rewritten too, so the row leaves them.
         stored_keys = read_snapshot(spark, path, spec).select(spec.partition, spec.key)
         holding = stored_keys.join(batch.select(spec.key).distinct(), spec.key, "left_semi")
         for d in _partition_dirs(holding, spec):
@@ -246,11 +246,9 @@ def upsert(
     if not touched:
         return {"commit": commit_id, "partitions": [], "already_applied": False}
 
-    batch_col = spec.batch
-    rows_in = batch
-    if batch_col is None:
-        batch_col = _INCOMING
-        rows_in = batch.withColumn(_INCOMING, F.lit(1))
+    # Without a batch column, stored rows rank below incoming ones at equal ordering.
+    batch_col = spec.batch or _INCOMING
+    rows_in = batch if spec.batch else batch.withColumn(_INCOMING, F.lit(1))
     merged_input = rows_in
     present = set(fs.list_names(path, dirs_only=True)) if exists else set()
     stored = [d for d in touched if d in present]

@@ -77,3 +77,43 @@ def test_catalog_round_trip_on_the_city_table(spark, small_dir):
     from lakehold.plans import ingest
 
     assert_same(ingest.catalog_table_round_trip(spark, small_dir), duck_views(small_dir), ingest.CATALOG_ROUND_TRIP_SQL)
+
+
+def _exchanges(df):
+    return _plan(df).count("Exchange ")
+
+
+def test_upsert_merge_lays_out_files_in_the_same_shuffle(spark, small_dir):
+    from lakehold.operators import keyed
+
+    rows = T.keyed_rows(T.read_sale_feed(spark, small_dir))
+    spec = T.SALES_SPEC
+    files = {"sale_date=2024-03-01": 2}
+    slotted = rows.withColumn(keyed._SALT, keyed._file_slot(spec, files)).repartition(spec.partition, keyed._SALT)
+    merged = keyed.latest(slotted, spec, "batch_no", extra_keys=(keyed._SALT,))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        assert _exchanges(merged) == 1
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_change_log_shuffles_once(spark, small_dir):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        assert _exchanges(T.change_log(T.read_sale_feed(spark, small_dir))) == 1
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_tail_is_a_bounded_top_k(spark):
+    df = spark.range(1000).withColumn("b", F.col("id") % 7)
+    plan = _plan(frames.tail_rows(df, 20, ["b", "id"]))
+    assert "TakeOrderedAndProject" in plan
+
+
+def test_reports_broadcast_the_city_dimension_after_aggregating(spark, small_dir):
+    from lakehold.plans import sales_reports
+
+    plan = _plan(sales_reports.unknown_city_refs(spark, small_dir))
+    assert "BroadcastHashJoin" in plan and "LeftAnti" in plan
