@@ -163,18 +163,23 @@ def upsert_load_days(
     return keyed.upsert(spark, keyed_rows(rows), table, spec, commit_id=commit_id, touched=touched)
 
 
+REPLAY_DAYS_PER_COMMIT = 30
+
+
 def replay_feed(
     spark: SparkSession,
     feed: DataFrame,
     table: str,
     spec: KeyedSpec = SALES_SPEC,
-    days_per_commit: int = 7,
+    days_per_commit: int = REPLAY_DAYS_PER_COMMIT,
 ) -> str:
     """Apply every load day of ``feed`` in ascending order, ``days_per_commit`` days per commit.
 
-    With ``days_per_commit=1`` this is the daily job run for each day. A larger
-    value gives the same table with fewer rewrites of the partitions that late
-    rows touch, which matters when replaying history.
+    With ``days_per_commit=1`` this is the daily job run for each day. Every
+    commit rewrites all partitions its days touch, and late rows make a load
+    day touch many sale dates, so replaying history one day per commit would
+    rewrite most of the table many times over; about a month per commit gives
+    the same table with roughly two full rewrites.
     """
     days = load_days(feed)
     for i in range(0, len(days), days_per_commit):
@@ -315,7 +320,7 @@ def day_runs(days: list[int], days_per_commit: int) -> list[tuple[int, int]]:
     return [(days[i], days[min(i + days_per_commit, len(days)) - 1]) for i in range(0, len(days), days_per_commit)]
 
 
-def initial_load_keeps_all(spark: SparkSession, data_dir: str, days_per_commit: int = 7) -> DataFrame:
+def initial_load_keeps_all(spark: SparkSession, data_dir: str, days_per_commit: int = REPLAY_DAYS_PER_COMMIT) -> DataFrame:
     """Insert every keyed row day by day without looking up keys; duplicates remain."""
     table = f"{new_run_dir(spark, 'initial-load')}/table"
     feed = read_sale_feed(spark, data_dir)
@@ -325,7 +330,7 @@ def initial_load_keeps_all(spark: SparkSession, data_dir: str, days_per_commit:
     return keyed.read_snapshot(spark, table, SALES_SPEC)
 
 
-def merge_on_read_snapshot(spark: SparkSession, data_dir: str, days_per_commit: int = 7) -> DataFrame:
+def merge_on_read_snapshot(spark: SparkSession, data_dir: str, days_per_commit: int = REPLAY_DAYS_PER_COMMIT) -> DataFrame:
     """Append the days' rows, each tagged with its load day, and merge only when reading.
 
     Stored rows are never rewritten; appending one day or a run of days per
