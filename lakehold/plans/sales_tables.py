@@ -263,6 +263,13 @@ WHERE sale_date BETWEEN lo + CAST((hi - lo) // 3 AS INTEGER) AND hi - CAST((hi -
 """
 
 
+SNAPSHOT_PARTITION_COUNTS_SQL = f"""
+SELECT 'sale_date=' || coalesce(CAST(sale_date AS VARCHAR), '__HIVE_DEFAULT_PARTITION__') AS partition_name,
+       count(*) AS n_rows
+FROM ({KEYED_SNAPSHOT_SQL}) GROUP BY ALL
+"""
+
+
 # --- registered jobs -------------------------------------------------------
 
 
