@@ -52,6 +52,10 @@ def test_order_stream_keeps_the_first_copy(spark, small_dir, tmp_path):
     got = orders_stream.read_orders_table(spark, table)
     want = O.dedupe_resent_orders(spark, small_dir).drop("n_copies")
     assert rows_of(got) == rows_of(want)
+    from conftest import duck_views
+    from helpers import assert_same
+
+    assert_same(got, duck_views(small_dir), orders_stream.STREAMED_ORDERS_SQL)
 
 
 def test_running_totals_count_exact_repeats_once(spark, small_dir, tmp_path):
@@ -73,3 +77,53 @@ def test_running_totals_count_exact_repeats_once(spark, small_dir, tmp_path):
         F.count(F.lit(1)).alias("n_rows"), F.sum("amount").alias("total_amount"))
     assert rows_of(got) == rows_of(want)
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) != sales_stream.ROCKSDB_PROVIDER
+
+
+def test_hourly_windows_match_their_statement(spark, small_dir, tmp_path):
+    from conftest import duck_views
+    from helpers import assert_same
+
+    feed = T.read_sale_feed(spark, small_dir)
+    days = T.load_days(feed)
+    landing, out, checkpoint = (str(tmp_path / n) for n in ("landing", "out", "checkpoint"))
+    os.makedirs(landing)
+    half = len(days) // 2
+    for part, chosen in enumerate((days[:half], days[half:])):
+        _deliver_csv(spark, feed.where(F.col("batch_no").isin(chosen)), landing, f"part{part}", 1_700_000_000 + part)
+        sales_stream.hourly_windows_stream(spark, landing, out, checkpoint, max_files_per_trigger=1)
+    got = sales_stream.latest_epoch(spark, out, sales_stream.HOURLY_SCHEMA)
+    assert_same(got, duck_views(small_dir), sales_stream.HOURLY_WINDOWS_SQL)
+
+
+def test_change_feed_sync_matches_its_statement(spark, small_dir, tmp_path):
+    import json
+
+    import pandas as pd
+
+    from conftest import duck_views
+    from helpers import assert_same
+    from lakehold.streaming import tree_stream
+
+    def build(table, root, rows=None):
+        rows = rows if rows is not None else pd.read_parquet(f"{small_dir}/{table}.parquet")
+        for rel, is_dir, content in rows[["rel_path", "is_dir", "content"]].itertuples(index=False):
+            path = os.path.join(root, rel)
+            if is_dir:
+                os.makedirs(path, exist_ok=True)
+            else:
+                os.makedirs(os.path.dirname(path), exist_ok=True)
+                with open(path, "wb") as fh:
+                    fh.write(bytes(content) if content is not None else b"")
+
+    lake, source, feed = (str(tmp_path / n) for n in ("lake", "source", "feed"))
+    build("lake_files", lake)
+    os.makedirs(feed)
+    entries = pd.read_parquet(f"{small_dir}/source_files.parquet").sort_values(["modified_at", "rel_path"])
+    half = len(entries) // 2
+    for n, wave in enumerate((entries.iloc[:half], entries.iloc[half:])):
+        build("source_files", source, wave)
+        with open(os.path.join(feed, f"wave{n}.json"), "w", encoding="utf-8") as fh:
+            for rel, is_dir in wave[["rel_path", "is_dir"]].itertuples(index=False):
+                fh.write(json.dumps({"rel_path": rel, "is_dir": bool(is_dir)}) + "\n")
+        tree_stream.sync_change_feed(spark, feed, source, lake, str(tmp_path / "reports"), str(tmp_path / "cp"))
+    assert_same(tree_stream.lake_fingerprints(spark, lake), duck_views(small_dir), tree_stream.LAKE_AFTER_SYNC_SQL)
