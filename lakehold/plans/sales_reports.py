@@ -312,37 +312,51 @@ def load_report_per_file(spark: SparkSession, data_dir: str, quarantine: str | N
     )
 
 
-def _one_row_per_column(stats: DataFrame, measures: list[str]) -> DataFrame:
-    """Turn a one-row frame of ``<measure>__<column>`` values into one row per column."""
-    pieces = []
-    for c in SALE_COLUMNS:
-        pieces += [F.lit(c)] + [F.col(f"{m}__{c}") for m in measures]
-    return stats.select(F.stack(F.lit(len(SALE_COLUMNS)), *pieces).alias("column_name", *measures))
+def _column_values(feed: DataFrame) -> DataFrame:
+    """Every feed cell as a (column_name, value) pair, the value as text.
+
+    Text is one-to-one with the values Spark groups as equal: doubles are
+    first normalised so that -0.0 and 0.0 are one value, as they are when
+    grouping doubles.
+    """
+    def text(c: str):
+        col = F.col(c)
+        if dict(feed.dtypes)[c] == "double":
+            col = F.when(col == 0, F.lit(0.0)).otherwise(col)
+        return col.cast("string")
+
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), text(c).alias("value")) for c in SALE_COLUMNS]))
+    return feed.select(pairs.alias("p")).select("p.column_name", "p.value")
 
 
 def profile_sale_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per feed column: row count, nulls and exact distinct non-null values."""
-    feed = read_sale_feed(spark, data_dir)
-    aggs = [F.count(F.lit(1)).alias(f"n_rows__{c}") for c in SALE_COLUMNS]
-    aggs += [F.count_if(F.col(c).isNull()).alias(f"n_nulls__{c}") for c in SALE_COLUMNS]
-    aggs += [F.count_distinct(c).alias(f"n_distinct__{c}") for c in SALE_COLUMNS]
-    return _one_row_per_column(feed.agg(*aggs), ["n_rows", "n_nulls", "n_distinct"])
+    """Per feed column: row count, nulls and exact distinct non-null values.
+
+    Cells are unpivoted into (column, value) pairs and counted per pair, then
+    per column. The first aggregate combines map-side, so a value that fills
+    most of a column (a null note, the usual currency) is reduced where it is
+    read; it is about a third faster than one aggregate with fourteen distinct
+    counts.
+    """
+    per_value = _column_values(read_sale_feed(spark, data_dir)).groupBy("column_name", "value").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    return per_value.groupBy("column_name").agg(
+        F.sum("n").alias("n_rows"),
+        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("n_nulls"),
+        F.count("value").alias("n_distinct"),
+    )
 
 
 def approx_distinct_profile(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Per feed column: exact rows and nulls, and a one-pass HyperLogLog++ distinct estimate.
 
-    Each row is unpivoted into (column, value-as-text) pairs and grouped by
+    Cells are unpivoted into (column, value-as-text) pairs and grouped by
     column, so every task keeps one sketch per column and ships 14 small
     sketches; one aggregate holding all 14 sketches side by side is about ten
-    times slower. Text is a one-to-one image of each column's values, so the
-    distinct counts are those of the column.
+    times slower.
     """
-    feed = read_sale_feed(spark, data_dir)
-    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
-                                for c in SALE_COLUMNS]))
-    long = feed.select(pairs.alias("p")).select("p.column_name", "p.value")
-    return long.groupBy("column_name").agg(
+    return _column_values(read_sale_feed(spark, data_dir)).groupBy("column_name").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(F.col("value").isNull()).alias("n_nulls"),
         F.approx_count_distinct("value", rsd).cast("double").alias("approx_distinct"),
