@@ -117,3 +117,10 @@ def test_reports_broadcast_the_city_dimension_after_aggregating(spark, small_dir
 
     plan = _plan(sales_reports.unknown_city_refs(spark, small_dir))
     assert "BroadcastHashJoin" in plan and "LeftAnti" in plan
+
+
+def test_run_sql_binds_named_parameters(spark):
+    out = catalog.run_sql(spark, "SELECT id FROM range(10) WHERE id > :low AND id < :high", low=3, high=6)
+    assert sorted(r["id"] for r in out.collect()) == [4, 5]
+    quoted = catalog.run_sql(spark, "SELECT :text AS t", text="it's; DROP TABLE x").first()["t"]
+    assert quoted == "it's; DROP TABLE x"
