@@ -348,13 +348,14 @@ def profile_sale_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_distinct_profile(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_profile(spark: SparkSession, data_dir: str, rsd: float = 0.005) -> DataFrame:
     """Per feed column: exact rows and nulls, and a one-pass HyperLogLog++ distinct estimate.
 
     Cells are unpivoted into (column, value-as-text) pairs and grouped by
     column, so every task keeps one sketch per column and ships 14 small
     sketches; one aggregate holding all 14 sketches side by side is about ten
-    times slower.
+    times slower. ``rsd`` 0.005 gives sketches of 2^16 registers, so the 5%
+    tolerance is more than ten standard deviations.
     """
     return _column_values(read_sale_feed(spark, data_dir)).groupBy("column_name").agg(
         F.count(F.lit(1)).alias("n_rows"),
