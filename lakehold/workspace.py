@@ -16,17 +16,22 @@ from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's shared working folder, from ``spark.checkpoint.dir``."""
+    """The session's shared working folder, from ``spark.checkpoint.dir``.
+
+    A checkpoint folder set on the running context (``setCheckpointDir``) is
+    used too. Only in local mode with neither, a temporary folder is chosen and
+    set as the context's checkpoint folder.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not root:
+        root = spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
     if spark.sparkContext.master.startswith("local"):
-        root = tempfile.mkdtemp(prefix="lakehold-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
-        return root
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="lakehold-"))
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "spark.checkpoint.dir is not set; name a folder that all executors share"
     )
