@@ -165,3 +165,37 @@ def test_compaction_keeps_rows_and_reduces_files(spark, scratch):
     report = keyed.compact(spark, path, SPEC, target_file_bytes=1 << 30)
     assert all(n == 1 for n in report["files_after"].values())
     assert sorted(keyed.read_snapshot(spark, path, SPEC).collect()) == before
+
+
+def test_upsert_reads_only_the_partitions_it_touches(spark, scratch, monkeypatch):
+    path = os.path.join(scratch, "t")
+    keyed.upsert(spark, spark.createDataFrame(BATCH_1, SCHEMA), path, SPEC, commit_id="b1")
+    read = []
+    real_read = keyed.read_partitions
+
+    def recording(spark_, path_, spec_, dirs):
+        read.extend(dirs)
+        return real_read(spark_, path_, spec_, dirs)
+
+    monkeypatch.setattr(keyed, "read_partitions", recording)
+    only_21 = [(1, _d(21), _ts(12), "a2")]
+    keyed.upsert(spark, spark.createDataFrame(only_21, SCHEMA), path, SPEC, commit_id="b2")
+    assert read == ["date=2024-05-21"]
+
+
+def test_a_large_partition_is_split_over_several_files(spark, scratch, monkeypatch):
+    monkeypatch.setattr(keyed, "TARGET_FILE_BYTES", 4096)
+    path = os.path.join(scratch, "t")
+    hot = [(i, _d(21), _ts(10), "x" * 40) for i in range(2000)]
+    cold = [(i, _d(20), _ts(10), "y") for i in range(3)]
+    # Adaptive execution would merge this small shuffle into one task; at scale it merges only up to
+    # the advisory partition size. Turned off here to see how the rows are spread.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        keyed.upsert(spark, spark.createDataFrame(hot + cold, SCHEMA), path, SPEC, commit_id="b1")
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    hot_files = [n for n in os.listdir(os.path.join(path, "date=2024-05-21")) if n.endswith(".parquet")]
+    cold_files = [n for n in os.listdir(os.path.join(path, "date=2024-05-20")) if n.endswith(".parquet")]
+    assert len(hot_files) > 1 and len(cold_files) == 1
+    assert keyed.read_snapshot(spark, path, SPEC).count() == 2003
