@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakehold.llm import piece_tokenizer
+from lakehold.llm import personal_data, piece_tokenizer
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,3 +22,8 @@ def tokenizer_model(folder: str | None = None) -> bytes:
 def encode_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document; return token counts and digests of ids and decoded texts."""
     return piece_tokenizer.token_digests(read_documents(spark, data_dir), tokenizer_model())
+
+
+def find_corpus_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find e-mail and network addresses, card, phone and account numbers in every document."""
+    return personal_data.personal_data_digests(read_documents(spark, data_dir))
