@@ -6,7 +6,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakehold.llm import personal_data, piece_tokenizer
+from lakehold.llm import personal_data, piece_tokenizer, sharding
+
+#: Shards that the corpus is written to.
+SHARDS = 40
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,3 +30,8 @@ def encode_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_corpus_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find e-mail and network addresses, card, phone and account numbers in every document."""
     return personal_data.personal_data_digests(read_documents(spark, data_dir))
+
+
+def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shuffle all documents into shards for training and return every document's shard and slot."""
+    return sharding.shard_corpus(read_documents(spark, data_dir), SHARDS)
