@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakehold.llm import personal_data, piece_tokenizer, sharding
+from lakehold.llm import personal_data, piece_tokenizer, sharding, toxicity
 
 #: Shards that the corpus is written to.
 SHARDS = 40
@@ -35,3 +35,9 @@ def find_corpus_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shuffle all documents into shards for training and return every document's shard and slot."""
     return sharding.shard_corpus(read_documents(spark, data_dir), SHARDS)
+
+
+def score_document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn from the labelled documents which texts are toxic, and score all documents."""
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    return toxicity.score_corpus(read_documents(spark, data_dir), labels)
