@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakehold.llm import personal_data, piece_tokenizer, sharding, toxicity
+from lakehold.llm import near_duplicates, personal_data, piece_tokenizer, sharding, toxicity
 
 #: Shards that the corpus is written to.
 SHARDS = 40
@@ -41,3 +41,8 @@ def score_document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from the labelled documents which texts are toxic, and score all documents."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     return toxicity.score_corpus(read_documents(spark, data_dir), labels)
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group near-duplicate documents and mark one of each group to be kept."""
+    return near_duplicates.near_duplicate_groups(read_documents(spark, data_dir))

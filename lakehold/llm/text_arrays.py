@@ -11,9 +11,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Bytes of text handled at once; a single longer text is handled alone.
 SLICE_BYTES = 4_000_000
+#: Texts handled at once at most.
+SLICE_ROWS = 1 << 14
 
 _BREAK = np.zeros(256, bool)
 _BREAK[[0x20, *range(0x09, 0x0E)]] = True
@@ -34,8 +37,8 @@ def mixed(values: np.ndarray) -> np.ndarray:
 def slices(batches: Iterator[pa.RecordBatch], text: int = 1) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about SLICE_BYTES of text, which bounds the memory that arrays take."""
     for batch in batches:
-        sizes = pa.compute.binary_length(batch.column(text)).fill_null(0).to_numpy(zero_copy_only=False)
-        block = (np.cumsum(sizes, dtype=np.int64) - sizes) // SLICE_BYTES
+        sizes = pc.binary_length(batch.column(text)).fill_null(0).to_numpy(zero_copy_only=False)
+        block = (np.cumsum(sizes, dtype=np.int64) - sizes) // SLICE_BYTES + np.arange(len(sizes)) // SLICE_ROWS
         edges = [0, *(np.flatnonzero(np.diff(block)) + 1), batch.num_rows]
         for start, end in zip(edges, edges[1:]):
             if end > start:
