@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakehold.llm import near_duplicates, personal_data, piece_tokenizer, sharding, toxicity
+from lakehold.llm import near_duplicates, personal_data, piece_tokenizer, repeated_passages, sharding, toxicity
 
 #: Shards that the corpus is written to.
 SHARDS = 40
@@ -46,3 +46,8 @@ def score_document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group near-duplicate documents and mark one of each group to be kept."""
     return near_duplicates.near_duplicate_groups(read_documents(spark, data_dir))
+
+
+def remove_corpus_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove passages of 35 words or more that occur more than once in the corpus."""
+    return repeated_passages.passage_digests(read_documents(spark, data_dir))
