@@ -6,7 +6,15 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakehold.llm import near_duplicates, personal_data, piece_tokenizer, repeated_passages, sharding, toxicity
+from lakehold.llm import (
+    near_duplicates,
+    perplexity,
+    personal_data,
+    piece_tokenizer,
+    repeated_passages,
+    sharding,
+    toxicity,
+)
 
 #: Shards that the corpus is written to.
 SHARDS = 40
@@ -51,3 +59,8 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def remove_corpus_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove passages of 35 words or more that occur more than once in the corpus."""
     return repeated_passages.passage_digests(read_documents(spark, data_dir))
+
+
+def judge_corpus_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure every document and mark the ones that read like prose of their language."""
+    return perplexity.judge_quality(read_documents(spark, data_dir))
