@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from lakehold.llm import (
+    decontamination,
     near_duplicates,
     perplexity,
     personal_data,
@@ -64,3 +65,9 @@ def remove_corpus_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def judge_corpus_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document and mark the ones that read like prose of their language."""
     return perplexity.judge_quality(read_documents(spark, data_dir))
+
+
+def find_leaked_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the passages of all documents that are benchmark items, word for word or nearly so."""
+    items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    return decontamination.find_items(read_documents(spark, data_dir), items)

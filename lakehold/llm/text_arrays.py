@@ -70,6 +70,12 @@ class Texts:
         self.starts, self.ends = np.flatnonzero(starts), np.flatnonzero(ends) + 1
         self.first = np.searchsorted(self.starts, self.offsets)
 
+    def trim(self, letters: np.ndarray, signs: int = 3) -> None:
+        """Leave up to `signs` bytes that aren't letters off both ends of each word, which keeps one byte at least."""
+        for _ in range(signs):
+            self.starts = self.starts + ((self.ends > self.starts + 1) & ~letters[self.data[self.starts]])
+            self.ends = self.ends - ((self.ends > self.starts + 1) & ~letters[self.data[self.ends - 1]])
+
     def row_of_words(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 

@@ -77,12 +77,7 @@ def _spelt_out(texts: pa.Array) -> Texts:
     """The words in lower case, with look-alike signs as letters, and without signs around them."""
     found = Texts(texts, lower=True)
     found.data = _PLAIN[found.data]
-    letters = _LOWER | (np.arange(256) >= 128)
-    for _ in range(3):
-        some = found.ends > found.starts + 1
-        found.starts = found.starts + (some & ~letters[found.data[found.starts]])
-        some = found.ends > found.starts + 1
-        found.ends = found.ends - (some & ~letters[found.data[found.ends - 1]])
+    found.trim(_LOWER | (np.arange(256) >= 128))
     return found
 
 
