@@ -15,11 +15,15 @@ from lakehold.llm import (
     repeated_passages,
     sharding,
     toxicity,
+    url_trust,
 )
 
 #: Shards that the corpus is written to.
 SHARDS = 40
 
+#: What is known of hosts and their sections beforehand.
+URL_RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
@@ -71,3 +75,8 @@ def find_leaked_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the passages of all documents that are benchmark items, word for word or nearly so."""
     items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
     return decontamination.find_items(read_documents(spark, data_dir), items)
+
+
+def judge_page_urls(pages: DataFrame) -> DataFrame:
+    """Judge the URL of every page by URL_RULES and by the links between hosts."""
+    return url_trust.judge_urls(pages, URL_RULES)
