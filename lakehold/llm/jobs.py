@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakehold.llm import (
     decontamination,
+    main_text,
     near_duplicates,
     perplexity,
     personal_data,
@@ -80,3 +82,9 @@ def find_leaked_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def judge_page_urls(pages: DataFrame) -> DataFrame:
     """Judge the URL of every page by URL_RULES and by the links between hosts."""
     return url_trust.judge_urls(pages, URL_RULES)
+
+
+def extract_page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the main text of every web page, without menus, adverts and the like."""
+    texts = main_text.extract_main_text(spark.read.parquet(f"{data_dir}/pages.parquet"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
