@@ -15,10 +15,12 @@ how the input happens to be split.
 Upsert is copy-on-write by partition. It reads only the partitions a batch
 touches, merges them with the batch in one shuffle on the identity, writes the
 merged partitions to a staging folder and then swaps whole partition
-directories in. The swap is recorded in an intent file first, so a run that
-stops half way is finished by the next run with the same commit id; a commit id
-that is already recorded makes the run a no-op. Replaced partition directories
-are moved to ``_lakehold/retired/<commit>`` rather than deleted.
+directories in. What is to be moved is written to an intent file first, and
+moving that file to the commits is what completes a commit. So an intent file
+that is still there belongs to a run that stopped: every upsert, insert and
+compaction finishes such runs before it reads the table. A commit id that is
+already recorded makes the run a no-op. Replaced partition directories are
+moved to ``_lakehold/retired/<commit>`` rather than deleted.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ import json
 import uuid
 from dataclasses import dataclass, field
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -178,16 +181,22 @@ def files_per_partition(fs: HadoopPaths, path: str, incoming: dict[str, int], st
     return out
 
 
-def _file_slot(spec: KeyedSpec, files: dict[str, int]) -> Column:
-    """Which output file of its partition a row goes to: a hash of its key modulo the partition's file count.
+def with_file_slot(df: DataFrame, spec: KeyedSpec, files: dict[str, int], by: tuple[str, ...] = ()) -> DataFrame:
+    """Add which output file of its partition a row goes to: a hash of its key modulo the partition's file count.
 
     Rows of one identity always get the same slot, so shuffling on
     (partition, slot) also groups every identity; a large partition is spread
-    over as many tasks as it has files.
+    over as many tasks as it has files. ``by`` names other columns to hash.
     """
-    counts = F.create_map(*[x for d, n in sorted(files.items()) for x in (F.lit(d), F.lit(n))])
-    per_dir = F.coalesce(F.element_at(counts, partition_path(spec.partition)), F.lit(1))
-    return F.pmod(F.xxhash64(F.col(spec.key)), per_dir)
+    several = [(d, n) for d, n in sorted(files.items()) if n > 1]
+    if not several:
+        return df.withColumn(_SALT, F.lit(0).cast("long"))
+    # From an Arrow table, so that Spark knows its size.
+    names, numbers = zip(*several)
+    counts = df.sparkSession.createDataFrame(pa.table({f"{_SALT}_dir": names, f"{_SALT}_files": numbers}))
+    joined = df.join(counts, partition_path(spec.partition) == F.col(f"{_SALT}_dir"), "left")
+    slot = F.pmod(F.xxhash64(*(by or (spec.key,))), F.coalesce(f"{_SALT}_files", F.lit(1)))
+    return joined.withColumn(_SALT, slot).drop(f"{_SALT}_dir", f"{_SALT}_files")
 
 
 def write_partitions(df: DataFrame, spec: KeyedSpec, files: dict[str, int], target: str, laid_out: bool = False) -> None:
@@ -196,7 +205,7 @@ def write_partitions(df: DataFrame, spec: KeyedSpec, files: dict[str, int], targ
     ``laid_out`` says the rows are already hash-partitioned on (partition, file slot).
     """
     if not laid_out:
-        df = df.withColumn(_SALT, _file_slot(spec, files)).repartition(spec.partition, _SALT)
+        df = with_file_slot(df, spec, files).repartition(spec.partition, _SALT)
     df.drop(_SALT).write.partitionBy(spec.partition).parquet(target)
 
 
@@ -227,11 +236,9 @@ def upsert(
     meta = f"{path}/{BOOKKEEPING}"
     if fs.exists(f"{meta}/commits/{commit_id}.json"):
         return {"commit": commit_id, "partitions": [], "already_applied": True}
-    intent_path = f"{meta}/intents/{commit_id}.json"
-    if fs.exists(intent_path):
-        intent = json.loads(fs.read_text(intent_path))
-        _swap(fs, path, commit_id, intent)
-        return {"commit": commit_id, "partitions": intent["partitions"], "already_applied": False}
+    finished = finish_stopped_commits(fs, path)
+    if commit_id in finished:
+        return {"commit": commit_id, "partitions": finished[commit_id], "already_applied": False}
 
     batch = reject_null_keys(conform(batch, spec), spec)
     exists = table_exists(spark, path)
@@ -260,7 +267,7 @@ def upsert(
     files = files_per_partition(fs, path, incoming, stored)
     if spec.key_scope == "partition":
         # One shuffle on (partition, file slot) serves both the merge and the file layout.
-        slotted = merged_input.withColumn(_SALT, _file_slot(spec, files)).repartition(spec.partition, _SALT)
+        slotted = with_file_slot(merged_input, spec, files).repartition(spec.partition, _SALT)
         merged, laid_out = latest(slotted, spec, batch_col, extra_keys=(_SALT,)), True
     else:
         # A key may move between partitions, so the merge shuffles on the key alone.
@@ -268,43 +275,52 @@ def upsert(
 
     attempt = f"{meta}/staging/{commit_id}/{uuid.uuid4().hex[:8]}"
     write_partitions(merged, spec, files, attempt, laid_out)
-    intent = {"commit": commit_id, "partitions": touched, "staging": attempt}
-    fs.write_text(intent_path, json.dumps(intent))
-    _swap(fs, path, commit_id, intent)
+    _commit(fs, path, {"commit": commit_id, "partitions": touched, "staging": attempt, "replaced": stored})
     return {"commit": commit_id, "partitions": touched, "already_applied": False}
 
 
-def _swap(fs: HadoopPaths, path: str, commit_id: str, intent: dict) -> None:
-    """Move staged partition directories into the table; safe to repeat after a stop.
+def _commit(fs: HadoopPaths, path: str, intent: dict) -> None:
+    """Record what a commit moves, then move it."""
+    intent["filled"] = [d for d in fs.list_names(intent["staging"], dirs_only=True) if "=" in d]
+    fs.write_text(f"{path}/{BOOKKEEPING}/intents/{intent['commit']}.json", json.dumps(intent))
+    _finish(fs, path, intent)
 
-    Each folder involved is listed once, so a commit costs two renames per
-    partition and a few listings, whatever the table's size.
+
+def _finish(fs: HadoopPaths, path: str, intent: dict) -> None:
+    """Move staged data into the table and complete the commit; safe to repeat after a stop at any point.
+
+    With ``replaced`` in the intent, whole partition directories are swapped:
+    those named there are retired, and only while their staged copy still waits
+    or if the merge left them empty. Without it, files are added to partitions.
+    Each folder involved is listed once.
     """
-    meta = f"{path}/{BOOKKEEPING}"
-    retired = f"{meta}/retired/{commit_id}"
-    fs.mkdirs(retired)
-    state = {
-        "staged": set(fs.list_names(intent["staging"], dirs_only=True)),
-        "present": set(fs.list_names(path, dirs_only=True)),
-        "retired": set(fs.list_names(retired, dirs_only=True)),
-    }
-    for d in intent["partitions"]:
-        _move_partition(fs, path, retired, intent["staging"], d, state)
-    fs.mkdirs(f"{meta}/commits")
-    fs.write_text(f"{meta}/commits/{commit_id}.json", json.dumps(intent))
-
-
-def _move_partition(fs: HadoopPaths, path: str, retired: str, staged: str, d: str, state: dict) -> None:
-    """Retire the table's directory ``d`` and move the staged one in; each step is skipped once done."""
-    if d in state["present"] and d not in state["retired"]:
-        # Either the staged copy replaces it, or the merge left this partition empty.
-        fs.move(f"{path}/{d}", f"{retired}/{d}")
-        state["present"].discard(d)
-        state["retired"].add(d)
-    if d in state["staged"] and d not in state["present"]:
-        fs.move(f"{staged}/{d}", f"{path}/{d}")
-        state["staged"].discard(d)
-        state["present"].add(d)
+    commit_id, staging, meta = intent["commit"], intent["staging"], f"{path}/{BOOKKEEPING}"
+    waiting = {d for d in fs.list_names(staging, dirs_only=True) if "=" in d}
+    if "replaced" in intent:
+        retired = f"{meta}/retired/{commit_id}"
+        fs.mkdirs(retired)
+        gone, filled = set(fs.list_names(retired, dirs_only=True)), set(intent["filled"])
+        for d in intent["replaced"]:
+            if d not in gone and (d in waiting or d not in filled):
+                fs.move(f"{path}/{d}", f"{retired}/{d}")
+        for d in sorted(waiting):
+            fs.move(f"{staging}/{d}", f"{path}/{d}")
+    else:
+        for d in sorted(waiting):
+            for name in fs.list_names(f"{staging}/{d}"):
+                fs.rename(f"{staging}/{d}/{name}", f"{path}/{d}/{commit_id}-{name}")
+    fs.rename(f"{meta}/intents/{commit_id}.json", f"{meta}/commits/{commit_id}.json")
+
+
+def finish_stopped_commits(fs: HadoopPaths, path: str) -> dict[str, list[str]]:
+    """Complete the commits of runs that stopped during their moves: commit id to partitions."""
+    finished = {}
+    for name in fs.list_names(f"{path}/{BOOKKEEPING}/intents"):
+        if name.endswith(".json"):
+            intent = json.loads(fs.read_text(f"{path}/{BOOKKEEPING}/intents/{name}"))
+            _finish(fs, path, intent)
+            finished[intent["commit"]] = intent["partitions"]
+    return finished
 
 
 def insert(
@@ -328,25 +344,18 @@ def insert(
     meta = f"{path}/{BOOKKEEPING}"
     if fs.exists(f"{meta}/commits/{commit_id}.json"):
         return False
-    intent_path = f"{meta}/intents/{commit_id}.json"
-    if not fs.exists(intent_path):
-        rows = reject_null_keys(conform(batch, spec), spec)
-        if extra:
-            rows = rows.withColumns(extra)
-        attempt = f"{meta}/staging/{commit_id}/{uuid.uuid4().hex[:8]}"
-        # Rebalance: rows of a partition value go to the same tasks, and adaptive
-        # execution splits a large partition value and merges small ones, so each
-        # directory gets a few files of about the advisory size.
-        rows.hint("rebalance", spec.partition).write.partitionBy(spec.partition).parquet(attempt)
-        dirs = [d for d in fs.list_names(attempt, dirs_only=True) if "=" in d]
-        fs.write_text(intent_path, json.dumps({"commit": commit_id, "partitions": dirs, "staging": attempt}))
-    intent = json.loads(fs.read_text(intent_path))
-    for d in intent["partitions"]:
-        src = f"{intent['staging']}/{d}"
-        for name in fs.list_names(src):
-            fs.rename(f"{src}/{name}", f"{path}/{d}/{commit_id}-{name}")
-    fs.mkdirs(f"{meta}/commits")
-    fs.write_text(f"{meta}/commits/{commit_id}.json", json.dumps(intent))
+    if commit_id in finish_stopped_commits(fs, path):
+        return True
+    rows = reject_null_keys(conform(batch, spec), spec)
+    if extra:
+        rows = rows.withColumns(extra)
+    attempt = f"{meta}/staging/{commit_id}/{uuid.uuid4().hex[:8]}"
+    # Rebalance: rows of a partition value go to the same tasks, and adaptive
+    # execution splits a large partition value and merges small ones, so each
+    # directory gets a few files of about the advisory size.
+    rows.hint("rebalance", spec.partition).write.partitionBy(spec.partition).parquet(attempt)
+    dirs = [d for d in fs.list_names(attempt, dirs_only=True) if "=" in d]
+    _commit(fs, path, {"commit": commit_id, "partitions": dirs, "staging": attempt})
     return True
 
 
@@ -365,6 +374,8 @@ def insert_absent(
     if is_committed(spark, path, commit_id):
         return False
     fs = HadoopPaths(spark, path)
+    if commit_id in finish_stopped_commits(fs, path):
+        return True
     touched = _partition_dirs(batch, spec)
     present = set(fs.list_names(path, dirs_only=True)) if table_exists(spark, path) else set()
     stored = [d for d in touched if d in present]
@@ -403,23 +414,18 @@ def compact(
     by many tasks. Rows are not changed; directories keep their names.
     """
     fs = HadoopPaths(spark, path)
+    finish_stopped_commits(fs, path)
     dirs = [d for d in fs.list_names(path, dirs_only=True) if d.startswith(f"{spec.partition}=")]
     sizes = {d: fs.content_summary(f"{path}/{d}")[1] for d in dirs}
     files_per_dir = {d: max(1, -(-nbytes // target_file_bytes)) for d, nbytes in sizes.items()}
     before = {d: len(data_files(fs, f"{path}/{d}")) for d in dirs}
-    buckets = F.create_map(*[x for d, n in files_per_dir.items() for x in (F.lit(d), F.lit(n))])
-    rows = read_snapshot(spark, path, spec)
-    pdir = partition_path(spec.partition)
     # Spread each partition over its own number of writer tasks: hash of the row modulo its file count.
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in spec.columns]), F.element_at(buckets, pdir))
-    out = rows.repartition(pdir, bucket)
+    rows = with_file_slot(read_snapshot(spark, path, spec), spec, files_per_dir, spec.columns)
     commit_id = commit_id or f"compact-{uuid.uuid4().hex[:8]}"
     meta = f"{path}/{BOOKKEEPING}"
     attempt = f"{meta}/staging/{commit_id}/{uuid.uuid4().hex[:8]}"
-    out.write.partitionBy(spec.partition).parquet(attempt)
-    intent = {"commit": commit_id, "partitions": dirs, "staging": attempt}
-    fs.write_text(f"{meta}/intents/{commit_id}.json", json.dumps(intent))
-    _swap(fs, path, commit_id, intent)
+    rows.repartition(spec.partition, _SALT).drop(_SALT).write.partitionBy(spec.partition).parquet(attempt)
+    _commit(fs, path, {"commit": commit_id, "partitions": dirs, "staging": attempt, "replaced": dirs})
     after = {d: len(data_files(fs, f"{path}/{d}")) for d in dirs}
     return {"files_before": before, "files_after": after}
 

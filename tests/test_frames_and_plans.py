@@ -80,7 +80,7 @@ def test_catalog_round_trip_on_the_city_table(spark, small_dir):
 
 
 def _exchanges(df):
-    return _plan(df).count("Exchange ")
+    return _plan(df).count("Exchange hashpartitioning")
 
 
 def test_upsert_merge_lays_out_files_in_the_same_shuffle(spark, small_dir):
@@ -89,7 +89,7 @@ def test_upsert_merge_lays_out_files_in_the_same_shuffle(spark, small_dir):
     rows = T.keyed_rows(T.read_sale_feed(spark, small_dir))
     spec = T.SALES_SPEC
     files = {"sale_date=2024-03-01": 2}
-    slotted = rows.withColumn(keyed._SALT, keyed._file_slot(spec, files)).repartition(spec.partition, keyed._SALT)
+    slotted = keyed.with_file_slot(rows, spec, files).repartition(spec.partition, keyed._SALT)
     merged = keyed.latest(slotted, spec, "batch_no", extra_keys=(keyed._SALT,))
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:

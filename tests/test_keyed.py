@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampType
 
 from lakehold.operators import keyed
+from lakehold.paths import HadoopPaths
 
 SCHEMA = StructType(
     [
@@ -93,25 +94,86 @@ def test_repeated_commit_is_a_no_op(spark, scratch):
     assert _payloads(keyed.read_snapshot(spark, path, SPEC)) == ["a", "b", "c", "d", "f"]
 
 
-def test_stopped_swap_is_finished_by_the_next_run(spark, scratch, monkeypatch):
-    path = os.path.join(scratch, "t")
-    keyed.upsert(spark, spark.createDataFrame(BATCH_1, SCHEMA), path, SPEC, commit_id="b1")
-    real_move = keyed._move_partition
-    moved = []
-
-    def stop_after_one(*args):
-        if moved:
-            raise KeyboardInterrupt
-        moved.append(args)
-        real_move(*args)
-
-    monkeypatch.setattr(keyed, "_move_partition", stop_after_one)
-    with pytest.raises(KeyboardInterrupt):
-        keyed.upsert(spark, spark.createDataFrame(BATCH_2, SCHEMA), path, SPEC, commit_id="b2")
-    monkeypatch.setattr(keyed, "_move_partition", real_move)
-    assert not keyed.is_committed(spark, path, "b2")
-    keyed.upsert(spark, spark.createDataFrame(BATCH_2, SCHEMA), path, SPEC, commit_id="b2")
-    assert _payloads(keyed.read_snapshot(spark, path, SPEC)) == EXPECTED[("partition", "newest")]
+class Stop(Exception):
+    """Stands for a run that is killed."""
+
+
+def _stopping(monkeypatch, after):
+    """Let ``after`` file-system changes happen, then fail every further one."""
+    left = [after]
+    for name in ("move", "rename", "mkdirs", "write_text"):
+        real = getattr(HadoopPaths, name)
+
+        def change(self, *args, real=real):
+            if left[0] <= 0:
+                raise Stop
+            left[0] -= 1
+            return real(self, *args)
+
+        monkeypatch.setattr(HadoopPaths, name, change)
+
+
+def _stopped_at_each_change(monkeypatch, scratch, prepare, stopped, resume, check):
+    """Stop ``stopped`` after 0, 1, 2, ... file-system changes, each time on a new table, until it gets through."""
+    for after in range(100):
+        path = os.path.join(scratch, f"t{after}")
+        prepare(path)
+        with monkeypatch.context() as patch:
+            _stopping(patch, after)
+            try:
+                stopped(path)
+                through = True
+            except Stop:
+                through = False
+        resume(path)
+        check(path)
+        if through:
+            return after
+    raise AssertionError("it never got through")
+
+
+@pytest.mark.parametrize("next_batch_first", [False, True])
+def test_an_upsert_stopped_anywhere_loses_nothing(spark, scratch, monkeypatch, next_batch_first):
+    spec = SPEC.with_options(key_scope="table")
+    batches = [spark.createDataFrame(rows, SCHEMA).coalesce(1) for rows in (BATCH_1, BATCH_2, [(7, _d(23), _ts(9), "g"), (6, _d(21), _ts(12), "f-moved")])]
+
+    def apply(path, *numbers):
+        for number in numbers:
+            keyed.upsert(spark, batches[number], path, spec, commit_id=f"b{number}")
+
+    def check(path):
+        rows = keyed.read_snapshot(spark, path, spec).collect()
+        assert sorted(r["payload"] for r in rows) == ["a2", "b", "c-tie", "d-moved", "e", "f-moved", "g"]
+        assert not os.path.exists(os.path.join(path, "date=2024-05-19"))
+
+    order = (2, 1) if next_batch_first else (1, 2)
+    changes = _stopped_at_each_change(
+        monkeypatch, scratch, lambda path: apply(path, 0), lambda path: apply(path, 1), lambda path: apply(path, *order), check
+    )
+    assert changes >= 6  # new, existing and emptied partitions each take moves
+
+
+def test_inserts_and_compactions_stopped_anywhere_lose_nothing(spark, scratch, monkeypatch):
+    first, second = (spark.createDataFrame(rows, SCHEMA).coalesce(1) for rows in (BATCH_1, BATCH_2))
+
+    def check(path):
+        assert keyed.read_snapshot(spark, path, SPEC).count() == len(BATCH_1 + BATCH_2)
+
+    def insert(path):
+        keyed.insert(spark, second, path, SPEC, commit_id="b2")
+
+    def prepare(path):
+        keyed.insert(spark, first, path, SPEC, commit_id="b1")
+
+    def both(path):
+        prepare(path)
+        insert(path)
+
+    def compact(path):
+        keyed.compact(spark, path, SPEC)
+
+    _stopped_at_each_change(monkeypatch, os.path.join(scratch, "insert"), prepare, insert, insert, check)
+    _stopped_at_each_change(monkeypatch, os.path.join(scratch, "compact"), both, compact, compact, check)
 
 
 def test_null_key_fails_and_leaves_table_unchanged(spark, scratch):
