@@ -5,9 +5,10 @@ goes on. Signatures are cut into bands; classes that agree in a band are candida
 candidates compare their signatures batch by batch and are given up once the posterior probability
 of reaching the similarity is low; what is left is confirmed on the whole sets.
 
-Only components are wanted, so not all pairs of a group are compared: first each class is paired
-with the smallest one of each of its buckets, and then only classes of one bucket that these links
-left in different components are paired. That finds the same components as comparing all candidates.
+Only components are wanted, so not all candidates are listed as pairs: each class is paired with the
+smallest one of each of its buckets. Where these links leave a bucket in several components, a task
+compares the bucket's sets in memory and returns a component for each class, not its pairs. Together
+that finds the same components as all pairs of candidates would.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +34,10 @@ BANDS, BAND_HASHES = 24, 4
 #: Hashes compared at once, and the posterior probability below which a pair is given up.
 BATCH_HASHES, MISSED = 16, 1e-4
 
+#: Classes, and shingles, of one bucket that a task holds at most, about; larger buckets are cut into
+#: blocks, and every two blocks meet in a task.
+BLOCK_ROWS, BLOCK_SHINGLES = 1000, 1_000_000
+
 _ROW_BITS = np.uint64(14)
 _VALUE_BITS = np.uint64(50)
 _HASHES = BANDS * BAND_HASHES
@@ -152,6 +158,50 @@ def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return joined.select("a", "b", "left", "right").mapInArrow(run, pairs.schema)
 
 
+def _linked_rows(keys: np.ndarray, rows: int) -> np.ndarray:
+    """For each of `rows` sets (as `shingles` gives them), the first row that links lead to."""
+    row, values = (keys >> _VALUE_BITS).astype(np.int64), keys << _ROW_BITS
+    sizes = np.bincount(row, minlength=rows)
+    _, column, places = np.unique(values, return_inverse=True, return_counts=True)
+    often = places > 1
+    number = np.cumsum(often) - 1
+    row, column = row[often[column]], number[column[often[column]]]
+    common = np.zeros((rows, rows), np.float32)
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    for first in range(0, int(often.sum()), 4096):
+        part = slice(*np.searchsorted(column, [first, first + 4096]))
+        has = np.zeros((rows, 4096), np.float32)
+        has[row[part], column[part] - first] = 1
+        common += has @ has.T
+    linked = (common > 0) & (100 * common >= SIMILARITY * (sizes[:, None] + sizes - common))
+    np.fill_diagonal(linked, True)
+    label = np.arange(rows)
+    while True:
+        least = np.array([label[near].min() for near in linked]) if rows else label
+        if np.array_equal(least, label):
+            return label
+        label = least
+
+
+def _linked_in_buckets(members: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links (a, b) that join the classes of each bucket (`band`, `id`, `n_shingles`) which links lead to."""
+    rows, words = F.ceil(F.count("*") / BLOCK_ROWS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)
+    blocks = members.groupBy("band").agg(F.greatest(rows, words).cast("int").alias("blocks"))
+    placed = members.join(blocks, "band").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    placed = placed.select("id", "band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+
+    def run(rows: pa.Table) -> pa.Table:
+        ids = rows["id"].combine_chunks()
+        first = pa.array(_linked_rows(shingles(rows["text"].combine_chunks()), len(rows)))
+        found = pa.table({"a": ids, "b": ids.take(first)})
+        return found.filter(pc.not_equal(found["a"], found["b"]))
+
+    kind = docs.schema["id"].dataType.simpleString()
+    return placed.join(docs, "id").groupBy("band", "low", "high").applyInArrow(run, f"a {kind}, b {kind}").distinct()
+
+
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Every row's id, `n_shingles`, `component_id` and `kept`.
 
@@ -172,7 +222,7 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     known = sketches.where("n_shingles > 0 and id is not null")
     classes = known.groupBy("set_a", "set_b").agg(F.min("id").alias("first"), F.max("id").alias("last"))
     firsts = known.join(classes.select("set_a", "set_b", "first"), ["set_a", "set_b"]).where("id = first")
-    banded = firsts.select("id", F.explode("bands").alias("band"))
+    banded = firsts.select("id", "n_shingles", F.explode("bands").alias("band"))
     hubs = banded.groupBy("band").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub != last")
     members = stored("members", banded.join(hubs.select("band", "hub"), "band"))
 
@@ -182,14 +232,10 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     tied = stored("tied", connected_components(links))
 
     labelled = members.join(tied.withColumnRenamed("node", "id"), "id", "left")
-    labelled = labelled.select("band", "id", F.coalesce("component", "id").alias("component"))
+    labelled = labelled.select("band", "id", "n_shingles", F.coalesce("component", "id").alias("component"))
     split = labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    labelled = stored("split", labelled.join(split.select("band"), "band"))
-    other = labelled.toDF("band", "b", "of_b")
-    apart = labelled.join(other, "band").where("component > of_b")
-    apart = apart.select(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b")).distinct()
-    apart = apart.join(pairs, ["a", "b"], "left_anti")
-    more = stored("more", _confirmed(stored("apart", _promising(apart, known)), docs))
+    labelled = stored("split", labelled.join(split.select("band"), "band").select("band", "id", "n_shingles"))
+    more = stored("more", _linked_in_buckets(labelled, docs))
     if not more.isEmpty():
         tied = stored("all", connected_components(links.union(more)))
 
