@@ -63,7 +63,7 @@ def shingles(texts: pa.Array) -> np.ndarray:
 
 
 def _sketches(docs: DataFrame) -> DataFrame:
-    """For each (id, text): set size, two hashes of the set, its signature and the hashes of its bands."""
+    """For each (id, text): set size, two hashes of the set, and its signature of 16-bit hashes, band by band."""
     rng = np.random.default_rng(1)
     factors = rng.integers(0, 1 << 31, _HASHES, np.uint32) * np.uint32(2) + np.uint32(1)
     shifts = rng.integers(0, 1 << 32, _HASHES, np.uint32)
@@ -74,7 +74,7 @@ def _sketches(docs: DataFrame) -> DataFrame:
             row = (keys >> _VALUE_BITS).astype(np.int64)
             sizes = np.bincount(row, minlength=batch.num_rows)
             some = np.flatnonzero(sizes)
-            signature = np.zeros((batch.num_rows, _HASHES), np.uint32)
+            signature = np.zeros((batch.num_rows, _HASHES), np.uint16)
             sets = np.zeros((2, batch.num_rows), np.uint64)
             if len(some):
                 first = np.searchsorted(row, some)
@@ -82,25 +82,21 @@ def _sketches(docs: DataFrame) -> DataFrame:
                 sets[0, some], sets[1, some] = np.add.reduceat(values, first), np.add.reduceat(mixed(values), first)
                 short = (values >> np.uint64(32)).astype(np.uint32)
                 for i in range(_HASHES):
-                    signature[some, i] = np.minimum.reduceat(short * factors[i] + shifts[i], first)
-            bands = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (batch.num_rows, BANDS))
-            for i in range(BAND_HASHES):
-                bands = mixed(bands * np.uint64(0x9E3779B97F4A7C15) + signature[:, i::BAND_HASHES])
-            offsets = np.arange(batch.num_rows + 1, dtype=np.int32)
-            width = _HASHES * 4
+                    least = np.minimum.reduceat(short * factors[i] + shifts[i], first)
+                    signature[some, i] = (least * np.uint32(0x9E3779B1)) >> np.uint32(16)  # small numbers differ in their low bits
+            offsets = np.arange(batch.num_rows + 1, dtype=np.int32) * _HASHES * 2
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
                     pa.array(sizes.astype(np.int64)),
                     *(pa.array(part.view(np.int64)) for part in sets),
-                    pa.Array.from_buffers(pa.binary(), batch.num_rows, [None, pa.py_buffer(offsets * width), pa.py_buffer(signature)]),
-                    pa.ListArray.from_arrays(offsets * BANDS, bands.ravel().view(np.int64)),
+                    pa.Array.from_buffers(pa.binary(), batch.num_rows, [None, pa.py_buffer(offsets), pa.py_buffer(signature)]),
                 ],
-                ["id", "n_shingles", "set_a", "set_b", "signature", "bands"],
+                ["id", "n_shingles", "set_a", "set_b", "signature"],
             )
 
     kind = docs.schema["id"].dataType.simpleString()
-    schema = f"id {kind}, n_shingles bigint, set_a bigint, set_b bigint, signature binary, bands array<bigint>"
+    schema = f"id {kind}, n_shingles bigint, set_a bigint, set_b bigint, signature binary"
     return docs.select("id", "text").mapInArrow(run, schema)
 
 
@@ -127,7 +123,7 @@ def _promising(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             left, right = (
-                np.frombuffer(b"".join(column.to_pylist()), np.uint32).reshape(-1, _HASHES) for column in batch.columns[2:]
+                np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(-1, _HASHES) for column in batch.columns[2:]
             )
             alive, matches, done = np.arange(batch.num_rows), np.zeros(batch.num_rows, np.int64), 0
             for n, least in steps:
@@ -222,20 +218,28 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     known = sketches.where("n_shingles > 0 and id is not null")
     classes = known.groupBy("set_a", "set_b").agg(F.min("id").alias("first"), F.max("id").alias("last"))
     firsts = known.join(classes.select("set_a", "set_b", "first"), ["set_a", "set_b"]).where("id = first")
-    banded = firsts.select("id", "n_shingles", F.explode("bands").alias("band"))
+    width = BAND_HASHES * 2
+    bands = [F.xxhash64(F.lit(i), F.substring("signature", i * width + 1, width)) for i in range(BANDS)]
+    banded = firsts.select("id", "n_shingles", F.explode(F.array(*bands)).alias("band"))
     hubs = banded.groupBy("band").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub != last")
     members = stored("members", banded.join(hubs.select("band", "hub"), "band"))
 
     pairs = members.where("id != hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct()
     promising = stored("promising", _promising(pairs, known))
-    links = stored("links", _confirmed(promising, docs))
+
+    def texts_of(ids: DataFrame, name: str) -> DataFrame:
+        """The texts that a step compares, set apart once, so that it doesn't move all the others."""
+        return stored(f"texts-{name}", docs.join(stored(f"ids-{name}", ids.distinct()), "id").select("id", "text"))
+
+    ends = promising.select(F.col("a").alias("id")).union(promising.select("b"))
+    links = stored("links", _confirmed(promising, texts_of(ends, "pairs")))
     tied = stored("tied", connected_components(links))
 
     labelled = members.join(tied.withColumnRenamed("node", "id"), "id", "left")
     labelled = labelled.select("band", "id", "n_shingles", F.coalesce("component", "id").alias("component"))
     split = labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
     labelled = stored("split", labelled.join(split.select("band"), "band").select("band", "id", "n_shingles"))
-    more = stored("more", _linked_in_buckets(labelled, docs))
+    more = stored("more", _linked_in_buckets(labelled, texts_of(labelled.select("id"), "buckets")))
     if not more.isEmpty():
         tied = stored("all", connected_components(links.union(more)))
 
@@ -251,3 +255,22 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
         component.alias("component_id"),
         F.coalesce(F.col("id") == component, F.lit(True)).alias("kept"),
     )
+
+
+def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """One row of each group of near duplicates, with all its columns.
+
+    Of rows that repeat an id one stays, too. Rows without an id all stay.
+    """
+    spark = docs.sparkSession
+    path = new_run_dir(spark, "dropped")
+    groups = near_duplicate_groups(docs, id_column, text_column)
+    groups.where("not kept").select(id_column).distinct().write.parquet(f"{path}/copies")
+    known = docs.where(F.col(f"`{id_column}`").isNotNull()).groupBy(f"`{id_column}`").count()
+    known.where("count > 1").select(id_column).write.parquet(f"{path}/repeated")
+    copies, repeated = (spark.read.parquet(f"{path}/{name}") for name in ("copies", "repeated"))
+    left = docs.join(copies, id_column, "left_anti").select(*[f"`{name}`" for name in docs.columns])
+    if repeated.isEmpty():
+        return left
+    single = left.join(repeated, id_column, "left_semi").dropDuplicates([id_column])
+    return left.join(repeated, id_column, "left_anti").unionByName(single).select(*[f"`{name}`" for name in docs.columns])
