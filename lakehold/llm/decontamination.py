@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakehold.llm.text_arrays import Texts, mixed, slices
+from lakehold.workspace import new_run_dir
 
 #: Edits allowed, as a share of an item's words.
 EDITS = 0.15
@@ -181,4 +182,7 @@ def _searcher(rows: list[tuple]):
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """The rows of `docs` in which no item is found; rows without an id are kept."""
-    return docs.join(find_items(docs, items, id_column).select(id_column).distinct(), id_column, "left_anti").select(*[f"`{name}`" for name in docs.columns])
+    path = new_run_dir(docs.sparkSession, "contaminated")
+    find_items(docs, items, id_column).select(id_column).distinct().write.parquet(path)
+    found = docs.sparkSession.read.parquet(path)
+    return docs.join(found, id_column, "left_anti").select(*[f"`{name}`" for name in docs.columns])

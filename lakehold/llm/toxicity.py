@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from lakehold.llm.text_arrays import Texts, slices
 from lakehold.workspace import new_run_dir
 
+#: Texts that score at least this count as toxic.
+TOXIC = 0.3
 #: Labelled rows that the model is fitted on at most; further ones are left out by a hash of their id.
 TRAINING_ROWS = 20_000
 #: Entries of the learned lexicon at most, and what each needs: so many toxic texts, and so many
@@ -173,13 +175,23 @@ class ToxicityModel:
         """Every row's id and `score`, from 0 to 1: the probability of being toxic. Null texts count as empty."""
         if self.trees is None:
             return docs.select(f"`{id_column}`", F.lit(self.rate).alias("score"))
-        found = self.raw(text_features(docs, self.lexicon, id_column, text_column))
+        return self._scored(text_features(docs, self.lexicon, id_column, text_column)).select(id_column, "score")
+
+    def _scored(self, features: DataFrame) -> DataFrame:
+        found = self.raw(features)
         if self.calibration is None:
-            return found.select(id_column, F.col("raw").alias("score"))
-        found = self.calibration.transform(found)
+            return found.withColumn("score", F.col("raw"))
         # Calibration gives whole ranges one value; a thousandth of the trees' own score orders them.
         score = F.col("calibrated") * 0.999 + F.col("raw") * 0.001
-        return found.select(id_column, F.greatest(F.lit(0.0), F.least(F.lit(1.0), score)).alias("score"))
+        return self.calibration.transform(found).withColumn("score", F.greatest(F.lit(0.0), F.least(F.lit(1.0), score)))
+
+    def without_toxic(self, docs: DataFrame, text_column: str = "text") -> DataFrame:
+        """The rows of `docs` that score below TOXIC, with all their columns; texts aren't shuffled for it."""
+        if self.trees is None:
+            return docs if self.rate < TOXIC else docs.limit(0)
+        packed = docs.select(F.col(f"`{text_column}`").alias("text"), F.struct(*[f"`{name}`" for name in docs.columns]).alias("row"))
+        scored = self._scored(text_features(packed.withColumn("id", F.lit(0)), self.lexicon, "id", "text", "row"))
+        return scored.where(F.col("score") < TOXIC).select("row.*")
 
     def raw(self, features: DataFrame) -> DataFrame:
         scored = self.trees.transform(features.withColumn("features", array_to_vector("features")))
@@ -224,10 +236,6 @@ def is_held_out(doc_id="doc_id"):
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-#: Texts that score at least this count as toxic.
-TOXIC = 0.3
-
-
 def score_corpus(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Fit a model to the labels that aren't held out, and score every document."""
     scored = fit_toxicity(docs, labels.where(~is_held_out())).score(docs)
