@@ -368,7 +368,8 @@ def insert_absent(
 ) -> bool:
     """Append only the batch rows whose identity the table does not hold yet (first copy wins).
 
-    Only the partitions the batch touches are read to look the identities up.
+    To look the identities up, only the partitions the batch touches are read,
+    or the keys of the whole table if those identify its rows.
     """
     commit_id = commit_id or uuid.uuid4().hex
     if is_committed(spark, path, commit_id):
@@ -376,14 +377,17 @@ def insert_absent(
     fs = HadoopPaths(spark, path)
     if commit_id in finish_stopped_commits(fs, path):
         return True
-    touched = _partition_dirs(batch, spec)
-    present = set(fs.list_names(path, dirs_only=True)) if table_exists(spark, path) else set()
-    stored = [d for d in touched if d in present]
-    fresh = batch
-    if stored:
-        known = read_partitions(spark, path, spec, stored).select(*spec.identity)
-        fresh = batch.join(known, spec.identity, "left_anti")
-    return insert(spark, fresh, path, spec, commit_id=commit_id)
+    if not table_exists(spark, path):
+        return insert(spark, batch, path, spec, commit_id=commit_id)
+    if spec.key_scope == "table":
+        known = read_snapshot(spark, path, spec)
+    else:
+        present = set(fs.list_names(path, dirs_only=True))
+        stored = [d for d in _partition_dirs(batch, spec) if d in present]
+        known = read_partitions(spark, path, spec, stored) if stored else spark.createDataFrame([], spec.schema)
+    known = known.select(*[F.col(c).alias(f"_known_{c}") for c in spec.identity])
+    same = [F.col(c).eqNullSafe(F.col(f"_known_{c}")) for c in spec.identity]
+    return insert(spark, batch.join(known, same, "left_anti"), path, spec, commit_id=commit_id)
 
 
 def read_appended(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -24,6 +24,7 @@ from lakehold.plans.sales_tables import (
     SALE_COLUMNS,
     SALES_SPEC,
     bulk_load,
+    own_name,
     read_sale_feed,
     register_keyed_table,
     snapshot_of_feed,
@@ -143,9 +144,9 @@ PROFILE_SQL = " UNION ALL ".join(
 
 
 def published_snapshot(spark: SparkSession, data_dir: str) -> str:
-    """Build the keyed table from the feed and register it as ``sales_db.sales_keyed``."""
+    """Build the keyed table from the feed and register it under a name of its own, which is returned."""
     table = bulk_load(spark, read_sale_feed(spark, data_dir), f"{new_run_dir(spark, 'published')}/table")
-    return register_keyed_table(spark, table)
+    return register_keyed_table(spark, table, name=own_name(table))
 
 
 def read_cities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,8 +154,12 @@ def read_cities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_city_sales_sql(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales count and amount per day, city and currency, with city names, as a SQL report."""
-    table = published_snapshot(spark, data_dir)
+    """Publish the keyed table and report on it with :func:`daily_city_sales`."""
+    return daily_city_sales(spark, published_snapshot(spark, data_dir), read_cities(spark, data_dir))
+
+
+def daily_city_sales(spark: SparkSession, table: str, cities: DataFrame) -> DataFrame:
+    """Sales count and amount per day, city and currency of a registered table, with city names, in SQL."""
     return spark.sql(
         f"""
         SELECT s.sale_date, s.city_id, s.currency, c.city, s.n_sales, s.total_amount
@@ -167,14 +172,17 @@ def daily_city_sales_sql(spark: SparkSession, data_dir: str) -> DataFrame:
         ) s
         LEFT JOIN {{cities}} c ON s.city_id = c.city_id
         """,
-        cities=read_cities(spark, data_dir).select("city_id", "city"),
+        cities=cities.select("city_id", "city"),
     )
 
 
 def top_cities_by_amount(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Publish the keyed table and rank its cities with :func:`top_cities`."""
+    return top_cities(spark.table(published_snapshot(spark, data_dir)), read_cities(spark, data_dir), n)
+
+
+def top_cities(snap: DataFrame, cities: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` cities with the largest euro totals, ties to the smaller city id."""
-    table = published_snapshot(spark, data_dir)
-    snap = spark.table(table)
     totals = (
         snap.where(
             (normalized_code("currency") == "EUR") & F.col("city_id").isNotNull() & F.col("amount").isNotNull()
@@ -183,7 +191,7 @@ def top_cities_by_amount(spark: SparkSession, data_dir: str, n: int = 10) -> Dat
         .agg(F.sum("amount").alias("total_amount"))
     )
     top = totals.orderBy(F.col("total_amount").desc(), F.col("city_id").asc()).limit(n)
-    named = top.join(read_cities(spark, data_dir).select("city_id", "city"), "city_id", "left")
+    named = top.join(cities.select("city_id", "city"), "city_id", "left")
     # The window sees the n rows left after the limit only.
     order = Window.orderBy(F.col("total_amount").desc(), F.col("city_id").asc())
     ranked = named.withColumn("rank", F.row_number().over(order).cast("int"))
@@ -191,16 +199,20 @@ def top_cities_by_amount(spark: SparkSession, data_dir: str, n: int = 10) -> Dat
 
 
 def country_month_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the keyed table and roll it up with :func:`country_months`."""
+    return country_months(spark.table(published_snapshot(spark, data_dir)), read_cities(spark, data_dir))
+
+
+def country_months(snap: DataFrame, cities: DataFrame) -> DataFrame:
     """Euro sales per country and month, country subtotals and a grand total (ROLLUP)."""
-    table = published_snapshot(spark, data_dir)
-    snap = spark.table(table).where(
+    snap = snap.where(
         (normalized_code("currency") == "EUR") & F.col("amount").isNotNull() & F.col("sale_date").isNotNull()
     )
     # Pre-aggregate per (city, month) before the join: the join then sees one row per pair.
     per_city = snap.groupBy("city_id", F.trunc("sale_date", "month").alias("month")).agg(
         F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount")
     )
-    with_country = per_city.join(read_cities(spark, data_dir).select("city_id", "country"), "city_id")
+    with_country = per_city.join(cities.select("city_id", "country"), "city_id")
     rolled = with_country.rollup("country", "month").agg(
         (F.grouping("country") + F.grouping("month")).cast("int").alias("level"),
         F.sum("n").alias("n_sales"),
@@ -210,8 +222,12 @@ def country_month_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`store_totals` of the keyed table's rows, merged from the feed in one shuffle."""
+    return store_totals(snapshot_of_feed(read_sale_feed(spark, data_dir), SALES_SPEC))
+
+
+def store_totals(snap: DataFrame) -> DataFrame:
     """Daily count, units and amount per store and currency; store codes matched loosely."""
-    snap = snapshot_of_feed(read_sale_feed(spark, data_dir), SALES_SPEC)
     return snap.groupBy(
         "sale_date", normalized_code("store_code").alias("store"), normalized_code("currency").alias("currency")
     ).agg(
@@ -222,8 +238,12 @@ def store_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_partition_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`partition_stats` of the keyed table's rows, merged from the feed in one shuffle."""
+    return partition_stats(snapshot_of_feed(read_sale_feed(spark, data_dir), SALES_SPEC))
+
+
+def partition_stats(snap: DataFrame) -> DataFrame:
     """Per sale-date partition of the snapshot: rows, euro amount, range of version times."""
-    snap = snapshot_of_feed(read_sale_feed(spark, data_dir), SALES_SPEC)
     eur = F.when(normalized_code("currency") == "EUR", F.col("amount"))
     return snap.groupBy("sale_date").agg(
         F.count(F.lit(1)).alias("n_rows"),
@@ -323,6 +343,8 @@ def _column_values(feed: DataFrame) -> DataFrame:
         col = F.col(c)
         if dict(feed.dtypes)[c] == "double":
             col = F.when(col == 0, F.lit(0.0)).otherwise(col)
+        if dict(feed.dtypes)[c] == "timestamp":
+            col = F.unix_micros(col)  # two instants can print alike when clocks change
         return col.cast("string")
 
     pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), text(c).alias("value")) for c in SALE_COLUMNS]))

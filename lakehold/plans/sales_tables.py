@@ -18,8 +18,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType,
@@ -136,23 +135,20 @@ def upsert_load_days(
     table: str,
     days: list[int],
     spec: KeyedSpec = SALES_SPEC,
+    summary: list[Row] | None = None,
 ) -> dict:
     """Upsert a run of consecutive load days as one commit.
 
     The winner order includes the load day, so one commit of days a..b leaves
     exactly the rows that applying a, a+1, ..., b one at a time would.
+    ``summary`` is :func:`load_summary` of these days, if it is known already.
     """
     first, last = min(days), max(days)
     commit_id = f"load-days-{first:06d}-{last:06d}"
     if keyed.is_committed(spark, table, commit_id):
         return {"commit": commit_id, "partitions": [], "already_applied": True}
     rows = feed.where(F.col("batch_no").between(first, last))
-    # One row per (partition, day): bounded by the calendar, not by the row count.
-    summary = (
-        rows.groupBy(partition_path(spec.partition).alias("dir"), F.col("batch_no"))
-        .agg(F.count_if(F.col(spec.key).isNotNull()).alias("keyed"), F.count_if(F.col(spec.key).isNull()).alias("keyless"))
-        .collect()
-    )
+    summary = load_summary(rows, spec) if summary is None else summary
     if any(r["keyless"] for r in summary):
         # One folder per commit; the rows keep their load day in batch_no.
         write_once(spark, rows.where(F.col(spec.key).isNull()), quarantine_path(table, commit_id))
@@ -163,27 +159,28 @@ def upsert_load_days(
     return keyed.upsert(spark, keyed_rows(rows), table, spec, commit_id=commit_id, touched=touched)
 
 
-REPLAY_DAYS_PER_COMMIT = 30
+def load_summary(feed: DataFrame, spec: KeyedSpec = SALES_SPEC) -> list[Row]:
+    """Rows with and without a key for each partition and load day: bounded by the calendar, not by the row count."""
+    has_key = F.col(spec.key).isNotNull()
+    counts = F.count_if(has_key).alias("keyed"), F.count_if(~has_key).alias("keyless")
+    return feed.groupBy(partition_path(spec.partition).alias("dir"), "batch_no").agg(*counts).collect()
 
 
 def replay_feed(
-    spark: SparkSession,
-    feed: DataFrame,
-    table: str,
-    spec: KeyedSpec = SALES_SPEC,
-    days_per_commit: int = REPLAY_DAYS_PER_COMMIT,
+    spark: SparkSession, feed: DataFrame, table: str, spec: KeyedSpec = SALES_SPEC, days_per_commit: int = 1
 ) -> str:
     """Apply every load day of ``feed`` in ascending order, ``days_per_commit`` days per commit.
 
-    With ``days_per_commit=1`` this is the daily job run for each day. Every
-    commit rewrites all partitions its days touch, and late rows make a load
-    day touch many sale dates, so replaying history one day per commit would
-    rewrite most of the table many times over; about a month per commit gives
-    the same table with roughly two full rewrites.
+    One aggregate over the feed finds what all days touch, so each commit costs
+    one merge. To build a table from a long history, :func:`bulk_load` is faster.
     """
-    days = load_days(feed)
+    by_day: dict[int, list[Row]] = {}
+    for row in load_summary(feed, spec):
+        by_day.setdefault(row["batch_no"], []).append(row)
+    days = sorted(by_day)
     for i in range(0, len(days), days_per_commit):
-        upsert_load_days(spark, feed, table, days[i : i + days_per_commit], spec)
+        run = days[i : i + days_per_commit]
+        upsert_load_days(spark, feed, table, run, spec, [row for day in run for row in by_day[day]])
     return table
 
 
@@ -273,14 +270,10 @@ FROM ({KEYED_SNAPSHOT_SQL}) GROUP BY ALL
 # --- registered jobs -------------------------------------------------------
 
 
-def keyed_upsert_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the feed's load days in ascending order into a new keyed table; read it back by path.
-
-    Consecutive days are merged per commit (see :func:`replay_feed`); the table
-    equals the one the daily job builds one day at a time.
-    """
+def keyed_upsert_sales(spark: SparkSession, data_dir: str, days_per_commit: int = 1) -> DataFrame:
+    """Upsert the feed's load days in ascending order into a new keyed table; read it back by path."""
     table = f"{new_run_dir(spark, 'keyed-sales')}/table"
-    replay_feed(spark, read_sale_feed(spark, data_dir), table)
+    replay_feed(spark, read_sale_feed(spark, data_dir), table, days_per_commit=days_per_commit)
     return keyed.read_snapshot(spark, table, SALES_SPEC)
 
 
@@ -302,15 +295,15 @@ def daily_batch_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed.read_snapshot(spark, table, SALES_SPEC)
 
 
-def upsert_incoming_wins(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_incoming_wins(spark: SparkSession, data_dir: str, days_per_commit: int = 1) -> DataFrame:
     """Upsert in load-day order where a later load day always replaces the stored row."""
     spec = SALES_SPEC.with_options(on_conflict="incoming")
     table = f"{new_run_dir(spark, 'incoming-wins')}/table"
-    replay_feed(spark, read_sale_feed(spark, data_dir), table, spec)
+    replay_feed(spark, read_sale_feed(spark, data_dir), table, spec, days_per_commit)
     return keyed.read_snapshot(spark, table, spec)
 
 
-def upsert_table_scope(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_table_scope(spark: SparkSession, data_dir: str, days_per_commit: int = 1) -> DataFrame:
     """Upsert in load-day order with ``sale_id`` unique across the table.
 
     A correction that moves a sale to another date removes it from its old
@@ -318,7 +311,7 @@ def upsert_table_scope(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     spec = SALES_SPEC.with_options(key_scope="table")
     table = f"{new_run_dir(spark, 'table-scope')}/table"
-    replay_feed(spark, read_sale_feed(spark, data_dir), table, spec)
+    replay_feed(spark, read_sale_feed(spark, data_dir), table, spec, days_per_commit)
     return keyed.read_snapshot(spark, table, spec)
 
 
@@ -327,7 +320,7 @@ def day_runs(days: list[int], days_per_commit: int) -> list[tuple[int, int]]:
     return [(days[i], days[min(i + days_per_commit, len(days)) - 1]) for i in range(0, len(days), days_per_commit)]
 
 
-def initial_load_keeps_all(spark: SparkSession, data_dir: str, days_per_commit: int = REPLAY_DAYS_PER_COMMIT) -> DataFrame:
+def initial_load_keeps_all(spark: SparkSession, data_dir: str, days_per_commit: int = 1) -> DataFrame:
     """Insert every keyed row day by day without looking up keys; duplicates remain."""
     table = f"{new_run_dir(spark, 'initial-load')}/table"
     feed = read_sale_feed(spark, data_dir)
@@ -337,7 +330,7 @@ def initial_load_keeps_all(spark: SparkSession, data_dir: str, days_per_commit:
     return keyed.read_snapshot(spark, table, SALES_SPEC)
 
 
-def merge_on_read_snapshot(spark: SparkSession, data_dir: str, days_per_commit: int = REPLAY_DAYS_PER_COMMIT) -> DataFrame:
+def merge_on_read_snapshot(spark: SparkSession, data_dir: str, days_per_commit: int = 1) -> DataFrame:
     """Append the days' rows, each tagged with its load day, and merge only when reading.
 
     Stored rows are never rewritten; appending one day or a run of days per
@@ -463,7 +456,7 @@ def partition_layout_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_keyed_table(spark: SparkSession, data_dir: str, target_file_bytes: int = 64 * 1024 * 1024) -> DataFrame:
     """Build the keyed table, compact every partition into files near the target size, read it back."""
     table = f"{new_run_dir(spark, 'compact')}/table"
-    replay_feed(spark, read_sale_feed(spark, data_dir), table)
+    replay_feed(spark, read_sale_feed(spark, data_dir), table, days_per_commit=30)
     report = keyed.compact(spark, table, SALES_SPEC, target_file_bytes)
     grew = [d for d, n in report["files_after"].items() if n > report["files_before"].get(d, 0)]
     if grew:
@@ -472,7 +465,7 @@ def compact_keyed_table(spark: SparkSession, data_dir: str, target_file_bytes: i
 
 
 def read_snapshot_range(spark: SparkSession, table: str, first, last) -> DataFrame:
-    """Snapshot rows with ``first <= sale_date <= last``; only those partitions are listed and read."""
+    """Snapshot rows with ``first <= sale_date <= last``; only those partitions are read."""
     snap = keyed.read_snapshot(spark, table, SALES_SPEC)
     return snap.where(F.col("sale_date").between(F.lit(first), F.lit(last)))
 
@@ -487,13 +480,21 @@ def read_snapshot_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def register_keyed_table(spark: SparkSession, table_path: str, database: str = "sales_db", name: str = "sales_keyed") -> str:
-    """Register a keyed table stored by path as a catalog table with its partitions."""
+    """Register a keyed table stored by path as a catalog table with its partitions.
+
+    A name that another table has already is an error.
+    """
     create_database(spark, database)
     qualified = f"{database}.{name}"
     register_partitioned_table(spark, qualified, table_path, SALE_SCHEMA, "sale_date")
     return qualified
 
 
+def own_name(table_path: str) -> str:
+    """A catalog name for the table of one run, from the name of the run's folder."""
+    return f"sales_{table_path.rstrip('/').split('/')[-2].replace('-', '_')}"
+
+
 def register_keyed_table_in_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the keyed sales table and count its rows per stored partition in SQL.
 
@@ -502,12 +503,13 @@ def register_keyed_table_in_catalog(spark: SparkSession, data_dir: str) -> DataF
     """
     feed = read_sale_feed(spark, data_dir)
     table = f"{new_run_dir(spark, 'catalog-keyed')}/table"
+    own = own_name(table)
     days = load_days(feed)
     middle = days[len(days) // 2]
     bulk_load(spark, feed.where(F.col("batch_no") < middle), table)
-    register_keyed_table(spark, table)
+    register_keyed_table(spark, table, name=own)
     bulk_load(spark, feed.where(F.col("batch_no") >= middle), table)
-    name = register_keyed_table(spark, table)
+    name = register_keyed_table(spark, table, name=own)
     return spark.sql(
         f"""
         SELECT concat('sale_date=', coalesce(CAST(sale_date AS STRING), '__HIVE_DEFAULT_PARTITION__'))

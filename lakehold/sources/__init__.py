@@ -1,31 +1 @@
-"""Readers for files, URIs, side files, driver frames and catalog tables."""
-
-from lakehold.sources.readers import (
-    CSV_TEXT_OPTIONS,
-    from_pandas,
-    generate_range,
-    read_csv,
-    read_csv_strings,
-    read_format,
-    read_json_lines,
-    read_orc,
-    read_parquet,
-    read_side_file,
-    read_table,
-    ship_side_file,
-)
-
-__all__ = [
-    "CSV_TEXT_OPTIONS",
-    "from_pandas",
-    "generate_range",
-    "read_csv",
-    "read_csv_strings",
-    "read_format",
-    "read_json_lines",
-    "read_orc",
-    "read_parquet",
-    "read_side_file",
-    "read_table",
-    "ship_side_file",
-]
+"""Readers for files, URIs, side files and driver frames."""

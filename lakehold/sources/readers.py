@@ -15,6 +15,7 @@ import uuid
 import pandas as pd
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
     ByteType,
@@ -27,19 +28,21 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from lakehold.operators.json_lines import is_blank, is_json_object
 from lakehold.paths import HadoopPaths
 from lakehold.workspace import shared_root
 
 # CSV dialect for text that must survive a round trip: RFC 4180 quoting (a quote
-# inside a field is doubled), fields may span lines, white space is kept.
-CSV_TEXT_OPTIONS = {
+# inside a field is doubled), white space is kept.
+CSV_OPTIONS = {
     "header": "true",
-    "multiLine": "true",
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# The same for files whose fields may hold line breaks. Such a file can't be split, so one task reads it.
+CSV_TEXT_OPTIONS = {**CSV_OPTIONS, "multiLine": "true"}
 
 
 def read_csv(
@@ -47,13 +50,16 @@ def read_csv(
     uri: str,
     infer: bool = True,
     schema: StructType | str | None = None,
+    multi_line: bool = False,
     **options,
 ) -> DataFrame:
     """CSV with a header. Types are inferred from all rows unless a schema is given.
 
-    Inference costs an extra pass over the data; pass ``schema`` for large inputs.
+    Inference costs an extra pass over the data; pass ``schema`` for large
+    inputs. Set ``multi_line`` if fields can hold line breaks; without it, large
+    files are read by several tasks.
     """
-    reader = spark.read.options(**{**CSV_TEXT_OPTIONS, **options})
+    reader = spark.read.options(**{**(CSV_TEXT_OPTIONS if multi_line else CSV_OPTIONS), **options})
     if schema is not None:
         reader = reader.schema(schema)
     elif infer:
@@ -66,14 +72,6 @@ def read_csv_strings(spark: SparkSession, uri: str, **options) -> DataFrame:
     return read_csv(spark, uri, infer=False, **options)
 
 
-def read_parquet(spark: SparkSession, uri: str) -> DataFrame:
-    return spark.read.parquet(uri)
-
-
-def read_orc(spark: SparkSession, uri: str) -> DataFrame:
-    return spark.read.orc(uri)
-
-
 def read_json_lines(
     spark: SparkSession,
     uri: str,
@@ -81,38 +79,28 @@ def read_json_lines(
     corrupt_column: str = "_corrupt_record",
     recursive: bool = True,
 ) -> DataFrame:
-    """One JSON record per line; malformed lines keep their text in ``corrupt_column``.
+    """One JSON object per line; any other line keeps its whole text in ``corrupt_column``, the last column.
 
-    With ``recursive`` every file below ``uri`` is read, however deep (upload
-    folders are named by date, not ``column=value``).
+    Blank lines are skipped. With ``recursive`` every file below ``uri`` is read,
+    however deep (upload folders are named by date, not ``column=value``).
     """
-    reader = spark.read.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", corrupt_column)
-    if recursive:
-        reader = reader.option("recursiveFileLookup", "true")
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.json(uri)
+    option = "true" if recursive else "false"
+    if schema is None:
+        inferred = spark.read.option("recursiveFileLookup", option).option("columnNameOfCorruptRecord", corrupt_column).json(uri).schema
+        schema = StructType([f for f in inferred.fields if f.name != corrupt_column])
+    lines = spark.read.option("recursiveFileLookup", option).text(uri)
+    lines = lines.where(~is_blank(F.col("value"))).select("value", is_json_object(F.col("value")).alias("good"))
+    record = F.from_json(F.when(F.col("good"), F.col("value")), schema).alias("record")
+    return lines.select(record, F.when(~F.col("good"), F.col("value")).alias(corrupt_column)).select("record.*", corrupt_column)
 
 
 def read_format(spark: SparkSession, uri: str, fmt: str, **options) -> DataFrame:
     """Read ``uri`` in one of csv, json, parquet or orc."""
     if fmt == "csv":
-        return read_csv_strings(spark, uri, **options)
+        return read_csv_strings(spark, uri, **{"multi_line": True, **options})
     if fmt == "json":
         return read_json_lines(spark, uri)
     return spark.read.options(**options).format(fmt).load(uri)
-
-
-def read_table(spark: SparkSession, name: str) -> DataFrame:
-    """A catalog table by bare or qualified name."""
-    return spark.table(name)
-
-
-def generate_range(spark: SparkSession, start: int, end: int, num_partitions: int | None = None) -> DataFrame:
-    """A ``bigint`` column ``id`` over ``[start, end)``."""
-    return spark.range(start, end, 1, num_partitions)
-
-
 def ship_side_file(spark: SparkSession, local_path: str) -> str:
     """Make a file that only the driver can see readable by every executor.
 

@@ -1,11 +1,15 @@
 """Sales jobs against their DuckDB statements on the smallest tables, plus brute-force checks."""
 
+import inspect
+import uuid
+
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import duck_views
 from helpers import assert_same, rows_of
 from lakehold.operators import keyed
+from lakehold.paths import HadoopPaths
 from lakehold.plans import sales_reports as R
 from lakehold.plans import sales_tables as T
 
@@ -36,7 +40,32 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_its_statement(spark, small_dir, job, sql):
-    assert_same(job(spark, small_dir), duck_views(small_dir), sql)
+    # Days are committed one by one in test_replay_by_day_equals_one_load; here a month at a time is quicker.
+    options = {"days_per_commit": 30} if "days_per_commit" in inspect.signature(job).parameters else {}
+    assert_same(job(spark, small_dir, **options), duck_views(small_dir), sql)
+
+
+def test_replay_by_day_equals_one_load(spark, small_dir, scratch):
+    feed = T.read_sale_feed(spark, small_dir).where("batch_no <= 12")
+    by_day = T.replay_feed(spark, feed, f"{scratch}/by-day")
+    at_once = T.bulk_load(spark, feed, f"{scratch}/at-once")
+    assert len(HadoopPaths(spark, by_day).list_names(f"{by_day}/{keyed.BOOKKEEPING}/commits")) == len(T.load_days(feed))
+    assert rows_of(keyed.read_snapshot(spark, by_day, T.SALES_SPEC)) == rows_of(keyed.read_snapshot(spark, at_once, T.SALES_SPEC))
+    quarantined = T.read_quarantine(spark, by_day)
+    assert rows_of(quarantined) == rows_of(feed.where(F.col("sale_id").isNull()))
+
+
+def test_reports_made_before_others_keep_their_own_rows(spark, small_dir, scratch):
+    feed, cities = T.read_sale_feed(spark, small_dir), R.read_cities(spark, small_dir)
+    tables, reports = [], []
+    for last in (5, 40):
+        path = T.bulk_load(spark, feed.where(F.col("batch_no") <= last), f"{scratch}/upto-{last}/table")
+        tables.append(T.register_keyed_table(spark, path, name=f"{T.own_name(path)}_{uuid.uuid4().hex[:8]}"))
+        reports.append(R.daily_city_sales(spark, tables[-1], cities))
+    counts = [report.agg(F.sum("n_sales")).first()[0] for report in reports]
+    assert counts == [T.snapshot_of_feed(feed, upto_day=last).count() for last in (5, 40)]
+    with pytest.raises(ValueError):
+        T.register_keyed_table(spark, path, name=tables[0].split(".")[1])
 
 
 def test_change_log_matches_replaying_days_one_by_one(spark, small_dir, scratch):
@@ -60,6 +89,10 @@ def test_change_log_matches_replaying_days_one_by_one(spark, small_dir, scratch)
     got_rows = [tuple(r) for r in got.collect()]
     assert len(got_rows) == len(expected)
     assert set(got_rows) == set(expected)
+    metrics = {r["batch_no"]: r for r in T.upsert_batch_metrics(spark, small_dir).collect()}
+    for kind, column in (("insert", "n_inserted"), ("update", "n_updated")):
+        for day in days:
+            assert metrics[day][column] == sum(e[0] == day and e[3] == kind for e in expected)
 
 
 def test_rerunning_a_day_changes_nothing(spark, small_dir, scratch):
@@ -124,10 +157,3 @@ def test_catalog_registration_counts_partitions(spark, small_dir):
         "SELECT 'sale_date=' || coalesce(CAST(sale_date AS VARCHAR), '__HIVE_DEFAULT_PARTITION__'), count(*) "
         f"FROM ({T.KEYED_SNAPSHOT_SQL}) GROUP BY ALL").fetchall())
     assert got == want
-
-
-def test_keyless_rows_are_quarantined_per_day(spark, small_dir, scratch):
-    feed = T.read_sale_feed(spark, small_dir)
-    table = T.replay_feed(spark, feed, f"{scratch}/q")
-    quarantined = T.read_quarantine(spark, table)
-    assert rows_of(quarantined) == rows_of(feed.where(F.col("sale_id").isNull()))

@@ -5,6 +5,7 @@ import os
 import pandas as pd
 import pytest
 
+from lakehold.operators import json_lines
 from lakehold.plans import ingest
 from lakehold.sources import readers
 
@@ -56,6 +57,37 @@ def test_json_lines_keep_corrupt_records(spark, tmp_path):
     assert rows[2]["_corrupt_record"] == '{"order_id":3,'
 
 
+# Made-up lines: what follows or surrounds an object decides whether the line is one.
+GOOD_LINES = ['{"order_id":1}', ' {"order_id":1}\t', '{"order_id":1}\r', '{"a":{"b":[1,{}]},"order_id":1}', "{}"]
+BAD_LINES = [
+    '{"order_id":1}{"order_id":2}', '{"order_id":1} }', "{'order_id':1}", '{"order_id":1,"total":1.0} trailing', "[1]", "1", "null",
+    '{"order_id":1},{"order_id":2}', '{"order_id":1},"x":{"y":2}', '{"order_id":1', '{"order_id":}', '"{}"', '{"order_id":1}]', "x",
+]
+
+
+def test_json_lines_are_judged_whole(spark, tmp_path):
+    lines = spark.createDataFrame([(line,) for line in GOOD_LINES + BAD_LINES], "line string")
+    judged = {r["line"]: r["good"] for r in lines.withColumn("good", json_lines.is_json_object(lines["line"])).collect()}
+    assert judged == {line: True for line in GOOD_LINES} | {line: False for line in BAD_LINES}
+    path = tmp_path / "orders.jsonl"
+    path.write_text("\n".join(line for line in GOOD_LINES + ["", "  "] + BAD_LINES if "\r" not in line))
+    rows = ingest.scan_json_orders(spark, str(path)).collect()
+    assert sorted(r["_corrupt_record"] for r in rows if r["_corrupt_record"]) == sorted(BAD_LINES)
+    assert all(r["order_id"] is None for r in rows if r["_corrupt_record"])
+    assert sum(r["order_id"] == 1 for r in rows) == 3
+
+
+def test_a_large_csv_without_line_breaks_in_fields_is_split(spark, tmp_path):
+    path = tmp_path / "cities.csv"
+    path.write_text("city_id,city\n" + "".join(f"{i},city {i}\n" for i in range(20_000)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        assert readers.read_csv_strings(spark, str(path)).rdd.getNumPartitions() > 2
+        assert readers.read_csv_strings(spark, str(path), multi_line=True).rdd.getNumPartitions() == 1
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_pandas_frame_keeps_nulls_and_integer_types(spark):
     pdf = pd.DataFrame({
         "city_id": [1, 2], "city": ["A ", None], "country": ["AA", "BB"], "population": [10.0, float("nan")],
@@ -84,6 +116,3 @@ def test_audit_reports_each_route(spark, cities_csv):
     assert out[routes[1]]["n_rows"] == 4
     assert not out[routes[2]]["ok"] and out[routes[2]]["n_rows"] is None and out[routes[2]]["error"]
 
-
-def test_generate_range(spark):
-    assert [r["id"] for r in readers.generate_range(spark, 0, 16).collect()] == list(range(16))

@@ -58,6 +58,34 @@ def test_order_stream_keeps_the_first_copy(spark, small_dir, tmp_path):
     assert_same(got, duck_views(small_dir), orders_stream.STREAMED_ORDERS_SQL)
 
 
+def test_order_stream_drops_copies_with_another_date(spark, tmp_path):
+    landing, (table, quarantine, checkpoint) = tmp_path / "landing", (str(tmp_path / n) for n in ("orders", "bad", "checkpoint"))
+    landing.mkdir()
+    # Made-up orders: number 1 comes again with another date and without one.
+    order = '{"order_id":%d,"placed_at":%s,"items":[],"total":%d}\n'
+    waves = [order % (1, '"2024-03-01T10:00:00.000000Z"', 5), order % (1, '"2024-03-09T10:00:00.000000Z"', 6) + order % (2, "null", 7)]
+    waves += [order % (1, "null", 8) + order % (2, "null", 9)]
+    for i, text in enumerate(waves):
+        (landing / f"{i}.jsonl").write_text(text)
+        orders_stream.dedup_orders_stream(spark, str(landing), table, quarantine, checkpoint)
+    got = orders_stream.read_orders_table(spark, table).collect()
+    assert sorted((r["order_id"], r["total"]) for r in got) == [(1, 5.0), (2, 7.0)]
+
+
+def test_closed_windows_drop_what_comes_too_late(spark, small_dir, tmp_path):
+    landing, out, checkpoint = (str(tmp_path / n) for n in ("landing", "out", "checkpoint"))
+    os.makedirs(landing)
+    row = T.read_sale_feed(spark, small_dir).where("sale_ts is not null and currency = 'EUR'").limit(1)
+    # Made-up sale times. After the first, the watermark stands at 9 March 12:00.
+    times = ["2024-03-10 12:00", "2024-03-09 13:30", "2024-03-08 10:00", "2024-03-20 00:00", "2024-03-20 00:00"]
+    for i, time in enumerate(times):
+        sale = row.withColumn("sale_ts", F.lit(time).cast("timestamp")).withColumn("amount", F.lit(float(i)))
+        _deliver_csv(spark, sale, landing, f"w{i}", 1_700_000_000 + i)
+        sales_stream.closed_windows_stream(spark, landing, out, checkpoint, max_files_per_trigger=1)
+    rows = spark.read.parquet(out).select(F.date_format("window_start", "dd HH").alias("at"), "total_amount").collect()
+    assert sorted(map(tuple, rows)) == [("09 13", 1.0), ("10 12", 0.0)]
+
+
 def test_running_totals_count_exact_repeats_once(spark, small_dir, tmp_path):
     from lakehold.functions.columns import normalized_code
 
