@@ -422,6 +422,64 @@ def upsert_batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quarantine_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per load day, the rows that the daily job did not store, by the rule that rejected them.
+
+    ``missing_key``: no sale id; ``repeat``: a further copy of a row of the same
+    day; ``superseded``: another row of the day won the identity; ``outdated``:
+    the table held a newer version. Copies are counted first, so the windows see
+    each distinct version once.
+    """
+    spec, feed = SALES_SPEC, read_sale_feed(spark, data_dir)
+    has_key = F.col(spec.key).isNotNull()
+    rows = feed.groupBy(*SALE_COLUMNS).agg(F.count("*").alias("copies"))
+    versions = rows.where(has_key).withColumn("version", keyed._winner_struct(spec, spec.batch))
+    of_day = Window.partitionBy(*spec.identity, spec.batch).orderBy(F.desc("version"))
+    before = Window.partitionBy(*spec.identity).orderBy(spec.batch).rangeBetween(Window.unboundedPreceding, -1)
+    judged = versions.withColumn("place", F.row_number().over(of_day)).withColumn("held", F.max("version").over(before))
+    lost = F.when(F.col("place") > 1, "superseded").when(F.col("version") < F.col("held"), "outdated")
+    rejected = (
+        rows.where(~has_key).select(spec.batch, F.lit("missing_key").alias("reason"), "copies", "source_file")
+        .union(versions.where("copies > 1").select(spec.batch, F.lit("repeat"), F.col("copies") - 1, "source_file"))
+        .union(judged.select(spec.batch, lost, F.lit(1), "source_file").where(lost.isNotNull()))
+    )
+    return rejected.groupBy(spec.batch, "reason").agg(
+        F.sum("copies").alias("n_rows"), F.count_distinct("source_file").alias("n_files")
+    )
+
+
+def read_version_history(spark: SparkSession, table: str, spec: KeyedSpec = SALES_SPEC) -> DataFrame:
+    """Every version that a keyed table has stored, with the batch that replaced it.
+
+    Read from the partitions that commits have put aside and the current ones.
+    A version stays in its partition until it is replaced, so it is found many
+    times and kept once.
+    """
+    stored = StructType([f for f in spec.schema.fields if f.name != spec.partition])
+    current = keyed.read_snapshot(spark, table, spec)
+    retired = f"{table}/{keyed.BOOKKEEPING}/retired"
+    rows = current
+    if any(HadoopPaths(spark, table).list_names(f"{retired}/{name}") for name in HadoopPaths(spark, table).list_names(retired)):
+        files = spark.read.schema(stored).option("recursiveFileLookup", "true").parquet(retired)
+        value = F.regexp_extract("_metadata.file_path", rf"/{spec.partition}=([^/]*)/[^/]*$", 1)
+        value = F.when(value != "__HIVE_DEFAULT_PARTITION__", value).cast(spec.schema[spec.partition].dataType)
+        rows = files.withColumn(spec.partition, value).select(*spec.columns).union(current)
+    of_identity = Window.partitionBy(*spec.identity).orderBy(spec.batch)
+    return rows.distinct().select(
+        *spec.columns,
+        F.row_number().over(of_identity).alias("version_no"),
+        F.lead(spec.batch).over(of_identity).alias("replaced_in_batch"),
+    )
+
+
+def sale_version_history(spark: SparkSession, data_dir: str, last_day: int | None = None) -> DataFrame:
+    """Apply the load days one by one, up to ``last_day``, and read every version the table has held."""
+    feed = read_sale_feed(spark, data_dir)
+    if last_day is not None:
+        feed = feed.where(F.col("batch_no") <= last_day)
+    return read_version_history(spark, replay_feed(spark, feed, f"{new_run_dir(spark, 'history')}/table"))
+
+
 def latest_row_per_key_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Within each load day, the newest row per identity, as an upsert keeps before merging."""
     rows = keyed_rows(read_sale_feed(spark, data_dir))

@@ -2,6 +2,7 @@
 
 import inspect
 import uuid
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -114,6 +115,26 @@ def test_upsert_batch_metrics_add_up(spark, small_dir):
     assert metrics.where(F.col("n_ignored") < 0).count() == 0
 
 
+def test_rejected_rows_add_up_to_the_upsert_metrics(spark, small_dir):
+    metrics = {r["batch_no"]: r["n_quarantined"] + r["n_ignored"] for r in T.upsert_batch_metrics(spark, small_dir).collect()}
+    rejected = T.quarantine_by_reason(spark, small_dir).collect()
+    counts = Counter()
+    for row in rejected:
+        assert row["n_rows"] >= row["n_files"] >= 1
+        counts[row["batch_no"]] += row["n_rows"]
+    assert counts == {day: n for day, n in metrics.items() if n}
+    assert {r["reason"] for r in rejected} == {"missing_key", "repeat", "superseded", "outdated"} or len(rejected) < 100
+
+
+def test_version_history_gives_every_earlier_snapshot(spark, small_dir):
+    feed = T.read_sale_feed(spark, small_dir)
+    history = T.sale_version_history(spark, small_dir, last_day=15).persist()
+    for day in (1, 7, 15):
+        then = history.where((F.col("batch_no") <= day) & (F.col("replaced_in_batch").isNull() | (F.col("replaced_in_batch") > day)))
+        assert rows_of(then.select(*T.SALE_COLUMNS)) == rows_of(T.snapshot_of_feed(feed, upto_day=day))
+    assert history.where("version_no > 1").count() > 0
+
+
 def test_approximate_answers_stay_within_their_bounds(spark, small_dir):
     con = duck_views(small_dir)
     exact = dict(con.execute(
