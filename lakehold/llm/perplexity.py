@@ -121,8 +121,9 @@ def fit_model(docs: DataFrame) -> list[Order]:
             total -= having[least]
             least += 1
         sums = table.groupBy("context").agg(F.sum("n").alias("total"))
-        kept = table.where(F.col("n") >= least).join(sums, "context").select("gram", "n", "total").toPandas().sort_values("gram")
-        grams, counts, totals = (kept[name].to_numpy() for name in ("gram", "n", "total"))
+        kept = table.where(F.col("n") >= least).join(sums, "context").select("gram", "n", "total").toArrow()
+        order = np.argsort(kept["gram"].to_numpy())
+        grams, counts, totals = (kept[name].to_numpy()[order] for name in ("gram", "n", "total"))
         grams = grams.astype(np.uint64)
         own = (counts - _discounts(having)[np.minimum(counts, 3)]) / np.maximum(totals, 1)
         contexts, first = np.unique(grams >> _BYTE, return_index=True)
