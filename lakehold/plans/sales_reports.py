@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from lakehold.functions.columns import normalized_code
 from lakehold.plans.sales_tables import (
+    KEYED_SNAPSHOT_SQL,
     SALE_COLUMNS,
     SALES_SPEC,
     bulk_load,
@@ -33,18 +34,6 @@ from lakehold.workspace import new_run_dir
 
 # --- DuckDB statements of the results ---------------------------------------
 
-_ROW_ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in SALE_COLUMNS)
-
-KEYED_SNAPSHOT_SQL = f"""
-SELECT {", ".join(SALE_COLUMNS)}
-FROM sale_feed
-WHERE sale_id IS NOT NULL
-QUALIFY row_number() OVER (
-    PARTITION BY sale_date, sale_id
-    ORDER BY updated_at DESC NULLS LAST, batch_no DESC NULLS LAST, loaded_at DESC NULLS LAST, {_ROW_ORDER}
-) = 1
-"""
-
 _NORM_CURRENCY = r"upper(regexp_replace(currency, '^\s+|\s+$', '', 'g'))"
 
 DAILY_CITY_SALES_SQL = f"""

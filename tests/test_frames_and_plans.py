@@ -53,21 +53,21 @@ def test_date_range_read_prunes_partitions(spark, small_dir, tmp_path):
 
 
 def test_catalog_table_create_insert(spark):
-    catalog.create_database(spark, "frames_test_db")
-    catalog.create_table(spark, "frames_test_db.test", "id INT, value STRING")
-    rows = spark.createDataFrame([(1, "test"), (2, "test2")], "id int, value string")
-    catalog.insert_rows(rows, "frames_test_db.test")
-    catalog.insert_rows(rows, "frames_test_db.test")
-    assert spark.table("frames_test_db.test").count() == 4
+    catalog.create_database(spark, "shops_test_db")
+    catalog.create_table(spark, "shops_test_db.shops", "code STRING, opened DATE, seats INT")
+    rows = spark.createDataFrame([("north", None, 40), ("quay", None, None), ("mill", None, 12)], "code string, opened date, seats int")
+    catalog.insert_rows(rows, "shops_test_db.shops")
+    catalog.insert_rows(rows, "shops_test_db.shops")
+    assert spark.table("shops_test_db.shops").count() == 6
     try:
-        catalog.create_table(spark, "frames_test_db.test", "id INT, value STRING")
+        catalog.create_table(spark, "shops_test_db.shops", "code STRING, opened DATE, seats INT")
         raise AssertionError("creating an existing table must fail")
     except Exception as exc:
         assert "already exists" in str(exc).lower() or "TABLE_OR_VIEW_ALREADY_EXISTS" in str(exc)
-    assert not catalog.create_database(spark, "frames_test_db")
+    assert not catalog.create_database(spark, "shops_test_db")
     before = spark.catalog.currentDatabase()
-    with catalog.using_database(spark, "frames_test_db"):
-        assert spark.sql("SELECT count(*) FROM test").first()[0] == 4
+    with catalog.using_database(spark, "shops_test_db"):
+        assert spark.sql("SELECT count(*) FROM shops").first()[0] == 6
     assert spark.catalog.currentDatabase() == before
 
 

@@ -116,3 +116,17 @@ def test_audit_reports_each_route(spark, cities_csv):
     assert out[routes[1]]["n_rows"] == 4
     assert not out[routes[2]]["ok"] and out[routes[2]]["n_rows"] is None and out[routes[2]]["error"]
 
+
+def test_audit_reads_each_dataset_by_its_format(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "a"), (2, "b\nc"), (3, None)], "id int, text string")
+    routes = [(str(tmp_path / fmt), fmt) for fmt in ("parquet", "orc", "json", "csv")]
+    for path, fmt in routes:
+        rows.write.format(fmt).options(**(readers.CSV_TEXT_OPTIONS if fmt == "csv" else {})).save(path)
+    (tmp_path / "broken").mkdir()
+    (tmp_path / "broken" / "part.parquet").write_text("not a parquet file")
+    routes += [(str(tmp_path / "broken"), "parquet"), (str(tmp_path / "missing"), "orc")]
+    report = ingest.audit_sources(spark, routes).collect()
+    assert [(r["source"], r["format"]) for r in report] == routes
+    assert [r["n_rows"] for r in report] == [3, 3, 3, 3, None, None]
+    assert [r["ok"] for r in report] == [True] * 4 + [False] * 2
+    assert all(r["error"] for r in report[4:])
