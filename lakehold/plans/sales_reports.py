@@ -20,10 +20,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakehold.functions.columns import normalized_code
+from lakehold.operators.catalog import create_database, publish
 from lakehold.plans.sales_tables import (
     KEYED_SNAPSHOT_SQL,
     SALE_COLUMNS,
     SALES_SPEC,
+    TABLE_SCOPE_SNAPSHOT_SQL,
     bulk_load,
     own_name,
     read_sale_feed,
@@ -46,6 +48,16 @@ FROM (
 ) s LEFT JOIN cities c ON s.city_id = c.city_id
 """
 
+RESTATED_SALES_SQL = f"""
+WITH current_sales AS ({TABLE_SCOPE_SNAPSHOT_SQL}),
+closed_sales AS ({TABLE_SCOPE_SNAPSHOT_SQL.replace("WHERE", "WHERE batch_no <= 61 AND", 1)}),
+both_tables AS (SELECT *, true AS closed FROM closed_sales UNION ALL SELECT *, false FROM current_sales)
+SELECT sale_date, {_NORM_CURRENCY} AS currency,
+       count(*) FILTER (WHERE closed) AS closed_sales, count(*) FILTER (WHERE NOT closed) AS current_sales,
+       sum(amount) FILTER (WHERE closed) AS closed_amount, sum(amount) FILTER (WHERE NOT closed) AS current_amount
+FROM both_tables WHERE sale_date <= DATE '2024-04-30' GROUP BY ALL
+"""
+
 TOP_CITIES_SQL = f"""
 WITH snap AS ({KEYED_SNAPSHOT_SQL}),
 totals AS (
@@ -165,6 +177,37 @@ def daily_city_sales(spark: SparkSession, table: str, cities: DataFrame) -> Data
     )
 
 
+def restated_sales_report(
+    spark: SparkSession, data_dir: str, closing_day: int = 61, last_date: str = "2024-04-30"
+) -> DataFrame:
+    """Publish the sales as of the closing load day and as of now, and report what has changed since.
+
+    Both tables hold one row per sale id. The closing day is the load day of ``last_date``.
+    """
+    feed, spec = read_sale_feed(spark, data_dir), SALES_SPEC.with_options(key_scope="table")
+    create_database(spark, "sales_db")
+    closed = publish(snapshot_of_feed(feed, spec, upto_day=closing_day), "sales_db.sales_closed")
+    current = publish(snapshot_of_feed(feed, spec), "sales_db.sales_current")
+    return restated_sales(spark, closed, current, last_date)
+
+
+def restated_sales(spark: SparkSession, closed: str, current: str, last_date: str) -> DataFrame:
+    """Count and amount per day and currency, up to ``last_date``, in two registered tables side by side."""
+    return spark.sql(
+        f"""
+        SELECT sale_date, upper(regexp_replace(currency, '^\\\\s+|\\\\s+$', '')) AS currency,
+               count_if(closed) AS closed_sales, count_if(NOT closed) AS current_sales,
+               sum(amount) FILTER (WHERE closed) AS closed_amount,
+               sum(amount) FILTER (WHERE NOT closed) AS current_amount
+        FROM (SELECT sale_date, currency, amount, true AS closed FROM {closed}
+              UNION ALL SELECT sale_date, currency, amount, false FROM {current})
+        WHERE sale_date <= CAST(:last_date AS DATE)
+        GROUP BY sale_date, upper(regexp_replace(currency, '^\\\\s+|\\\\s+$', ''))
+        """,
+        args={"last_date": last_date},
+    )
+
+
 def top_cities_by_amount(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """Publish the keyed table and rank its cities with :func:`top_cities`."""
     return top_cities(spark.table(published_snapshot(spark, data_dir)), read_cities(spark, data_dir), n)

@@ -28,6 +28,7 @@ CASES = [
     (R.daily_city_sales_sql, R.DAILY_CITY_SALES_SQL),
     (R.top_cities_by_amount, R.TOP_CITIES_SQL),
     (R.country_month_rollup, R.COUNTRY_MONTH_ROLLUP_SQL),
+    (R.restated_sales_report, R.RESTATED_SALES_SQL),
     (R.store_daily_totals, R.STORE_DAILY_TOTALS_SQL),
     (R.snapshot_partition_stats, R.SNAPSHOT_PARTITION_STATS_SQL),
     (R.late_arrival_report, R.LATE_ARRIVAL_SQL),
