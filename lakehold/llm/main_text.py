@@ -27,14 +27,19 @@ TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?:
 ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 #: Elements whose content isn't markup, and isn't text of the page either.
 RAW = {"script", "style", "title", "textarea", "noscript", "template", "iframe", "svg", "math", "object"}
-CONTAINERS = set("html body main article section div nav header footer aside form ul ol dl table figure blockquote head".split())
-BLOCKS = CONTAINERS | set("p h1 h2 h3 h4 h5 h6 li dt dd tr caption figcaption pre hr address details summary fieldset option".split())
+CONTAINERS = set(
+    "html head body main article section div nav header footer aside form ul ol dl table figure blockquote".split()
+)
+BLOCKS = CONTAINERS | set(
+    "p h1 h2 h3 h4 h5 h6 li dt dd tr caption figcaption pre hr address details summary fieldset option".split()
+)
 SPACES = {"br", "td", "th"}
 #: Containers that never belong to the text, by tag or by a word in their class, id or role.
 APART_TAGS = set("head nav header footer aside form menu button select dialog".split())
 APART_WORDS = set(
-    "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer header menu nav navbar "
-    "navigation newsletter notice pagination popup promo promoted related share sharing sidebar social sponsor sponsored subscribe widget".split()
+    "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer header "
+    "menu nav navbar navigation newsletter notice pagination popup promo promoted related share sharing sidebar "
+    "social sponsor sponsored subscribe widget".split()
 )
 #: A container speaks for the page if it holds this share of the prose of the one around it.
 MOST = 0.6
@@ -147,7 +152,9 @@ def text_at(page: Page, path: str | None) -> str | None:
     return "\n".join(text for i, text in page.blocks if inside[i]) if any(inside) else None
 
 
-def extract_main_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "url", html_column: str = "html") -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, id_column: str = "page_id", url_column: str = "url", html_column: str = "html"
+) -> DataFrame:
     """Every row's id, `url` and `text`, the page's main text with one block to a line.
 
     A page is cut by the first of its host's winning paths that gives it any text, or else by its own
@@ -156,9 +163,8 @@ def extract_main_text(pages: DataFrame, id_column: str = "page_id", url_column:
     """
     path = new_run_dir(pages.sparkSession, "main-text")
     host, _ = host_and_path(F.col(f"`{url_column}`"))
-    pages = pages.select(
-        F.col(f"`{id_column}`").alias("id"), F.col(f"`{url_column}`").alias("url"), F.col(f"`{html_column}`").alias("html"), host.alias("host")
-    )
+    columns = zip((id_column, url_column, html_column), ("id", "url", "html"))
+    pages = pages.select(*[F.col(f"`{column}`").alias(name) for column, name in columns], host.alias("host"))
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):

@@ -74,7 +74,10 @@ def _counted(docs: DataFrame) -> DataFrame:
 
 @dataclass
 class Order:
-    """Sequences of one length in ascending order, with their logarithmic probabilities, and contexts with what they leave to shorter ones."""
+    """Sequences of one length, in ascending order, with the logarithms of their probabilities.
+
+    `left` is what each of `contexts` leaves to shorter sequences, as a logarithm, too.
+    """
 
     grams: np.ndarray
     scores: np.ndarray
@@ -194,14 +197,18 @@ def measure_texts(docs: DataFrame, model: list[Order]) -> DataFrame:
                 words, np.diff(lengths[texts.first]), np.diff(signs[texts.offsets]),
                 np.array(_repeated_lines(texts), np.int64), _repeated_words(texts),
             ]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], *map(pa.array, counts), *by], ["id", "lang", *names, *MEASURES])
+            columns = [*batch.columns[:2], *map(pa.array, counts), *by]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "lang", *names, *MEASURES])
 
     kind = docs.schema["id"].dataType.simpleString()
-    schema = f"id {kind}, lang string, {', '.join(f'{name} bigint' for name in names)}, {', '.join(f'{name} double' for name in MEASURES)}"
+    numbers = [f"{name} bigint" for name in names] + [f"{name} double" for name in MEASURES]
+    schema = ", ".join([f"id {kind}", "lang string", *numbers])
     return docs.select("id", "lang", "text").mapInArrow(run, schema)
 
 
-def judge_quality(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", lang_column: str = "lang") -> DataFrame:
+def judge_quality(
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", lang_column: str = "lang"
+) -> DataFrame:
     """Every row's id, counts, `base_failed`, perplexities (as logarithms) and `kept`.
 
     A text fails the base rules with fewer than LEAST_WORDS words or more than MOST_REPEATED percent
@@ -231,4 +238,5 @@ def judge_quality(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         return F.coalesce(F.col(column).between(median - BELOW * width, median + ABOVE * width), F.lit(False))
 
     kept = ~F.col("base_failed") & inside("per_byte") & inside("per_word")
-    return judged.withColumn("kept", kept).drop("of", "lang", *[f"of_{name}" for name in [*MEASURES, "n_words"]]).withColumnRenamed("id", id_column)
+    bands = [f"of_{name}" for name in [*MEASURES, "n_words"]]
+    return judged.withColumn("kept", kept).drop("of", "lang", *bands).withColumnRenamed("id", id_column)

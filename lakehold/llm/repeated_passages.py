@@ -98,20 +98,24 @@ def _marked_windows(marks: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
-    """For (key, text, ...) rows, each `key` with `marks`: runs of windows, as (start, windows), that occur elsewhere too.
+    """Each `key` of (key, text, ...) rows with `marks`: runs of windows, as (start, windows), that occur elsewhere too.
 
     Runs of one key don't overlap. Keys without any are left out.
     """
     blocks = _indexed(docs)
-    places = blocks.groupBy("anchor").agg(F.count("*").alias("places"), F.min("block").alias("low"), F.max("block").alias("high"))
+    ends = F.min("block").alias("low"), F.max("block").alias("high")
+    places = blocks.groupBy("anchor").agg(F.count("*").alias("places"), *ends)
     places = places.where("places > 1").select("anchor", (F.col("low") == F.col("high")).alias("alike"))
     found = blocks.join(places, "anchor").select("key", "start", "windows", "alike")
     mark = F.struct("start", "windows")
     differing = found.where("not alike").groupBy("key").agg(F.collect_list(mark).alias("marks"))
-    windows = _windows(docs.join(differing, "key").select("key", "text", "marks", *[c for c in docs.columns if c not in ("key", "text")]))
+    # All columns stay, so that Spark can use one shuffle of the texts for this join and the caller's.
+    others = [name for name in docs.columns if name not in ("key", "text")]
+    windows = _windows(docs.join(differing, "key").select("key", "text", "marks", *others))
     often = windows.groupBy("window").agg(F.count("*").alias("places")).where("places > 1").select("window")
     single = windows.join(often, "window").select("key", "start", F.lit(1).alias("windows"))
-    return found.where("alike").select("key", "start", "windows").union(single).groupBy("key").agg(F.collect_list(mark).alias("marks"))
+    runs = found.where("alike").select("key", "start", "windows").union(single)
+    return runs.groupBy("key").agg(F.collect_list(mark).alias("marks"))
 
 
 def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -139,7 +143,8 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
             for i in range(batch.num_rows):
                 words = slice(texts.first[i], texts.first[i + 1])
                 left = np.flatnonzero(~gone[words]) + texts.first[i]
-                kept.append(b" ".join([data[a:b] for a, b in zip(texts.starts[left].tolist(), texts.ends[left].tolist())]))
+                places = zip(texts.starts[left].tolist(), texts.ends[left].tolist())
+                kept.append(b" ".join([data[start:end] for start, end in places]))
             counts = np.diff(texts.first), np.diff(np.append(0, np.cumsum(gone))[texts.first])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), *map(pa.array, counts), pa.array(kept, pa.binary()).cast(pa.string())],

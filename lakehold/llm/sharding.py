@@ -53,7 +53,8 @@ def write_shards(
     buckets = max(1, -(-total // (BUCKET_BYTES * shards)))
     shard, grown = shard_of(key, shards, seed)
     tie = F.xxhash64(F.lit(seed + 1), key, text)
-    scattered = docs.select(F.struct(*[f"`{name}`" for name in docs.columns]).alias("document"), tie.alias("tie"), shard.alias("shard"), grown.alias("grown_shard"))
+    document = F.struct(*[f"`{name}`" for name in docs.columns]).alias("document")
+    scattered = docs.select(document, tie.alias("tie"), shard.alias("shard"), grown.alias("grown_shard"))
     scattered = scattered.withColumn("bucket", F.pmod("tie", F.lit(buckets)).cast("int"))
 
     def shuffled(group: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:

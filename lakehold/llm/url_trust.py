@@ -54,7 +54,8 @@ def spread(links: DataFrame, seeds: DataFrame) -> DataFrame:
     start, shares = spark.read.parquet(f"{path}/start"), spark.read.parquet(f"{path}/shares")
     ranks = start.withColumnRenamed("seed", "rank")
     for step in range(ROUNDS):
-        passed = ranks.join(shares, ["kind", "host"]).select("kind", F.col("to").alias("host"), DAMPING * F.col("rank") * F.col("share"), F.lit(0.0))
+        passed = ranks.join(shares, ["kind", "host"])
+        passed = passed.select("kind", F.col("to").alias("host"), DAMPING * F.col("rank") * F.col("share"), F.lit(0.0))
         kept = start.select("kind", "host", (1 - DAMPING) * F.col("seed"), F.lit(0.0))
         before = ranks.select("kind", "host", F.lit(0.0), "rank")
         rounds = kept.union(passed).union(before).toDF("kind", "host", "rank", "before").groupBy("kind", "host")
@@ -98,7 +99,8 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], id_column: str =
         links.select(F.lit("distrust"), F.col("to"), F.col("host"), "links")
     )
     kind = F.when(F.col("fit.verdict") == "allow", "trust").otherwise("distrust")
-    seeds = urls.where("fit is not null").groupBy(kind.alias("kind"), "host").agg(F.count("*").cast("double").alias("seed"))
+    seeds = urls.where("fit is not null").groupBy(kind.alias("kind"), "host")
+    seeds = seeds.agg(F.count("*").cast("double").alias("seed"))
     ranks = spread(links, seeds).groupBy("host").pivot("kind", ["trust", "distrust"]).agg(F.first("rank"))
     trust, distrust = (F.coalesce(name, F.lit(0.0)) for name in ("trust", "distrust"))
     judged = F.when(distrust > DISTRUSTED * (trust + distrust), "block").otherwise("allow")
