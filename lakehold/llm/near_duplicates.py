@@ -36,7 +36,7 @@ BATCH_HASHES, MISSED = 16, 1e-4
 
 #: Classes, and shingles, of one bucket that a task holds at most, about; larger buckets are cut into
 #: blocks, and every two blocks meet in a task.
-BLOCK_ROWS, BLOCK_SHINGLES = 1000, 1_000_000
+BLOCK_ROWS, BLOCK_SHINGLES = 1000, 300_000
 
 _ROW_BITS = np.uint64(14)
 _VALUE_BITS = np.uint64(50)

@@ -24,6 +24,8 @@ ORDER = 5
 #: Sequences of one order that the model holds at most. If more occur, the rarest are left to the
 #: shorter ones, by the lowest count that suffices. This bounds the model that goes to the workers.
 MOST_SEQUENCES = 4_000_000
+#: Bytes of text whose sequences are counted at once.
+COUNTED_BYTES = 4_000_000
 #: A text is kept from so many interquartile ranges below its language's median to so many above.
 #: Short texts vary more, so the range widens with the root of how much shorter than usual they are.
 BELOW, ABOVE = 2.5, 2.5
@@ -61,7 +63,7 @@ def _counted(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         empty = np.empty(0, np.uint64), np.empty(0, np.int64)
         keys, counts = empty
-        for batch in slices(batches, 0):
+        for batch in slices(batches, 0, COUNTED_BYTES):
             more = np.unique(_sequences(Texts(batch.column(0)))[0], return_counts=True)
             keys, counts = _merged(np.append(keys, more[0]), np.append(counts, more[1]))
             if len(keys) > MOST_SEQUENCES:

@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text handled at once; a single longer text is handled alone.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 500_000
 #: Texts handled at once at most.
 SLICE_ROWS = 1 << 14
 
@@ -34,15 +34,16 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: int = 1) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about SLICE_BYTES of text, which bounds the memory that arrays take."""
+def slices(batches: Iterator[pa.RecordBatch], text: int = 1, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about `size` bytes of text, which bounds the memory that arrays take."""
     for batch in batches:
         sizes = pc.binary_length(batch.column(text)).fill_null(0).to_numpy(zero_copy_only=False)
-        block = (np.cumsum(sizes, dtype=np.int64) - sizes) // SLICE_BYTES + np.arange(len(sizes)) // SLICE_ROWS
+        block = (np.cumsum(sizes, dtype=np.int64) - sizes) // size + np.arange(len(sizes)) // SLICE_ROWS
         edges = [0, *(np.flatnonzero(np.diff(block)) + 1), batch.num_rows]
         for start, end in zip(edges, edges[1:]):
             if end > start:
                 yield batch.slice(start, end - start)
+        pa.default_memory_pool().release_unused()  # else a worker keeps the most it has ever held
 
 
 class Texts:
