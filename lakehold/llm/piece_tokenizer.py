@@ -26,9 +26,9 @@ SPACE = "▁"
 OTHER = r"\x00-\x40\x5b-\x60\x7b-\xa9\xab-\xb4\xb6-\xb9\xbb-\xbf\u2000-\u206f"
 CHUNK = re.compile(rf"{SPACE}*(?:[^{OTHER}{SPACE}]+|[{OTHER}]+)|{SPACE}+")
 #: Chunks and token pairs that a worker remembers. Chunks not met again among so many are forgotten.
-CACHED_CHUNKS = 250_000
+CACHED_CHUNKS = 150_000
 LONGEST_CACHED = 40
-CACHED_PAIRS = 300_000
+CACHED_PAIRS = 200_000
 #: Tokens in one Arrow batch of results, so that long documents don't pile up in memory.
 TOKENS_PER_BATCH = 2_000_000
 
