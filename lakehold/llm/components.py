@@ -20,8 +20,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     path = new_run_dir(spark, "components")
     a, b = links.columns
     links = links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("to")).where("node != to").distinct()
-    before = None
-    for step in range(1_000_000):
+    before, step = None, 0
+    while True:
         links.write.parquet(f"{path}/{step}")
         links = spark.read.parquet(f"{path}/{step}")
         state = links.agg(F.count("*"), F.sum(F.xxhash64("node", "to").cast("decimal(38,0)"))).first()
@@ -36,4 +36,4 @@ def connected_components(links: DataFrame) -> DataFrame:
         joined = tied.join(least, "node")
         links = joined.where("to != least").select(F.col("to").alias("node"), F.col("least").alias("to"))
         links = links.union(least.select("node", "least")).distinct()
-    raise AssertionError("unreachable")
+        step += 1

@@ -140,7 +140,10 @@ def closest_passage(item: list, text: list) -> tuple[int, int, int]:
     for word in item:
         above, row = row, [(row[0][0] + 1, row[0][1])]
         for i, other in enumerate(text):
-            row.append(min((above[i][0] + (word != other), above[i][1]), (above[i + 1][0] + 1, above[i + 1][1]), (row[i][0] + 1, row[i][1])))
+            changed = above[i][0] + (word != other), above[i][1]
+            left_out = above[i + 1][0] + 1, above[i + 1][1]
+            added = row[i][0] + 1, row[i][1]
+            row.append(min(changed, left_out, added))
     end = min(range(len(row)), key=lambda i: row[i][0])
     return row[end][0], row[end][1], end
 
@@ -157,10 +160,11 @@ def find_items(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", tex
     blocks = max(1, -(-total // BLOCK_BYTES))
     columns = docs.select(F.col(f"`{id_column}`").alias("id"), F.col(f"`{text_column}`").cast("string").alias("text"))
     kinds = columns.schema["id"].dataType.simpleString(), items.schema["item_id"].dataType.simpleString()
+    schema = f"id {kinds[0]}, item_id {kinds[1]}, start int, end int, edits int"
     found = None
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).distinct().collect()
-        part = columns.mapInArrow(_searcher([tuple(row) for row in rows]), f"id {kinds[0]}, item_id {kinds[1]}, start int, end int, edits int")
+        part = columns.mapInArrow(_searcher([tuple(row) for row in rows]), schema)
         found = part if found is None else found.union(part)
     return found.withColumnRenamed("id", id_column)
 

@@ -83,14 +83,16 @@ def _sketches(docs: DataFrame) -> DataFrame:
                 short = (values >> np.uint64(32)).astype(np.uint32)
                 for i in range(_HASHES):
                     least = np.minimum.reduceat(short * factors[i] + shifts[i], first)
-                    signature[some, i] = (least * np.uint32(0x9E3779B1)) >> np.uint32(16)  # small numbers differ in their low bits
+                    # The smallest hashes are small numbers, which differ in their low bits.
+                    signature[some, i] = (least * np.uint32(0x9E3779B1)) >> np.uint32(16)
             offsets = np.arange(batch.num_rows + 1, dtype=np.int32) * _HASHES * 2
+            buffers = [None, pa.py_buffer(offsets), pa.py_buffer(signature)]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
                     pa.array(sizes.astype(np.int64)),
                     *(pa.array(part.view(np.int64)) for part in sets),
-                    pa.Array.from_buffers(pa.binary(), batch.num_rows, [None, pa.py_buffer(offsets), pa.py_buffer(signature)]),
+                    pa.Array.from_buffers(pa.binary(), batch.num_rows, buffers),
                 ],
                 ["id", "n_shingles", "set_a", "set_b", "signature"],
             )
@@ -237,7 +239,8 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
 
     labelled = members.join(tied.withColumnRenamed("node", "id"), "id", "left")
     labelled = labelled.select("band", "id", "n_shingles", F.coalesce("component", "id").alias("component"))
-    split = labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    ends = F.min("component").alias("low"), F.max("component").alias("high")
+    split = labelled.groupBy("band").agg(*ends).where("low != high")
     labelled = stored("split", labelled.join(split.select("band"), "band").select("band", "id", "n_shingles"))
     more = stored("more", _linked_in_buckets(labelled, texts_of(labelled.select("id"), "buckets")))
     if not more.isEmpty():
@@ -246,7 +249,8 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     found = classes.join(tied.withColumnRenamed("node", "first"), "first", "left")
     found = found.select("set_a", "set_b", F.coalesce("component", "first").alias("component_id"))
     rows = sketches.select("id", "n_shingles", "set_a", "set_b")
-    linked = rows.where("n_shingles > 0").join(found, ["set_a", "set_b"], "left").select("id", "n_shingles", "component_id")
+    linked = rows.where("n_shingles > 0").join(found, ["set_a", "set_b"], "left")
+    linked = linked.select("id", "n_shingles", "component_id")
     alone = rows.where("n_shingles = 0").select("id", "n_shingles", F.col("id").alias("component_id"))
     component = F.when(F.col("id").isNotNull(), F.col("component_id"))
     return linked.union(alone).select(

@@ -78,8 +78,9 @@ def _hashes_of(words: str) -> np.ndarray:
 def _spelt_out(texts: pa.Array) -> Texts:
     """The words in lower case, with look-alike signs as letters, and without signs around them."""
     found = Texts(texts, lower=True)
+    # An exclamation mark stands for a letter within a word only.
+    found.trim(_LOWER | _kinds("".join(LOOKALIKES).replace("!", "")) | (np.arange(256) >= 128))
     found.data = _PLAIN[found.data]
-    found.trim(_LOWER | (np.arange(256) >= 128))
     return found
 
 
@@ -189,13 +190,15 @@ class ToxicityModel:
         """The rows of `docs` that score below TOXIC, with all their columns; texts aren't shuffled for it."""
         if self.trees is None:
             return docs if self.rate < TOXIC else docs.limit(0)
-        packed = docs.select(F.col(f"`{text_column}`").alias("text"), F.struct(*[f"`{name}`" for name in docs.columns]).alias("row"))
+        row = F.struct(*[f"`{name}`" for name in docs.columns]).alias("row")
+        packed = docs.select(F.col(f"`{text_column}`").alias("text"), row)
         scored = self._scored(text_features(packed.withColumn("id", F.lit(0)), self.lexicon, "id", "text", "row"))
         return scored.where(F.col("score") < TOXIC).select("row.*")
 
     def raw(self, features: DataFrame) -> DataFrame:
         scored = self.trees.transform(features.withColumn("features", array_to_vector("features")))
-        return scored.withColumn("raw", vector_to_array("probability")[1]).drop("features", "rawPrediction", "probability", "prediction")
+        scored = scored.withColumn("raw", vector_to_array("probability")[1])
+        return scored.drop("features", "rawPrediction", "probability", "prediction")
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
@@ -239,4 +242,5 @@ def is_held_out(doc_id="doc_id"):
 def score_corpus(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Fit a model to the labels that aren't held out, and score every document."""
     scored = fit_toxicity(docs, labels.where(~is_held_out())).score(docs)
-    return scored.select("doc_id", is_held_out().alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"))
+    predicted = (F.col("score") >= TOXIC).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
