@@ -1,9 +1,9 @@
 """The main text of web pages, found by the consensus of each host's pages.
 
-Pages of a host share templates. On each page, the container that holds most of the prose casts a
-vote for its path: the tags from the root down with their classes, numbers left out. The paths with
-most votes at a host are then used to extract all its pages, so that a page with little prose, or a
-long menu, is still cut where its neighbours are.
+Pages of a host share templates. On each page, the innermost container that holds all prose, other
+than that of menus and the like, casts a vote for its path: the tags from the root down with their
+classes, numbers left out. The paths with most votes at a host are then used to extract all its
+pages, so that a page with little prose, or a long menu, is still cut where its neighbours are.
 """
 
 from __future__ import annotations
@@ -41,8 +41,6 @@ APART_WORDS = set(
     "menu nav navbar navigation newsletter notice pagination popup promo promoted related share sharing sidebar "
     "social sponsor sponsored subscribe widget".split()
 )
-#: A container speaks for the page if it holds this share of the prose of the one around it.
-MOST = 0.6
 #: Characters of a path beyond which its beginning is replaced by a digest.
 LONGEST_PATH = 1000
 #: Paths that a host's pages are extracted by at most, and the share of votes that each needs.
@@ -78,29 +76,35 @@ def _named(tag: str, attributes: str) -> tuple[str, bool]:
     return tag + classes, apart
 
 
+def _says(part: str) -> bool:
+    """Whether there is more than signs and spaces, such as those between links."""
+    return any(map(str.isalnum, html.unescape(part) if "&" in part else part))
+
+
 def read_page(text: str) -> Page:
     """Split markup into blocks of text. Unclosed and stray tags are taken as browsers take them, roughly."""
-    page, parts, linked = Page(), [], 0
+    page, parts, prose = Page(), [], 0
     stack: list[tuple[str, int]] = [("", 0)]
     opened: Counter[str] = Counter()
-    at, in_link, size = 0, False, len(text)
+    at, in_link, in_title, size = 0, False, False, len(text)
     last = text.rfind(">") + 1  # no tag ends beyond
 
     def end_block() -> None:
-        nonlocal linked
+        nonlocal prose
         words = " ".join(html.unescape("".join(parts)).split())
         if words:
             page.blocks.append((stack[-1][1], words))
-            page.containers[stack[-1][1]].prose += max(len(words) - linked, 0)
+            page.containers[stack[-1][1]].prose += prose
         parts.clear()
-        linked = 0
+        prose = 0
 
     while at < size:
         found = TAG.search(text, at, last)
         part = text[at : found.start() if found else size]
         if part:
             parts.append(part)
-            linked += len(part) * in_link
+            if not in_link and _says(part):
+                prose += len(part)
         if not found:
             break
         at, tag = found.end(), (found[2] or "").lower()
@@ -108,12 +112,12 @@ def read_page(text: str) -> Page:
             close = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(text, at)
             at = close.end() if close else size
         elif tag == "a":
-            in_link = not found[1]
+            in_link = not found[1] and not in_title
         elif tag in SPACES:
             parts.append(" ")
         elif tag in BLOCKS:
             end_block()
-            in_link = False
+            in_link, in_title = False, tag == "h1" and not found[1]
             if tag not in CONTAINERS:
                 continue
             if not found[1]:
@@ -133,13 +137,13 @@ def read_page(text: str) -> Page:
 
 
 def best_path(page: Page) -> str | None:
-    """The path of the innermost container that holds most of the page's prose."""
+    """The path of the innermost container that holds all prose of the page that doesn't stand apart."""
     prose = [0 if container.apart else container.prose for container in page.containers]
     for i in range(len(prose) - 1, 0, -1):
         prose[page.containers[i].parent] += prose[i]
     best = 0
     for i in range(1, len(prose)):
-        if page.containers[i].parent == best and prose[i] >= MOST * prose[best] > 0:
+        if page.containers[i].parent == best and prose[i] == prose[best] > 0:
             best = i
     return page.containers[best].path if prose[best] else None
 
@@ -157,9 +161,9 @@ def extract_main_text(
 ) -> DataFrame:
     """Every row's id, `url` and `text`, the page's main text with one block to a line.
 
-    A page is cut by the first of its host's winning paths that gives it any text, or else by its own
-    best one. Null and empty pages, and pages without prose, have an empty text. Pages without a host
-    vote together.
+    A page is cut by its own best path if that is one of its host's winning ones, or else by the first of
+    these that gives it any text, or else by its own after all. Null and empty pages, and pages without
+    prose, have an empty text. Pages without a host vote together.
     """
     path = new_run_dir(pages.sparkSession, "main-text")
     host, _ = host_and_path(F.col(f"`{url_column}`"))
@@ -185,9 +189,9 @@ def extract_main_text(
             texts = []
             for text, paths in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
                 page = read_page(text or "")
-                found = next(filter(None, (text_at(page, path) for path in paths or [])), None)
-                own = best_path(page) if found is None else None
-                texts.append(found or (text_at(page, own) if own is not None else None) or "")
+                own, paths = best_path(page), paths or []
+                tried = [own] if own in paths else [*paths, own]
+                texts.append(next(filter(None, (text_at(page, path) for path in tried if path is not None)), ""))
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(texts, pa.string())], ["id", "url", "text"])
 
     joined = pages.join(winners, "host", "left").select("id", "url", "html", "paths.path")

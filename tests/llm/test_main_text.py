@@ -33,3 +33,23 @@ def test_neighbours_decide_where_a_page_is_cut(spark):
         assert (i, text[:400]) in got
     assert {(7, ""), (8, ""), (9, "just text &\nmore"), (9, "<p"), (11, "")} <= got
     assert main_text.extract_main_text(pages.limit(0)).count() == 0
+
+
+def main_text_of(page):
+    read = main_text.read_page(page)
+    path = main_text.best_path(read)
+    return None if path is None else main_text.text_at(read, path)
+
+
+def test_headings_and_leads_outside_the_inner_container_are_kept(spark):
+    long = "A sentence of the article that goes on for a while. " * 9
+    inner = f'<div class="content"><p>{long}</p></div>'
+    menu = '<div class="top"><a href="/">Home</a> &nbsp;| <a href="/b">News</a></div>'
+    page = f"<body>{menu}<article><h1>Title</h1><p>The lead.</p>{inner}</article><footer>Us</footer></body>"
+    whole = f"Title\nThe lead.\n{long.strip()}"
+    assert main_text_of(page) == whole
+    assert main_text_of(f'<body>{menu}<div><h1><a href="/x">Title</a></h1>{inner}</div></body>') == f"Title\n{long.strip()}"
+    plain = f"<body>{menu}<article>{inner}</article></body>"
+    rows = [(i, "https://a.org/", page if i < 2 else plain) for i in range(6)]
+    rows = main_text.extract_main_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in rows} == {i: whole if i < 2 else long.strip() for i in range(6)}
