@@ -34,13 +34,24 @@ BLOCKS = CONTAINERS | set(
     "p h1 h2 h3 h4 h5 h6 li dt dd tr caption figcaption pre hr address details summary fieldset option".split()
 )
 SPACES = {"br", "td", "th"}
-#: Containers that never belong to the text, by tag or by a word in their class, id or role.
-APART_TAGS = set("head nav header footer aside form menu button select dialog".split())
+#: Containers that never belong to the text by their tag, and those that don't by a word in their class,
+#: id or role, or as forms, unless they hold most of the page's prose: such words also name whole layouts.
+APART_TAGS = set("head nav header footer aside menu button select dialog".split())
 APART_WORDS = set(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer header "
     "menu nav navbar navigation newsletter notice pagination popup promo promoted related share sharing sidebar "
     "social sponsor sponsored subscribe widget".split()
 )
+#: Of these words, the ones for sections that can be longer than the text itself. They stand apart at any
+#: length if the title, main or article element is elsewhere on the page.
+LONG_WORDS = set(
+    "ad ads advert advertisement comment comments consent cookie cookies newsletter notice popup promo promoted "
+    "related sponsor sponsored subscribe".split()
+)
+#: Containers that no word sets apart.
+TEXT_TAGS = set("html body main article".split())
+#: How a container is named: as text, as something apart, as that with a long text, or apart by its tag.
+TEXT, NAMED, LONG, ALWAYS = range(4)
 #: Characters of a path beyond which its beginning is replaced by a digest.
 LONGEST_PATH = 1000
 #: Paths that a host's pages are extracted by at most, and the share of votes that each needs.
@@ -49,31 +60,67 @@ PATHS, LEAST_VOTES = 5, 0.02
 
 @dataclass
 class Container:
+    """`prose` is what its own blocks hold outside links; `titles` (with main elements) and `articles` are in it."""
+
     path: str
     parent: int
-    apart: bool
+    kind: int = TEXT
+    titles: int = 0
+    articles: int = 0
     prose: int = 0
+    apart: bool = False
 
 
 @dataclass
 class Page:
     """Containers, the root first, and blocks of text with the number of their container."""
 
-    containers: list[Container] = field(default_factory=lambda: [Container("", -1, False)])
+    containers: list[Container] = field(default_factory=lambda: [Container("", -1)])
     blocks: list[tuple[int, str]] = field(default_factory=list)
 
 
-def _named(tag: str, attributes: str) -> tuple[str, bool]:
-    """A container's step in a path, and whether it stands apart from the text."""
-    if not attributes:
-        return tag, tag in APART_TAGS
-    apart, classes = tag in APART_TAGS, ""
-    for name, *values in ATTRIBUTE.findall(attributes):
+def _named(tag: str, attributes: str) -> tuple[str, int]:
+    """A container's step in a path, and its kind."""
+    kind, classes = ALWAYS if tag in APART_TAGS else NAMED if tag == "form" else TEXT, ""
+    for name, *values in ATTRIBUTE.findall(attributes) if attributes else ():
         value = "".join(values).lower()
-        apart |= not APART_WORDS.isdisjoint(re.split(r"[^a-z]+", value))
+        words = APART_WORDS.intersection(re.split(r"[^a-z]+", value)) if tag not in TEXT_TAGS else ()
+        if words:
+            kind = max(kind, NAMED if LONG_WORDS.isdisjoint(words) else LONG)
         if name.lower() == "class":
             classes = "".join(f".{word}" for word in sorted(re.sub(r"\d+", "#", value).split()))
-    return tag + classes, apart
+    return tag + classes, kind
+
+
+def _sums(page: Page, least: int) -> list[int]:
+    """The prose in each container and those within it, without containers of kind `least` or above."""
+    sums = [container.prose for container in page.containers]
+    for i in range(len(sums) - 1, -1, -1):
+        container = page.containers[i]
+        if container.kind >= least:
+            sums[i] = 0
+        elif i:
+            sums[container.parent] += sums[i]
+    return sums
+
+
+def _set_apart(page: Page) -> None:
+    """Decide which containers stand apart from the text."""
+    root = page.containers[0]
+    for container in reversed(page.containers[1:]):
+        page.containers[container.parent].titles += container.titles
+        page.containers[container.parent].articles += container.articles
+    for container in page.containers:
+        if container.kind == LONG and (container.titles or root.titles + root.articles == container.articles):
+            container.kind = NAMED
+    least = LONG
+    sums = _sums(page, least)
+    if not sums[0]:
+        least = ALWAYS
+        sums = _sums(page, least)
+    for i, container in enumerate(page.containers[1:], 1):
+        few = container.kind != TEXT and 2 * sums[i] <= sums[0]
+        container.apart = page.containers[container.parent].apart or container.kind >= least or few
 
 
 def _says(part: str) -> bool:
@@ -118,14 +165,16 @@ def read_page(text: str) -> Page:
         elif tag in BLOCKS:
             end_block()
             in_link, in_title = False, tag == "h1" and not found[1]
+            page.containers[stack[-1][1]].titles += in_title
             if tag not in CONTAINERS:
                 continue
             if not found[1]:
-                name, apart = _named(tag, found[3])
+                name, kind = _named(tag, found[3])
                 parent = stack[-1][1]
                 above = page.containers[parent]
                 path = above.path if len(above.path) < LONGEST_PATH else hashlib.md5(above.path.encode()).hexdigest()
-                page.containers.append(Container(f"{path}>{name}" if path else name, parent, apart or above.apart))
+                path = f"{path}>{name}" if path else name
+                page.containers.append(Container(path, parent, kind, tag == "main", tag == "article"))
                 stack.append((tag, len(page.containers) - 1))
                 opened[tag] += 1
             elif opened[tag]:
@@ -133,6 +182,7 @@ def read_page(text: str) -> Page:
                     opened[stack.pop()[0]] -= 1
                 opened[stack.pop()[0]] -= 1
     end_block()
+    _set_apart(page)
     return page
 
 

@@ -53,3 +53,16 @@ def test_headings_and_leads_outside_the_inner_container_are_kept(spark):
     rows = [(i, "https://a.org/", page if i < 2 else plain) for i in range(6)]
     rows = main_text.extract_main_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()
     assert {r["page_id"]: r["text"] for r in rows} == {i: whole if i < 2 else long.strip() for i in range(6)}
+
+
+def test_names_of_layouts_dont_set_the_article_apart():
+    long = "A sentence of the article that goes on for a while. " * 9
+    inner = f'<h1>Title</h1><p>{long}</p><div class="sidebar">Other things</div><form>Your name</form>'
+    for page in (
+        f'<body class="has-sidebar">{inner}</body>',
+        f'<body><form id="aspnetForm">{inner}</form></body>',
+        f'<body><div class="with-header widget">{inner}</div><div class="share">Share</div></body>',
+        f'<body><main class="no-comments"><article class="share">{inner}</article></main></body>',
+        f'<body>{inner}<div class="comments"><p>{long * 3}</p></div></body>',
+    ):
+        assert main_text_of(page) == f"Title\n{long.strip()}"
