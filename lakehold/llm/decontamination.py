@@ -1,48 +1,36 @@
 """Find benchmark items in documents, also with some words changed, added or left out.
 
-Edits shift all later words, so positions can't be compared directly. A random walk makes them
-comparable: at each step it notes the word it stands on, and a random bit of that word decides
-whether it moves on. Two walks over similar texts fall back into step after an edit, so that a small
-edit distance becomes a small Hamming distance between their notes. Walks from every word of the
-documents are compared with walks over the items by a few sampled steps at a time, repeatedly; where
-those agree, the edit distance decides.
+An item that may have n edits is cut into n + 1 pieces of equal length. Each edit spoils one piece at
+most, so every passage within the edits has one of them word for word, and none is missed. Pieces are
+looked up at every word of the documents; where one occurs, the edit distance decides.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakehold.llm.text_arrays import Texts, mixed, slices
+from lakehold.llm.text_arrays import Texts, sequence_hashes, slices, whole
 from lakehold.workspace import new_run_dir
 
 #: Edits allowed, as a share of an item's words.
 EDITS = 0.15
-#: Share of such passages that the sampled walks should find.
-RECALL = 0.99
-STEPS, SAMPLED = 24, 5
-#: Walks over an item begin at its start and at one and two thirds of it, as an edit may hit the start.
-BEGINNINGS = 3
-#: Shorter items could stand in any text by chance; they are left out.
-LEAST_WORDS = 8
 #: Bytes of item text that are looked for in one pass over the documents.
 BLOCK_BYTES = 20_000_000
 
 _LETTERS = np.ones(256, bool)
 _LETTERS[[b for b in range(128) if not chr(b).isalnum()]] = False
-_TABLE_BITS = np.uint64(20)
-_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_TABLE_SHIFT = np.uint64(64 - 20)
 
 
-def repetitions() -> int:
-    """How often to sample for RECALL: an edit costs a walk about two steps, and all sampled ones must agree."""
-    agree = (1 - 2 * EDITS) ** (SAMPLED - 1)
-    return math.ceil(math.log(1 - RECALL) / math.log(1 - agree) / BEGINNINGS)
+def most_edits(size: int) -> int:
+    """Edits allowed in an item of `size` words."""
+    return int(EDITS * size)
 
 
 def _words(texts: pa.Array) -> tuple[Texts, np.ndarray]:
@@ -52,78 +40,73 @@ def _words(texts: pa.Array) -> tuple[Texts, np.ndarray]:
     return found, found.hashes()
 
 
+@dataclass
+class Pieces:
+    """Pieces of one length, in the order of their hashes: the items they are from, and where they begin there.
+
+    `table` tells by the first bits of a hash whether any piece may have it.
+    """
+
+    hashes: np.ndarray
+    items: np.ndarray
+    offsets: np.ndarray
+    table: np.ndarray
+
+
 class ItemIndex:
-    """Sampled walks over items, for one pass over the documents."""
+    """The pieces of items, for one pass over the documents."""
 
     def __init__(self, ids: list, texts: list[str]):
         found, words = _words(pa.array(texts, pa.string()))
-        self.items = [(i, words[a:b]) for i, a, b in zip(ids, found.first, found.first[1:]) if b - a >= LEAST_WORDS]
-        rng = np.random.default_rng(4)
-        self.samples = [
-            np.sort(np.append(0, rng.choice(np.arange(1, STEPS), SAMPLED - 1, replace=False))) for _ in range(repetitions())
-        ]
-        self.salts = rng.integers(0, 1 << 63, (len(self.samples), STEPS)).astype(np.uint64)
-        padded = [np.append(item, np.zeros(STEPS, np.uint64)) for _, item in self.items]
-        edges = np.cumsum([0, *map(len, padded)])
-        self.seeds = [(k, len(item) * i // BEGINNINGS) for k, (_, item) in enumerate(self.items) for i in range(BEGINNINGS)]
-        starts = np.array([edges[k] + offset for k, offset in self.seeds], np.int64)
-        words = np.concatenate([*padded, np.zeros(1, np.uint64)])
-        self.tables: list[list[np.ndarray]] = [[] for _ in self.samples]
-        self.keys: list[dict[int, list[int]]] = []
-        for turn in range(len(self.samples)):
-            which, keys = self.walked(words, starts, turn, learn=True)
-            found_at: dict[int, list[int]] = {}
-            for seed, key in zip(which.tolist(), keys.tolist()):
-                found_at.setdefault(key, []).append(seed)
-            self.keys.append(found_at)
-
-    def walked(self, words: np.ndarray, starts: np.ndarray, turn: int, learn: bool = False) -> tuple[np.ndarray, np.ndarray]:
-        """Which walks from `starts` an item's walk may agree with, and the keys of their sampled words.
-
-        After each sampled word, walks go on only if a table has its key; `learn` fills the tables.
-        """
-        which, at, last = np.arange(len(starts)), starts.copy(), len(words) - 1
-        keys = np.zeros(len(starts), np.uint64)
-        for step in range(self.samples[turn][-1] + 1):
-            word = words[at]
-            if step in self.samples[turn]:
-                place = int(np.searchsorted(self.samples[turn], step))
-                keys = mixed(keys * _FACTOR + word)
-                short = keys >> (np.uint64(64) - _TABLE_BITS)
-                if learn:
-                    table = np.zeros(1 << int(_TABLE_BITS), bool)
-                    table[short] = True
-                    self.tables[turn].append(table)
-                alive = self.tables[turn][place][short]
-                which, at, keys, word = which[alive], at[alive], keys[alive], word[alive]
-            at = np.minimum(at + (mixed(word ^ self.salts[turn, step]) >> np.uint64(63)).astype(np.int64), last)
-        return which, keys
+        self.items = [(i, words[a:b]) for i, a, b in zip(ids, found.first, found.first[1:]) if b > a]
+        places: dict[int, list[tuple[int, int]]] = {}
+        for k, (_, item) in enumerate(self.items):
+            pieces = most_edits(len(item)) + 1
+            length = len(item) // pieces
+            places.setdefault(length, []).extend((k, i * len(item) // pieces) for i in range(pieces))
+        edges = np.cumsum([0, *(len(item) for _, item in self.items)])
+        words = np.concatenate([item for _, item in self.items]) if self.items else words
+        self.pieces: dict[int, Pieces] = {}
+        for length, of_length in places.items():
+            items, offsets = np.array(of_length, np.int64).T
+            hashes = sequence_hashes(words, length)[edges[items] + offsets]
+            order = np.argsort(hashes)
+            table = np.zeros(1 << 20, bool)
+            table[hashes >> _TABLE_SHIFT] = True
+            self.pieces[length] = Pieces(hashes[order], items[order], offsets[order], table)
+
+    def candidates(self, words: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Row, item number and the word that the item would begin at, for each piece in the texts."""
+        for length, pieces in self.pieces.items():
+            if len(words) < length:
+                continue
+            hashes = sequence_hashes(words, length)
+            at = np.flatnonzero(pieces.table[hashes >> _TABLE_SHIFT] & whole(first, length))
+            low, high = (np.searchsorted(pieces.hashes, hashes[at], side) for side in ("left", "right"))
+            for place, start, end in zip(*(values[high > low].tolist() for values in (at, low, high))):
+                row = int(np.searchsorted(first, place, "right")) - 1
+                for k, offset in zip(pieces.items[start:end].tolist(), pieces.offsets[start:end].tolist()):
+                    yield row, k, place - offset
 
     def search(self, words: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
         """Row, item number, first and last word (exclusive, within the text) and edits of each passage found."""
-        if not self.items or not len(words):
-            return
-        seen: set[tuple[int, int]] = set()
-        firsts = np.flatnonzero(self.tables[0][0][mixed(words) >> (np.uint64(64) - _TABLE_BITS)])
-        found: set[tuple[int, int, int]] = set()
-        for turn in range(len(self.samples)):
-            which, keys = self.walked(words, firsts, turn)
-            for at, key in zip(firsts[which].tolist(), keys.tolist()):
-                for seed in self.keys[turn].get(key, ()):
-                    k, offset = self.seeds[seed]
-                    if (k, at - offset) in seen:
-                        continue
-                    seen.add((k, at - offset))
-                    row = int(np.searchsorted(first, at, "right")) - 1
-                    passage = self.verified(words, int(first[row]), int(first[row + 1]), k, at - offset)
-                    if passage and (row, k, passage[0]) not in found:
-                        found.add((row, k, passage[0]))
-                        yield row, k, *passage
+        seen: set[tuple[int, int, int]] = set()
+        found: set[tuple[int, int, int, bool]] = set()
+        for row, k, at in self.candidates(words, first):
+            if (row, k, at) in seen:
+                continue
+            seen.add((row, k, at))
+            passage = self.verified(words, int(first[row]), int(first[row + 1]), k, at)
+            if passage:
+                ends = {(row, k, passage[0], False), (row, k, passage[1], True)}
+                if found.isdisjoint(ends):
+                    yield row, k, *passage
+                found |= ends
 
     def verified(self, words: np.ndarray, low: int, high: int, k: int, start: int) -> tuple[int, int, int] | None:
         """The closest passage to item k near `start`, in words from `low`, if few enough edits make it the item."""
         item = self.items[k][1]
-        size, most = len(item), int(EDITS * len(item))
+        size, most = len(item), most_edits(len(item))
         if start >= low and start + size <= high and np.array_equal(words[start : start + size], item):
             return start - low, start - low + size, 0
         begin, end = max(low, start - most), min(high, start + size + most)
@@ -152,8 +135,9 @@ def find_items(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", tex
     """Each passage of `docs` that is an item of `items` (item_id, text) with at most EDITS of its words edited.
 
     Returns the id column, `item_id`, `start` and `end` (in words, end exclusive) and `edits`. Case
-    and signs around words don't count. Null texts and items of fewer than LEAST_WORDS words match
-    nothing. The items go to the workers in blocks of BLOCK_BYTES, each of which takes a pass.
+    and signs around words don't count. Null texts and items without a word match nothing; items of a
+    few words allow no edits. The items go to the workers in blocks of BLOCK_BYTES, each of which takes a
+    pass.
     """
     items = items.select("item_id", "text").where("text is not null")
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -185,7 +169,10 @@ def _searcher(rows: list[tuple]):
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """The rows of `docs` in which no item is found; rows without an id are kept."""
+    """The rows of `docs` in which no item is found; rows without an id are kept.
+
+    Items of very few words can stand in a text by chance, and count all the same.
+    """
     path = new_run_dir(docs.sparkSession, "contaminated")
     find_items(docs, items, id_column).select(id_column).distinct().write.parquet(path)
     found = docs.sparkSession.read.parquet(path)

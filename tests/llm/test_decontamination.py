@@ -1,5 +1,7 @@
 import random
 
+import pyarrow as pa
+
 from lakehold.llm import decontamination, jobs
 
 
@@ -39,6 +41,24 @@ def test_edited_items_reach_the_recall_and_stay_within_the_edits(spark):
     assert all(edits <= 0.15 * len(items[k]) for (_, k), edits in got.items())
 
 
+def test_no_passage_within_the_edits_is_missed():
+    rng = random.Random(3)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(4))
+    for size in [1, 2, 5, 7, 8, 10, 13, 15, 20, 27, 40, 60]:
+        items = [[word() for _ in range(size)] for _ in range(20)]
+        index = decontamination.ItemIndex(list(range(20)), [" ".join(item) for item in items])
+        texts = []
+        for i in range(400):
+            passage = [[w] for w in items[i % 20]]
+            for at in rng.sample(range(size), int(0.15 * size)):
+                passage[at] = rng.choice([[], [word()], [*passage[at], word()]])
+            texts.append(" ".join([word(), *sum(passage, []), word()]))
+        found, words = decontamination._words(pa.array(texts))
+        got = [(row, k) for row, k, *_ in index.search(words, found.first)]
+        assert {(i, i % 20) for i in range(400)} <= set(got)
+        assert len(got) < 410
+
+
 def test_odd_rows(spark):
     item = "one two three four five six seven eight nine ten"
     docs = spark.createDataFrame(
@@ -47,10 +67,10 @@ def test_odd_rows(spark):
     )
     items = spark.createDataFrame([(7, item), (7, item), (8, None), (9, ""), (10, "a short item")], "item_id bigint, text string")
     rows = decontamination.find_items(docs, items).collect()
-    assert sorted(str(tuple(r)) for r in rows) == sorted(["(1, 7, 0, 10, 0)"] * 2 + ["(None, 7, 0, 10, 0)", "(5, 7, 1, 11, 0)"])
+    assert sorted(str(tuple(r)) for r in rows) == sorted(["(1, 7, 0, 10, 0)"] * 2 + ["(None, 7, 0, 10, 0)", "(4, 10, 0, 3, 0)", "(5, 7, 1, 11, 0)"])
     left = decontamination.drop_contaminated(docs, items)
     assert left.columns == docs.columns
-    assert sorted(r["doc_id"] or 0 for r in left.collect()) == [0, 2, 3, 4]
+    assert sorted(r["doc_id"] or 0 for r in left.collect()) == [0, 2, 3]
     assert decontamination.find_items(docs, items.limit(0)).count() == 0
     assert decontamination.find_items(docs.limit(0), items).count() == 0
 
