@@ -1,7 +1,8 @@
 """Quality rules: counts that any prose should keep to, and a band of perplexity for each language.
 
 The language model is a modified Kneser-Ney model of the five-byte sequences of all texts. Spark
-counts them; the model is a few sorted arrays of sequences with their probabilities. Texts that
+counts them; the model is a few sorted arrays of sequences with their probabilities. It holds every
+sequence that occurs: a large one goes to the workers in parts, each in a pass over the texts. Texts that
 surprise the model much more than others of their language are noise, those that hardly surprise it
 are repetition. Surprise is measured by the byte and by the word, as signs strewn between words make
 the bytes more regular but the words dearer.
@@ -14,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,15 +23,17 @@ from lakehold.llm.text_arrays import Texts, sequence_hashes, slices, whole
 from lakehold.workspace import new_run_dir
 
 ORDER = 5
-#: Sequences of one order that the model holds at most. If more occur, the rarest are left to the
-#: shorter ones, by the lowest count that suffices. This bounds the model that goes to the workers.
-MOST_SEQUENCES = 4_000_000
+#: Values of two bytes.
+PAIRS = 1 << 16
+#: Sequences of one order in one part of the model, about. This bounds what a worker holds at a time.
+PART_SEQUENCES = 4_000_000
 #: Bytes of text whose sequences are counted at once.
 COUNTED_BYTES = 4_000_000
 #: A text is kept from so many interquartile ranges below its language's median to so many above.
 #: Short texts vary more, so the range widens with the root of how much shorter than usual they are.
 BELOW, ABOVE = 2.5, 2.5
 MEASURES = ["per_byte", "per_word"]
+COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 SYMBOLS = "#*$%&|<>"
 LEAST_WORDS = 50
 #: Percentage of words in repeated three-word sequences at most.
@@ -66,7 +70,7 @@ def _counted(docs: DataFrame) -> DataFrame:
         for batch in slices(batches, 0, COUNTED_BYTES):
             more = np.unique(_sequences(Texts(batch.column(0)))[0], return_counts=True)
             keys, counts = _merged(np.append(keys, more[0]), np.append(counts, more[1]))
-            if len(keys) > MOST_SEQUENCES:
+            if len(keys) > PART_SEQUENCES:
                 yield pa.RecordBatch.from_arrays([pa.array(keys.astype(np.int64)), pa.array(counts)], ["gram", "n"])
                 keys, counts = empty
         yield pa.RecordBatch.from_arrays([pa.array(keys.astype(np.int64)), pa.array(counts)], ["gram", "n"])
@@ -87,6 +91,25 @@ class Order:
     left: np.ndarray
 
 
+@dataclass
+class Part:
+    """The orders of a model for sequences whose third and fourth of five bytes, as a number, lie in `pairs`.
+
+    All that the probability of a sequence's last byte depends on is in the same part.
+    """
+
+    pairs: range
+    orders: list[Order]
+
+    def log_probabilities(self, grams: np.ndarray) -> np.ndarray:
+        """Those of the sequences in this part, and 0 for all others."""
+        pair = (grams >> _BYTE) & np.uint64(PAIRS - 1)
+        own = (pair >= self.pairs.start) & (pair < self.pairs.stop)
+        found = np.zeros(len(grams))
+        found[own] = log_probabilities(self.orders, grams[own])
+        return found
+
+
 def _discounts(counts_of_counts: dict[int, int]) -> np.ndarray:
     """What counts of 0, 1, 2 and 3 or more are lowered by, from how many sequences occur 1 to 4 times."""
     n = [max(counts_of_counts.get(i, 0), 1) for i in range(5)]
@@ -102,8 +125,8 @@ def _looked_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, missing
     return np.where(keys[at] == wanted, values[at], missing)
 
 
-def fit_model(docs: DataFrame) -> list[Order]:
-    """The model of all texts in column `text`, shortest sequences first.
+def fit_model(docs: DataFrame) -> Iterator[Part]:
+    """The parts of the model of all texts in column `text`, each with the shortest sequences first.
 
     The longest sequences count by how often they occur, shorter ones by how many different bytes
     precede them.
@@ -114,29 +137,45 @@ def fit_model(docs: DataFrame) -> list[Order]:
         longer = docs.sparkSession.read.parquet(f"{path}/{size + 1}")
         suffix = F.col("gram").bitwiseAND(F.lit((1 << 8 * size) - 1)).alias("gram")
         longer.groupBy(suffix).agg(F.count("*").alias("n")).write.parquet(f"{path}/{size}")
-    model: list[Order] = []
+    tables, discounts = [], []
     for size in range(1, ORDER + 1):
         table = docs.sparkSession.read.parquet(f"{path}/{size}").withColumn("context", F.shiftright("gram", 8))
-        # Counts up to 2,000 one by one, larger ones by their power of two.
-        step = F.when(F.col("n") <= 2000, F.col("n")).otherwise(F.pow(F.lit(2), F.floor(F.log2("n"))).cast("bigint"))
-        having = dict(table.groupBy(step.alias("n")).count().collect())
-        least, total = 1, sum(having.values())
-        while total > MOST_SEQUENCES:
-            least = min(n for n in having if n >= least)
-            total -= having[least]
-            least += 1
-        sums = table.groupBy("context").agg(F.sum("n").alias("total"))
-        kept = table.where(F.col("n") >= least).join(sums, "context").select("gram", "n", "total").toArrow()
-        order = np.argsort(kept["gram"].to_numpy())
-        grams, counts, totals = (kept[name].to_numpy()[order] for name in ("gram", "n", "total"))
-        grams = grams.astype(np.uint64)
-        own = (counts - _discounts(having)[np.minimum(counts, 3)]) / np.maximum(totals, 1)
-        contexts, first = np.unique(grams >> _BYTE, return_index=True)
-        left = np.maximum(1 - np.add.reduceat(own, first), 1e-9) if len(first) else own
-        lower = np.exp(log_probabilities(model, grams & np.uint64((1 << 8 * (size - 1)) - 1)))
-        scores = np.log(own + _looked_up(contexts, left, grams >> _BYTE, 1.0) * lower)
-        model.append(Order(grams, scores.astype(np.float32), contexts, np.log(left).astype(np.float32)))
-    return model
+        few = table.where("n <= 4").groupBy("n").count()
+        tables.append(table.withColumn("pair", F.col("context").bitwiseAND(F.lit(PAIRS - 1))))
+        discounts.append(_discounts(dict(few.collect())))
+    for pairs in _divided(tables[-1]):
+        orders: list[Order] = []
+        for size, (table, discount) in enumerate(zip(tables, discounts), 1):
+            if size > 2 and len(pairs) < PAIRS:  # shorter ones are few, and are in every part
+                table = table.where(F.col("pair").between(pairs.start, pairs.stop - 1))
+            orders.append(_fitted(table, discount, orders))
+        yield Part(pairs, orders)
+
+
+def _divided(longest: DataFrame) -> list[range]:
+    """Ranges of pairs with about PART_SEQUENCES of the longest sequences each."""
+    if longest.count() <= PART_SEQUENCES:
+        return [range(PAIRS)]
+    sizes = np.zeros(PAIRS, np.int64)
+    for pair, count in longest.groupBy("pair").count().collect():
+        sizes[pair] = count
+    edges = np.flatnonzero(np.diff((np.cumsum(sizes) - 1) // PART_SEQUENCES)) + 1
+    return [range(int(a), int(b)) for a, b in zip([0, *edges], [*edges, PAIRS])]
+
+
+def _fitted(table: DataFrame, discounts: np.ndarray, shorter: list[Order]) -> Order:
+    """The sequences of `table` with their probabilities, given the orders of shorter ones."""
+    sums = table.groupBy("context").agg(F.sum("n").alias("total"))
+    rows = table.join(sums, "context").select("gram", "n", "total").toArrow()
+    order = np.argsort(rows["gram"].to_numpy())
+    grams, counts, totals = (rows[name].to_numpy()[order] for name in ("gram", "n", "total"))
+    grams = grams.astype(np.uint64)
+    own = (counts - discounts[np.minimum(counts, 3)]) / np.maximum(totals, 1)
+    contexts, first = np.unique(grams >> _BYTE, return_index=True)
+    left = np.maximum(1 - np.add.reduceat(own, first), 1e-9) if len(first) else own
+    lower = np.exp(log_probabilities(shorter, grams & np.uint64((1 << 8 * len(shorter)) - 1)))
+    scores = np.log(own + _looked_up(contexts, left, grams >> _BYTE, 1.0) * lower)
+    return Order(grams, scores.astype(np.float32), contexts, np.log(left).astype(np.float32))
 
 
 def log_probabilities(model: list[Order], grams: np.ndarray) -> np.ndarray:
@@ -174,15 +213,36 @@ def _repeated_lines(texts: Texts) -> list[int]:
     return found
 
 
-def measure_texts(docs: DataFrame, model: list[Order]) -> DataFrame:
+def measure_texts(docs: DataFrame, path: str) -> DataFrame:
     """Counts, and the logarithm of perplexity by the byte and by the word, for each (id, lang, text) row.
 
-    Texts of fewer than five bytes or without a word have none.
+    Texts of fewer than five bytes or without a word have none. Each part of the model adds its share to
+    the perplexities; the shares are kept in tables below `path`, by a digest of the text.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    spark, digest = docs.sparkSession, F.md5(F.coalesce("text", F.lit(""))).alias("digest")
+    rows = docs.select(F.struct("id", digest).alias("id"), "lang", "text")
+    texts = docs.select(digest.alias("id"), F.lit(None).cast("string").alias("lang"), "text")
+    for number, part in enumerate(fit_model(docs)):
+        if number == 0 and len(part.pairs) == PAIRS:
+            return _measured(docs, spark.sparkContext.broadcast(part))
+        shared = spark.sparkContext.broadcast(part)
+        if number == 0:
+            _measured(rows, shared).write.parquet(f"{path}/rows")
+        else:
+            shares = _measured(texts, shared).select("id", *MEASURES).dropDuplicates(["id"])
+            shares.write.mode("append").parquet(f"{path}/shares")
+        shared.unpersist()
+    shares = spark.read.parquet(f"{path}/shares").groupBy(F.col("id").alias("digest"))
+    shares = shares.agg(*[F.sum(name).alias(f"more_{name}") for name in MEASURES])
+    rows = spark.read.parquet(f"{path}/rows").select("id.*", "lang", *COUNTS, *MEASURES)
+    whole_sums = {name: F.col(name) + F.col(f"more_{name}") for name in MEASURES}
+    return rows.join(shares, "digest").withColumns(whole_sums).select("id", "lang", *COUNTS, *MEASURES)
+
+
+def _measured(docs: DataFrame, shared: Broadcast) -> DataFrame:
+    """Counts, and the share of one part of the model in the perplexities."""
     symbols = np.zeros(256, np.int64)
     symbols[[ord(symbol) for symbol in SYMBOLS]] = 1
-    names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 2):
@@ -191,7 +251,7 @@ def measure_texts(docs: DataFrame, model: list[Order]) -> DataFrame:
             signs = np.append(0, np.cumsum(symbols[texts.data]))
             lengths = np.append(0, np.cumsum(characters[texts.ends] - characters[texts.starts]))
             grams, first = _sequences(texts)
-            sums = np.append(0, np.cumsum(log_probabilities(shared.value, grams)))
+            sums = np.append(0, np.cumsum(shared.value.log_probabilities(grams)))
             surprise, size, words = -np.diff(sums[first]), np.diff(first), np.diff(texts.first)
             none = (size == 0) | (words == 0)
             by = [pa.array(surprise / np.maximum(count, 1), mask=none) for count in (size, words)]
@@ -200,10 +260,10 @@ def measure_texts(docs: DataFrame, model: list[Order]) -> DataFrame:
                 np.array(_repeated_lines(texts), np.int64), _repeated_words(texts),
             ]
             columns = [*batch.columns[:2], *map(pa.array, counts), *by]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "lang", *names, *MEASURES])
+            yield pa.RecordBatch.from_arrays(columns, ["id", "lang", *COUNTS, *MEASURES])
 
     kind = docs.schema["id"].dataType.simpleString()
-    numbers = [f"{name} bigint" for name in names] + [f"{name} double" for name in MEASURES]
+    numbers = [f"{name} bigint" for name in COUNTS] + [f"{name} double" for name in MEASURES]
     schema = ", ".join([f"id {kind}", "lang string", *numbers])
     return docs.select("id", "lang", "text").mapInArrow(run, schema)
 
@@ -223,8 +283,8 @@ def judge_quality(
     docs = docs.select(*[F.col(f"`{column}`").alias(name) for column, name in columns])
     path = new_run_dir(spark, "quality")
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
-    measure_texts(docs, fit_model(docs)).withColumn("base_failed", failed).write.parquet(path)
-    measured = spark.read.parquet(path)
+    measure_texts(docs, path).withColumn("base_failed", failed).write.parquet(f"{path}/measured")
+    measured = spark.read.parquet(f"{path}/measured")
 
     def quartiles(column: str) -> Column:
         return F.percentile_approx(column, [0.25, 0.5, 0.75], 10_000).alias(f"of_{column}")

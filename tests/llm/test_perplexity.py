@@ -42,13 +42,28 @@ def test_documents_keep_clean_prose(spark):
 
 def test_probabilities_sum_to_one(spark, monkeypatch):
     docs = spark.createDataFrame([("abracadabra " * 5,), ("a bad cab",), (None,), ("é",)], "text string")
+    found = []
     for most in (1000, 12):
-        monkeypatch.setattr(perplexity, "MOST_SEQUENCES", most)
-        model = perplexity.fit_model(docs)
-        assert all(len(order.grams) <= most for order in model)
+        monkeypatch.setattr(perplexity, "PART_SEQUENCES", most)
+        parts = list(perplexity.fit_model(docs))
+        assert (len(parts) > 1) == (most == 12)
         for context in (b"abra", b"zzzz", b" bad"):
             grams = np.array([int.from_bytes(context + bytes([last])) for last in range(256)], np.uint64)
-            assert abs(np.exp(perplexity.log_probabilities(model, grams)).sum() - 1) < 0.01
+            found.append(sum(part.log_probabilities(grams) for part in parts))
+            assert abs(np.exp(found[-1]).sum() - 1) < 0.01
+    assert np.allclose(found[:3], found[3:])
+
+
+def test_verdicts_dont_depend_on_the_size_of_parts(spark, small_dir, monkeypatch):
+    docs = jobs.read_documents(spark, small_dir)
+    docs = docs.union(docs.limit(5))
+    found = []
+    for most in (4_000_000, 20_000):
+        monkeypatch.setattr(perplexity, "PART_SEQUENCES", most)
+        rows = perplexity.judge_quality(docs).collect()
+        found.append(sorted((r["doc_id"], r["kept"], round(r["per_byte"] or 0, 4), round(r["per_word"] or 0, 3)) for r in rows))
+    assert len(found[0]) == docs.count()
+    assert found[0] == found[1]
 
 
 def test_odd_rows(spark):
