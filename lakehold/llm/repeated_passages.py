@@ -1,6 +1,7 @@
 """Passages that occur more than once in a corpus, found by factoring texts against each other.
 
-This is Relative Lempel-Ziv parsing with the corpus as its own reference. The reference is indexed
+As in Relative Lempel-Ziv parsing, the corpus is its own reference, but texts aren't parsed greedily:
+equal blocks and windows are counted, which finds the same passages. The reference is indexed
 in blocks cut by content: among the eight-word sequences inside every window, the one with the
 smallest hash is the window's anchor, and a block is a run of windows with one anchor. Equal windows
 have equal anchors wherever they stand, so looking a block's anchor up finds all places that it can
