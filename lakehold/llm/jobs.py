@@ -8,14 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakehold.llm import (
+    collocations,
     decontamination,
     main_text,
+    merkle_manifest,
     near_duplicates,
     perplexity,
     personal_data,
     piece_tokenizer,
     repeated_passages,
     sharding,
+    source_mix,
     toxicity,
     url_trust,
 )
@@ -88,3 +91,18 @@ def extract_page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the main text of every web page, without menus, adverts and the like."""
     texts = main_text.extract_main_text(spark.read.parquet(f"{data_dir}/pages.parquet"))
     return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def verify_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a hash manifest of all documents and check a copy with some altered rows against it."""
+    return merkle_manifest.verify_documents(read_documents(spark, data_dir))
+
+
+def find_corpus_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the phrases of each language whose words belong together."""
+    return collocations.find_collocations(read_documents(spark, data_dir))
+
+
+def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mix the documents' sources to target weights and return how much of each document the mix takes."""
+    return source_mix.mixed_words(read_documents(spark, data_dir), SHARDS)
