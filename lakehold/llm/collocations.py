@@ -5,37 +5,39 @@ different texts are merged cell by cell. A stripe's cells are rows of one table,
 very common word is spread over many tasks. The merged table gives all that is needed of a phrase: its
 extensions, its parts' counts, and the most frequent longer phrase around it.
 
-Texts are read once, into blocks of numbered words, and phrases grow by a word at a time. A phrase can
-only be frequent if the phrases without its first and without its last word are. So each block is told
-which of its own phrases are frequent, and counts only longer ones made of two such neighbours. No
-task needs the frequent phrases of the whole corpus.
+Phrases are counted by length. One can only be frequent if those without its first and without its
+last word are, so longer ones are only counted where both may be. Tasks tell by a filter of fixed size
+that holds the frequent phrases one word shorter. It never misses one; if it holds so many that it lets
+others pass, these are counted too and found to be rare.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakehold.llm.text_arrays import Texts, slices
+from lakehold.llm.text_arrays import Texts, sequence_hashes, slices
 from lakehold.workspace import new_run_dir
 
-#: Bytes of text in a block.
+#: Bytes of text whose phrases are counted together.
 BLOCK_BYTES = 8 << 20
 #: Words of a phrase at most.
 MOST_WORDS = 5
+#: Bytes of the filter, a power of two.
+FILTER_BYTES = 16 << 20
 
 # Letters A to Z in lower case, and every sign that ends a piece of text as a line feed.
 _PLAIN = np.arange(256, dtype=np.uint8)
 _PLAIN[65:91] += 32
 _PLAIN[list(b".,;:!?\x0b\x0c\r")] = 10
 
-_BLOCK = "lang string, at array<int>, prefixes array<string>, nexts array<string>, counts array<bigint>"
-
 
 def _plain(texts: pa.Array) -> pa.Array:
     texts = texts.fill_null("").cast(pa.large_string())
@@ -44,96 +46,100 @@ def _plain(texts: pa.Array) -> pa.Array:
     return pa.Array.from_buffers(pa.large_string(), len(texts), [None, texts.buffers()[1], pa.py_buffer(data)], offset=texts.offset)
 
 
-def _block(lang: str, at: np.ndarray, prefixes: pa.Array, nexts: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
-    lists = [pa.array(at.astype(np.int32)), prefixes.cast(pa.string()), nexts.cast(pa.string()), pa.array(counts.astype(np.int64))]
-    lists = [pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values) for values in lists]
-    return pa.RecordBatch.from_arrays([pa.array([lang], pa.string()), *lists], ["lang", "at", "prefixes", "nexts", "counts"])
+def _places(phrases: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Byte and bit of hashed phrases in a filter of `size` bytes."""
+    at = (phrases >> np.uint64(3)) & np.uint64(size - 1)
+    return at.astype(np.int64), np.uint8(1) << (phrases & np.uint64(7)).astype(np.uint8)
 
 
-def _read_words(docs: DataFrame) -> DataFrame:
-    """Blocks of (lang, text) rows: `at` has the number of each word in `nexts`, and -1 wherever a piece ends."""
+def _filter(stripes: DataFrame, length: int) -> np.ndarray:
+    """The filter that holds all phrases of `stripes`. Each part of it is put together by one task."""
+    size, part_size = FILTER_BYTES, min(FILTER_BYTES, 1 << 18)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, size=BLOCK_BYTES):
-            langs = batch.column(0)
-            for lang in langs.unique().to_pylist():
-                texts = Texts(_plain(batch.column(1).filter(pc.equal(langs, lang))))
-                if not len(texts.starts):
-                    continue
-                _, first, number, counts = np.unique(texts.hashes(), return_index=True, return_inverse=True, return_counts=True)
-                data = texts.data.tobytes()
-                words = [data[a:b] for a, b in zip(texts.starts[first].tolist(), texts.ends[first].tolist())]
-                breaks = np.append(0, np.cumsum(texts.data == 10))
-                apart = breaks[texts.starts[1:]] > breaks[texts.ends[:-1]]
-                apart |= np.diff(texts.row_of_words()) > 0
-                at = np.insert(number, np.flatnonzero(apart) + 1, -1)
-                yield _block(lang, at, pa.array([""] * len(words)), pa.array(words, pa.binary()), counts)
-
-    return docs.mapInArrow(run, _BLOCK)
-
-
-def _grown(block: pa.Table, frequent: np.ndarray) -> pa.RecordBatch:
-    """The block of phrases one word longer, given which of its phrases are frequent."""
-    lang, at, prefixes, nexts = (block[name].combine_chunks() for name in ("lang", "at", "prefixes", "nexts"))
-    at, prefixes, nexts = at.flatten().to_numpy(), prefixes.flatten(), nexts.flatten()
-    known = np.zeros(len(nexts) + 1, bool)  # the last stands for -1
-    known[frequent] = True
-    both = known[at[:-1]] & known[at[1:]]
-    # A phrase and the one that starts a word later make the longer phrase: sorted, they are stripes.
-    pairs = at[:-1][both].astype(np.int64) * len(nexts) + at[1:][both]
-    pairs, number, counts = np.unique(pairs, return_inverse=True, return_counts=True)
-    longer = np.full(len(both), -1, np.int32)
-    longer[both] = number
-    longer = longer[np.append(True, (longer[1:] >= 0) | (longer[:-1] >= 0))] if len(longer) else longer
-    left, right = pa.array(pairs // len(nexts)), pa.array(pairs % len(nexts))
-    prefix = _phrases(prefixes.take(left), nexts.take(left))
-    return _block(lang[0].as_py(), longer, prefix, nexts.take(right), counts)
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = Texts(_phrases(batch.column(0), batch.column(1)))
+            at, bit = _places(sequence_hashes(texts.hashes(), length)[texts.first[:-1]], size)
+            columns = [pa.array(at // part_size), pa.array((at % part_size).astype(np.int32)), pa.array(bit.astype(np.int32))]
+            yield pa.RecordBatch.from_arrays(columns, ["part", "at", "bit"])
+
+    def part(rows: pa.Table) -> pa.Table:
+        held = np.zeros(part_size, np.uint8)
+        held[rows["at"].to_numpy()] = rows["bits"].to_numpy()
+        return pa.table({"part": rows["part"][:1], "held": [held.tobytes()]})
+
+    bits = stripes.select("prefix", "next").mapInArrow(places, "part bigint, at int, bit int")
+    bits = bits.groupBy("part", "at").agg(F.bit_or("bit").alias("bits"))
+    held = np.zeros(size, np.uint8)
+    for row in bits.groupBy("part").applyInArrow(part, "part bigint, held binary").collect():
+        held[row["part"] * part_size : (row["part"] + 1) * part_size] = np.frombuffer(row["held"], np.uint8)
+    return held
 
 
 def _phrases(prefixes: pa.Array, nexts: pa.Array) -> pa.Array:
     return pc.if_else(pc.equal(prefixes, ""), nexts, pc.binary_join_element_wise(prefixes, nexts, " "))
 
 
-def _grow(blocks: DataFrame, frequent: DataFrame) -> DataFrame:
-    """The next blocks, given the frequent phrases (`of` a block, `number`) of each."""
+def _starts(texts: Texts, words: np.ndarray, length: int, held: np.ndarray | None) -> np.ndarray:
+    """Words that a phrase of `length` words starts with, within a piece, and whose shorter phrases are held."""
+    if length == 1:
+        return np.arange(len(words))
+    breaks = np.append(0, np.cumsum(texts.data == 10))
+    piece = breaks[texts.starts] + texts.row_of_words()
+    at, bit = _places(sequence_hashes(words, length - 1), len(held))
+    known = held[at] & bit > 0
+    inner = max(len(words) - length + 1, 0)
+    return np.flatnonzero((piece[:inner] == piece[length - 1 :]) & known[:inner] & known[1 : inner + 1])
 
-    def run(block: pa.Table, numbers: pa.Table) -> pa.Table:
-        if not len(block) or not len(numbers):
-            return schema.empty_table()
-        return pa.Table.from_batches([_grown(block, numbers["number"].to_numpy())])
 
-    schema = _block("", np.empty(0), pa.array([], pa.string()), pa.array([], pa.string()), np.empty(0)).schema
-    return blocks.groupBy("block").cogroup(frequent.groupBy("of")).applyInArrow(run, _BLOCK)
+def _cells(docs: DataFrame, length: int, held: Broadcast | None) -> DataFrame:
+    """`lang`, `prefix`, `next` and `count` of phrases of `length` words in (lang, text) rows; not yet merged."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, size=BLOCK_BYTES):
+            langs = batch.column(0)
+            for lang in langs.unique().to_pylist():
+                texts = Texts(_plain(batch.column(1).filter(pc.equal(langs, lang))))
+                words = texts.hashes()
+                start = _starts(texts, words, length, held and held.value)
+                if not len(start):
+                    continue
+                _, first, counts = np.unique(sequence_hashes(words, length)[start], return_index=True, return_counts=True)
+                start = start[first]
+                used, number = np.unique((start[:, None] + np.arange(length)).T, return_inverse=True)
+                data = texts.data.tobytes()
+                known = [data[a:b] for a, b in zip(texts.starts[used].tolist(), texts.ends[used].tolist())]
+                known = pa.array(known, pa.binary()).cast(pa.string())
+                *before, last = [known.take(pa.array(row)) for row in number.reshape(length, -1)]
+                prefix = pc.binary_join_element_wise(*before, " ") if before else pa.array([""] * len(start))
+                lang = pa.array([lang]).take(pa.array(np.zeros(len(start), np.int32)))
+                yield pa.RecordBatch.from_arrays([lang, prefix, last, pa.array(counts)], ["lang", "prefix", "next", "count"])
+
+    return docs.mapInArrow(run, "lang string, prefix string, next string, count bigint")
 
 
 def count_phrases(docs: DataFrame, path: str, least: int) -> DataFrame:
     """Every phrase of 1 to MOST_WORDS words that occurs at least `least` times in the texts of a language.
 
     `docs` has `lang` and `text`, without nulls. Returns `lang`, `prefix`, `next` (the last word), `length`,
-    `count` and `words`, which is how many words the language has in all. Counts are exact. What is written
-    to `path` is a few bytes for each word, and less for each further length.
+    `count` and `words`, which is how many words the language has in all. Counts are exact. The counts are
+    written to `path`.
     """
-    spark = docs.sparkSession
-    blocks, found = _read_words(docs.select("lang", "text")), []
+    spark, docs = docs.sparkSession, docs.select("lang", "text")
+    held, found = None, []
     for length in range(1, MOST_WORDS + 1):
-        blocks.withColumn("block", F.monotonically_increasing_id()).write.parquet(f"{path}/blocks-{length}")
-        blocks = spark.read.parquet(f"{path}/blocks-{length}")
-        cells = blocks.select("block", "lang", F.posexplode(F.arrays_zip("prefixes", "nexts", "counts")).alias("number", "cell"))
-        cells = cells.select("block", "lang", "number", F.col("cell.prefixes").alias("prefix"), F.col("cell.nexts").alias("next"), "cell.counts")
+        cells = _cells(docs, length, held).groupBy("lang", "prefix", "next").agg(F.sum("count").alias("count"))
+        # All words are kept, as their counts add up to the size of the language.
+        frequent = F.col("count") >= (1 if length == 1 else least)
+        cells.where(frequent).write.parquet(f"{path}/length-{length}")
+        stripes = spark.read.parquet(f"{path}/length-{length}")
         if length == 1:
-            sizes = cells.groupBy("lang").agg(F.sum("counts").alias("words"))
-            sizes.write.parquet(f"{path}/sizes")
-        merged = cells.groupBy("lang", "prefix", "next").agg(F.sum("counts").alias("count")).where(F.col("count") >= least)
-        merged.write.parquet(f"{path}/stripes/length={length}")
-        stripes = spark.read.parquet(f"{path}/stripes/length={length}")
+            sizes = stripes.groupBy("lang").agg(F.sum("count").alias("words"))
+            stripes = stripes.where(F.col("count") >= least)
         found.append(stripes.withColumn("length", F.lit(length)))
         if length < MOST_WORDS:
-            frequent = cells.join(stripes, ["lang", "prefix", "next"]).select(F.col("block").alias("of"), "number")
-            blocks = _grow(blocks.select("block", "lang", "at", "prefixes", "nexts"), frequent)
-    stripes = found[0]
-    for longer in found[1:]:
-        stripes = stripes.union(longer)
-    return stripes.join(spark.read.parquet(f"{path}/sizes"), "lang")
+            held = spark.sparkContext.broadcast(_filter(stripes, length))
+    return reduce(DataFrame.union, found).join(sizes, "lang")
 
 
 def _part(words: Column, start: Column, length: Column) -> Column:
