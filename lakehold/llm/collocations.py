@@ -1,8 +1,8 @@
 """Phrases whose words occur together far more often than by chance.
 
-Phrases are counted as stripes: each prefix keys a counter of the words that follow it. Counters of
-different texts are merged cell by cell. A stripe's cells are rows of one table, so the stripe of a
-very common word is spread over many tasks. The merged table gives all that is needed of a phrase: its
+Phrases are counted as stripes: each prefix keys a counter of the words that follow it. All stripes of
+a prefix go to one task, which merges them word by word; those of very common prefixes are dealt to
+many tasks by the word that follows. The merged stripes give all that is needed of a phrase: its
 extensions, its parts' counts, and the most frequent longer phrase around it.
 
 Phrases are counted by length. One can only be frequent if those without its first and without its
@@ -32,6 +32,9 @@ BLOCK_BYTES = 8 << 20
 MOST_WORDS = 5
 #: Bytes of the filter, a power of two.
 FILTER_BYTES = 16 << 20
+#: Tasks that share a prefix that begins at least one in COMMON of all words' phrases.
+PARTS = 1024
+COMMON = 1000
 
 # Letters A to Z in lower case, and every sign that ends a piece of text as a line feed.
 _PLAIN = np.arange(256, dtype=np.uint8)
@@ -92,30 +95,54 @@ def _starts(texts: Texts, words: np.ndarray, length: int, held: np.ndarray | Non
     return np.flatnonzero((piece[:inner] == piece[length - 1 :]) & known[:inner] & known[1 : inner + 1])
 
 
-def _cells(docs: DataFrame, length: int, held: Broadcast | None) -> DataFrame:
-    """`lang`, `prefix`, `next` and `count` of phrases of `length` words in (lang, text) rows; not yet merged."""
+def _stripes(docs: DataFrame, length: int, known: Broadcast | None) -> DataFrame:
+    """Stripes of the phrases of `length` words in (lang, text) rows, a few for each prefix and block of text."""
+    parts = np.uint64(PARTS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, common = known.value if known else (None, None)
         for batch in slices(batches, size=BLOCK_BYTES):
             langs = batch.column(0)
             for lang in langs.unique().to_pylist():
                 texts = Texts(_plain(batch.column(1).filter(pc.equal(langs, lang))))
                 words = texts.hashes()
-                start = _starts(texts, words, length, held and held.value)
+                start = _starts(texts, words, length, held)
                 if not len(start):
                     continue
                 _, first, counts = np.unique(sequence_hashes(words, length)[start], return_index=True, return_counts=True)
                 start = start[first]
-                used, number = np.unique((start[:, None] + np.arange(length)).T, return_inverse=True)
+                part = (words[start + length - 1] % parts).astype(np.int32)
+                prefix = sequence_hashes(words, length - 1)[start] if length > 1 else np.zeros(len(start), np.uint64)
+                if length > 1:
+                    part[~np.isin(prefix, common)] = 0
+                order = np.lexsort((part, prefix))
+                start, part, prefix, counts = start[order], part[order], prefix[order], counts[order]
+                new = np.flatnonzero(np.append(True, (np.diff(part) != 0) | (prefix[1:] != prefix[:-1])))
+                ends = pa.array(np.append(new, len(start)).astype(np.int32))
                 data = texts.data.tobytes()
-                known = [data[a:b] for a, b in zip(texts.starts[used].tolist(), texts.ends[used].tolist())]
-                known = pa.array(known, pa.binary()).cast(pa.string())
-                *before, last = [known.take(pa.array(row)) for row in number.reshape(length, -1)]
-                prefix = pc.binary_join_element_wise(*before, " ") if before else pa.array([""] * len(start))
-                lang = pa.array([lang]).take(pa.array(np.zeros(len(start), np.int32)))
-                yield pa.RecordBatch.from_arrays([lang, prefix, last, pa.array(counts)], ["lang", "prefix", "next", "count"])
+                before = [_words(texts, data, start[new] + i) for i in range(length - 1)]
+                columns = {
+                    "lang": pa.array([lang]).take(pa.array(np.zeros(len(new), np.int32))),
+                    "prefix": pc.binary_join_element_wise(*before, " ") if before else pa.array([""] * len(new)),
+                    "part": pa.array(part[new]),
+                    "nexts": pa.ListArray.from_arrays(ends, _words(texts, data, start + length - 1)),
+                    "counts": pa.ListArray.from_arrays(ends, pa.array(counts.astype(np.int32))),
+                }
+                yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
-    return docs.mapInArrow(run, "lang string, prefix string, next string, count bigint")
+    return docs.mapInArrow(run, "lang string, prefix string, part int, nexts array<string>, counts array<int>")
+
+
+def _words(texts: Texts, data: bytes, places: np.ndarray) -> pa.Array:
+    spans = zip(texts.starts[places].tolist(), texts.ends[places].tolist())
+    return pa.array([data[start:end] for start, end in spans], pa.binary()).cast(pa.string())
+
+
+def _common(stripes: DataFrame, words: int, length: int) -> np.ndarray:
+    """Hashes of phrases that at least one in COMMON words begins: no more than COMMON."""
+    rows = stripes.where(F.col("count") >= max(1, words // COMMON)).select("prefix", "next").collect()
+    texts = Texts(pa.array([f"{row['prefix']} {row['next']}" for row in rows], pa.string()))
+    return sequence_hashes(texts.hashes(), length)[texts.first[:-1]]
 
 
 def count_phrases(docs: DataFrame, path: str, least: int) -> DataFrame:
@@ -126,19 +153,21 @@ def count_phrases(docs: DataFrame, path: str, least: int) -> DataFrame:
     written to `path`.
     """
     spark, docs = docs.sparkSession, docs.select("lang", "text")
-    held, found = None, []
+    known, found = None, []
     for length in range(1, MOST_WORDS + 1):
-        cells = _cells(docs, length, held).groupBy("lang", "prefix", "next").agg(F.sum("count").alias("count"))
+        stripes = _stripes(docs, length, known).repartition("lang", "prefix", "part")
+        cells = stripes.select("lang", "prefix", "part", F.inline(F.arrays_zip("nexts", "counts")).alias("next", "n"))
+        cells = cells.groupBy("lang", "prefix", "part", "next").agg(F.sum("n").alias("count")).drop("part")
         # All words are kept, as their counts add up to the size of the language.
-        frequent = F.col("count") >= (1 if length == 1 else least)
-        cells.where(frequent).write.parquet(f"{path}/length-{length}")
-        stripes = spark.read.parquet(f"{path}/length-{length}")
+        cells.where(F.col("count") >= (1 if length == 1 else least)).write.parquet(f"{path}/length-{length}")
+        merged = spark.read.parquet(f"{path}/length-{length}")
         if length == 1:
-            sizes = stripes.groupBy("lang").agg(F.sum("count").alias("words"))
-            stripes = stripes.where(F.col("count") >= least)
-        found.append(stripes.withColumn("length", F.lit(length)))
+            sizes = merged.groupBy("lang").agg(F.sum("count").alias("words"))
+            words = sizes.agg(F.sum("words")).first()[0] or 0
+            merged = merged.where(F.col("count") >= least)
+        found.append(merged.withColumn("length", F.lit(length)))
         if length < MOST_WORDS:
-            held = spark.sparkContext.broadcast(_filter(stripes, length))
+            known = spark.sparkContext.broadcast((_filter(merged, length), _common(merged, words, length)))
     return reduce(DataFrame.union, found).join(sizes, "lang")
 
 

@@ -48,6 +48,7 @@ def test_phrases_equal_those_counted_by_hand(spark, monkeypatch):
     docs = spark.createDataFrame([(*row, i) for i, row in enumerate(rows)], "lang string, text string, count int")
     for least, best, size in ((5, 60, 1 << 20), (1, 10_000, 1 << 20), (5, 60, 4)):  # the last filter is nearly full
         monkeypatch.setattr(collocations, "FILTER_BYTES", size)
+        monkeypatch.setattr(collocations, "COMMON", 1000 if least > 1 else 20)
         found = collocations.find_collocations(docs.repartition(4), least=least, best=best)
         assert sorted(map(tuple, found.collect())) == expected(rows, least, best)
     assert collocations.find_collocations(docs.limit(0)).count() == 0
