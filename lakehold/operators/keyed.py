@@ -17,9 +17,10 @@ touches, merges them with the batch in one shuffle on the identity, writes the
 merged partitions to a staging folder and then swaps whole partition
 directories in. What is to be moved is written to an intent file first, and
 moving that file to the commits is what completes a commit. So an intent file
-that is still there belongs to a run that stopped: every upsert, insert and
-compaction finishes such runs before it reads the table. A commit id that is
-already recorded makes the run a no-op. Replaced partition directories are
+that is still there belongs to a run that stopped. Its staged data is complete,
+so readers take it as if it had been moved, and every upsert, insert and
+compaction finishes such runs before it does anything else. A table takes one
+writer at a time. A commit id that is already recorded makes the run a no-op. Replaced partition directories are
 moved to ``_lakehold/retired/<commit>`` rather than deleted.
 """
 
@@ -146,14 +147,34 @@ def reject_null_keys(df: DataFrame, spec: KeyedSpec) -> DataFrame:
 
 def read_snapshot(spark: SparkSession, path: str, spec: KeyedSpec) -> DataFrame:
     """Current rows of a keyed table, read by path, user columns in table order."""
-    if not table_exists(spark, path):
-        return spark.createDataFrame([], spec.schema)
-    df = spark.read.schema(spec.schema).option("basePath", path).parquet(path)
-    return df.select(*spec.columns)
+    return read_stored(spark, path, spec.schema).select(*spec.columns)
+
+
+def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """All stored rows of a keyed table, with what a stopped run was about to move into it."""
+    fs = HadoopPaths(spark, path)
+    stopped = stopped_commits(fs, path)
+    if not stopped:
+        if not table_exists(spark, path):
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).option("basePath", path).parquet(path)
+    folders, outdated = {}, set()
+    for intent in stopped:
+        waiting = [d for d in fs.list_names(intent["staging"], dirs_only=True) if "=" in d]
+        folders[intent["staging"]] = waiting
+        outdated |= {d for d in intent.get("replaced", []) if d in waiting or d not in intent["filled"]}
+    folders[path] = [d for d in fs.list_names(path, dirs_only=True) if "=" in d and d not in outdated]
+    rows = spark.createDataFrame([], schema)
+    for base, dirs in folders.items():
+        if dirs:
+            found = spark.read.schema(schema).option("basePath", base).parquet(*[f"{base}/{d}" for d in dirs])
+            rows = rows.unionByName(found)
+    return rows
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    return HadoopPaths(spark, path).exists(f"{path}/{BOOKKEEPING}/commits")
+    fs = HadoopPaths(spark, path)
+    return fs.exists(f"{path}/{BOOKKEEPING}/commits") or bool(stopped_commits(fs, path))
 
 
 def is_committed(spark: SparkSession, path: str, commit_id: str) -> bool:
@@ -315,14 +336,18 @@ def _finish(fs: HadoopPaths, path: str, intent: dict) -> None:
 def finish_stopped_commits(fs: HadoopPaths, path: str) -> dict[str, list[str]]:
     """Complete the commits of runs that stopped during their moves: commit id to partitions."""
     finished = {}
-    for name in fs.list_names(f"{path}/{BOOKKEEPING}/intents"):
-        if name.endswith(".json"):
-            intent = json.loads(fs.read_text(f"{path}/{BOOKKEEPING}/intents/{name}"))
-            _finish(fs, path, intent)
-            finished[intent["commit"]] = intent["partitions"]
+    for intent in stopped_commits(fs, path):
+        _finish(fs, path, intent)
+        finished[intent["commit"]] = intent["partitions"]
     return finished
 
 
+def stopped_commits(fs: HadoopPaths, path: str) -> list[dict]:
+    """What runs that stopped during their moves had yet to do, as they recorded it."""
+    intents = f"{path}/{BOOKKEEPING}/intents"
+    return [json.loads(fs.read_text(f"{intents}/{name}")) for name in fs.list_names(intents) if name.endswith(".json")]
+
+
 def insert(
     spark: SparkSession,
     batch: DataFrame,
@@ -392,9 +417,7 @@ def insert_absent(
 
 def read_appended(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """All stored rows of an append-only table, bookkeeping columns included."""
-    if not table_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("basePath", path).parquet(path)
+    return read_stored(spark, path, schema)
 
 
 def merge_on_read(spark: SparkSession, path: str, spec: KeyedSpec, tag: str = "_batch") -> DataFrame:

@@ -16,6 +16,7 @@ single shuffle instead of replaying every day against storage.
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
 
 from pyspark.sql import DataFrame, Row, SparkSession, Window
@@ -123,8 +124,8 @@ def apply_load_day(
 
     Rows with a null ``sale_id`` go to the day's quarantine folder. The commit
     id is derived from the day, so running a day again is a no-op, and a run
-    that stopped during its write is completed by the next run. One small
-    aggregate finds both the partitions the day touches and its keyless rows.
+    that stopped during its write is completed by the next run, which also
+    reports it (:func:`read_repairs`). One small aggregate finds both the partitions the day touches and its keyless rows.
     """
     return upsert_load_days(spark, feed, table, [day], spec)
 
@@ -147,6 +148,7 @@ def upsert_load_days(
     commit_id = f"load-days-{first:06d}-{last:06d}"
     if keyed.is_committed(spark, table, commit_id):
         return {"commit": commit_id, "partitions": [], "already_applied": True}
+    recover_stopped_loads(spark, table, spec)
     rows = feed.where(F.col("batch_no").between(first, last))
     summary = load_summary(rows, spec) if summary is None else summary
     if any(r["keyless"] for r in summary):
@@ -159,6 +161,40 @@ def upsert_load_days(
     return keyed.upsert(spark, keyed_rows(rows), table, spec, commit_id=commit_id, touched=touched)
 
 
+REPAIR_SCHEMA = "batch_no INT, sale_date DATE, n_rows BIGINT, n_from_batch BIGINT"
+
+
+def recover_stopped_loads(spark: SparkSession, table: str, spec: KeyedSpec = SALES_SPEC) -> None:
+    """Finish load runs that stopped during their write, and store a report of each repaired partition.
+
+    The report is stored first: readers see a stopped run's rows already, and
+    a recovery that stops itself is repeated by the next one. Without stopped
+    runs, nothing happens.
+    """
+    fs = HadoopPaths(spark, table)
+    for intent in keyed.stopped_commits(fs, table):
+        days = re.fullmatch(r"load-days-(\d+)-(\d+)", intent["commit"])
+        if not days:
+            continue
+        first, last = map(int, days.groups())
+        touched = keyed.read_snapshot(spark, table, spec).where(partition_path(spec.partition).isin(intent["partitions"]))
+        report = touched.groupBy(F.lit(last).alias("batch_no"), F.col(spec.partition).alias("sale_date")).agg(
+            F.count("*").alias("n_rows"),
+            F.count_if(F.col(spec.batch).between(first, last)).alias("n_from_batch"),
+        )
+        write_once(spark, report.coalesce(1), f"{table}/{keyed.BOOKKEEPING}/repairs/{intent['commit']}")
+    keyed.finish_stopped_commits(fs, table)
+
+
+def read_repairs(spark: SparkSession, table: str) -> DataFrame:
+    """Every partition that recoveries have repaired: its rows right afterwards, and those that the stopped days brought."""
+    root = f"{table}/{keyed.BOOKKEEPING}/repairs"
+    names = [name for name in HadoopPaths(spark, root).list_names(root) if ".attempt-" not in name]
+    if not names:
+        return spark.createDataFrame([], REPAIR_SCHEMA)
+    return spark.read.schema(REPAIR_SCHEMA).parquet(*[f"{root}/{name}" for name in names])
+
+
 def load_summary(feed: DataFrame, spec: KeyedSpec = SALES_SPEC) -> list[Row]:
     """Rows with and without a key for each partition and load day: bounded by the calendar, not by the row count."""
     has_key = F.col(spec.key).isNotNull()
@@ -542,6 +578,7 @@ def register_keyed_table(spark: SparkSession, table_path: str, database: str = "
 
     A name that another table has already is an error.
     """
+    recover_stopped_loads(spark, table_path)
     create_database(spark, database)
     qualified = f"{database}.{name}"
     register_partitioned_table(spark, qualified, table_path, SALE_SCHEMA, "sale_date")

@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampType
 
@@ -113,8 +114,11 @@ def _stopping(monkeypatch, after):
         monkeypatch.setattr(HadoopPaths, name, change)
 
 
-def _stopped_at_each_change(monkeypatch, scratch, prepare, stopped, resume, check):
-    """Stop ``stopped`` after 0, 1, 2, ... file-system changes, each time on a new table, until it gets through."""
+def _stopped_at_each_change(monkeypatch, scratch, prepare, stopped, resume, check, states):
+    """Stop ``stopped`` after 0, 1, 2, ... file-system changes, each time on a new table, until it gets through.
+
+    Whenever it stops, the table must read as one of ``states``: without the stopped run or with all of it.
+    """
     for after in range(100):
         path = os.path.join(scratch, f"t{after}")
         prepare(path)
@@ -125,6 +129,7 @@ def _stopped_at_each_change(monkeypatch, scratch, prepare, stopped, resume, chec
                 through = True
             except Stop:
                 through = False
+        assert _payloads(keyed.read_snapshot(SparkSession.active(), path, SPEC)) in states
         resume(path)
         check(path)
         if through:
@@ -148,7 +153,8 @@ def test_an_upsert_stopped_anywhere_loses_nothing(spark, scratch, monkeypatch, n
 
     order = (2, 1) if next_batch_first else (1, 2)
     changes = _stopped_at_each_change(
-        monkeypatch, scratch, lambda path: apply(path, 0), lambda path: apply(path, 1), lambda path: apply(path, *order), check
+        monkeypatch, scratch, lambda path: apply(path, 0), lambda path: apply(path, 1), lambda path: apply(path, *order), check,
+        states=[["a", "b", "c", "d", "f"], EXPECTED[("table", "newest")]],
     )
     assert changes >= 6  # new, existing and emptied partitions each take moves
 
@@ -172,8 +178,9 @@ def test_inserts_and_compactions_stopped_anywhere_lose_nothing(spark, scratch, m
     def compact(path):
         keyed.compact(spark, path, SPEC)
 
-    _stopped_at_each_change(monkeypatch, os.path.join(scratch, "insert"), prepare, insert, insert, check)
-    _stopped_at_each_change(monkeypatch, os.path.join(scratch, "compact"), both, compact, compact, check)
+    one, two = (sorted(row[3] for row in rows) for rows in (BATCH_1, BATCH_1 + BATCH_2))
+    _stopped_at_each_change(monkeypatch, os.path.join(scratch, "insert"), prepare, insert, insert, check, [one, two])
+    _stopped_at_each_change(monkeypatch, os.path.join(scratch, "compact"), both, compact, compact, check, [two])
 
 
 def test_null_key_fails_and_leaves_table_unchanged(spark, scratch):

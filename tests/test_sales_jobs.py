@@ -179,3 +179,32 @@ def test_catalog_registration_counts_partitions(spark, small_dir):
         "SELECT 'sale_date=' || coalesce(CAST(sale_date AS VARCHAR), '__HIVE_DEFAULT_PARTITION__'), count(*) "
         f"FROM ({T.KEYED_SNAPSHOT_SQL}) GROUP BY ALL").fetchall())
     assert got == want
+
+
+def test_a_stopped_load_is_read_repaired_and_reported(spark, small_dir, scratch, monkeypatch):
+    feed = T.read_sale_feed(spark, small_dir).where("batch_no <= 6")
+    table, days = f"{scratch}/table", T.load_days(feed)
+
+    def stop(*_):
+        raise InterruptedError("stands for a run that is killed")
+
+    for day in days:
+        with monkeypatch.context() as patch:
+            if day in (3, days[-1]):
+                patch.setattr(HadoopPaths, "move", stop)
+                with pytest.raises(InterruptedError):
+                    T.apply_load_day(spark, feed, table, day)
+            else:
+                T.apply_load_day(spark, feed, table, day)
+        assert rows_of(keyed.read_snapshot(spark, table, T.SALES_SPEC)) == rows_of(T.snapshot_of_feed(feed, upto_day=day))
+    for _ in range(2):
+        T.recover_stopped_loads(spark, table)
+        repairs, want = rows_of(T.read_repairs(spark, table)), []
+        for day in (3, days[-1]):
+            stored = T.snapshot_of_feed(feed, upto_day=day).collect()
+            dates = {r["sale_date"] for r in feed.where(f"batch_no = {day} and sale_id is not null").collect()}
+            for date in dates:
+                rows = [r["batch_no"] == day for r in stored if r["sale_date"] == date]
+                want.append((day, date, len(rows), sum(rows)))
+        assert sorted(map(str, repairs)) == sorted(map(str, want))
+        assert not keyed.stopped_commits(HadoopPaths(spark, table), table)
