@@ -72,6 +72,25 @@ def read_csv_strings(spark: SparkSession, uri: str, **options) -> DataFrame:
     return read_csv(spark, uri, infer=False, **options)
 
 
+def with_inferred_types(texts: DataFrame) -> DataFrame:
+    """Give every text column the narrowest type that all its values fit; without any value it stays text.
+
+    Columns of other types stay as they are. One aggregate over stored rows, where the CSV reader's own inference would
+    parse the files a second time (with line breaks in fields, file by file).
+    """
+    day = r"^\d{4}-\d{2}-\d{2}$"
+    kinds = ["int", "bigint", "double", "boolean", "date", "timestamp"]
+    names, fits = [name for name, kind in texts.dtypes if kind == "string"], []
+    for name in names:
+        value = F.col(f"`{name}`")
+        for kind in kinds:
+            parsed = F.when(value.rlike(day), value).try_cast(kind) if kind == "date" else value.try_cast(kind)
+            fits.append(F.bool_and(F.when(value.isNotNull(), parsed.isNotNull())))
+    found = iter(texts.agg(*[fit.alias(str(i)) for i, fit in enumerate(fits)]).first())
+    types = {name: next((k for k, fit in [(k, next(found)) for k in kinds] if fit), "string") for name in names}
+    return texts.withColumns({name: F.col(f"`{name}`").cast(kind) for name, kind in types.items()})
+
+
 def read_json_lines(
     spark: SparkSession,
     uri: str,

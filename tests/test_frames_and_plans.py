@@ -1,10 +1,12 @@
 """Frame helpers against brute force, and plan shapes: pushdown, pruning, bounded tails."""
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
 from lakehold.operators import catalog, frames
+from lakehold.plans import ingest
 from lakehold.plans import sales_tables as T
 
 
@@ -124,3 +126,16 @@ def test_run_sql_binds_named_parameters(spark):
     assert sorted(r["id"] for r in out.collect()) == [4, 5]
     quoted = catalog.run_sql(spark, "SELECT :text AS t", text="it's; DROP TABLE x").first()["t"]
     assert quoted == "it's; DROP TABLE x"
+
+
+def test_rows_are_numbered_in_scan_order(spark, scratch):
+    # Made-up uploads: a note with line breaks, repeated rows, an empty file, and names whose order in a URL differs.
+    uploads = {"b/x y.csv": ["1,one", "2,\"a\nb\n\"\"c\"\"\""], "a/z.csv": ["3,three", "3,three"], "b/x+y.csv": ["4,four"], "b/x.csv": []}
+    for name, lines in uploads.items():
+        path = os.path.join(scratch, "files", name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w") as file:
+            file.write("\n".join(["id,note", *lines]) + "\n")
+    found = ingest.head_rows_in_scan_order(spark, os.path.join(scratch, "files"))
+    want = [(1, 3, "three"), (2, 3, "three"), (3, 1, "one"), (4, 2, 'a\nb\n"c"'), (5, 4, "four")]
+    assert sorted(map(tuple, found.collect())) == want
