@@ -125,12 +125,13 @@ def _stripes(docs: DataFrame, length: int, known: Broadcast | None) -> DataFrame
                     "lang": pa.array([lang]).take(pa.array(np.zeros(len(new), np.int32))),
                     "prefix": pc.binary_join_element_wise(*before, " ") if before else pa.array([""] * len(new)),
                     "part": pa.array(part[new]),
-                    "nexts": pa.ListArray.from_arrays(ends, _words(texts, data, start + length - 1)),
+                    # As one text, which takes half the room of a list; no word has a space.
+                    "nexts": pc.binary_join(pa.ListArray.from_arrays(ends, _words(texts, data, start + length - 1)), " "),
                     "counts": pa.ListArray.from_arrays(ends, pa.array(counts.astype(np.int32))),
                 }
                 yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
-    return docs.mapInArrow(run, "lang string, prefix string, part int, nexts array<string>, counts array<int>")
+    return docs.mapInArrow(run, "lang string, prefix string, part int, nexts string, counts array<int>")
 
 
 def _words(texts: Texts, data: bytes, places: np.ndarray) -> pa.Array:
@@ -156,7 +157,7 @@ def count_phrases(docs: DataFrame, path: str, least: int) -> DataFrame:
     known, found = None, []
     for length in range(1, MOST_WORDS + 1):
         stripes = _stripes(docs, length, known).repartition("lang", "prefix", "part")
-        cells = stripes.select("lang", "prefix", "part", F.inline(F.arrays_zip("nexts", "counts")).alias("next", "n"))
+        cells = stripes.select("lang", "prefix", "part", F.inline(F.arrays_zip(F.split("nexts", " "), "counts")).alias("next", "n"))
         cells = cells.groupBy("lang", "prefix", "part", "next").agg(F.sum("n").alias("count")).drop("part")
         # All words are kept, as their counts add up to the size of the language.
         cells.where(F.col("count") >= (1 if length == 1 else least)).write.parquet(f"{path}/length-{length}")
