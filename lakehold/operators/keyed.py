@@ -300,6 +300,17 @@ def upsert(
     return {"commit": commit_id, "partitions": touched, "already_applied": False}
 
 
+def replace_partitions(spark: SparkSession, rows: DataFrame, path: str, spec: KeyedSpec, dirs: list[str]) -> None:
+    """Make ``rows`` all that the named partition directories hold; one left without rows disappears.
+
+    Other partitions keep their files.
+    """
+    fs, commit_id = HadoopPaths(spark, path), f"replace-{uuid.uuid4().hex}"
+    attempt = f"{path}/{BOOKKEEPING}/staging/{commit_id}/data"
+    write_partitions(rows, spec, files_per_partition(fs, path, {}, dirs), attempt)
+    _commit(fs, path, {"commit": commit_id, "partitions": dirs, "staging": attempt, "replaced": dirs})
+
+
 def _commit(fs: HadoopPaths, path: str, intent: dict) -> None:
     """Record what a commit moves, then move it."""
     intent["filled"] = [d for d in fs.list_names(intent["staging"], dirs_only=True) if "=" in d]

@@ -296,6 +296,15 @@ WHERE sale_date BETWEEN lo + CAST((hi - lo) // 3 AS INTEGER) AND hi - CAST((hi -
 """
 
 
+WITHDRAWN_SALES_SQL = f"""
+WITH before AS ({KEYED_SNAPSHOT_SQL}),
+after AS ({KEYED_SNAPSHOT_SQL.replace("WHERE", "WHERE batch_no NOT BETWEEN 40 AND 46 AND", 1)})
+SELECT before.sale_date, before.sale_id, CASE WHEN after.sale_id IS NULL THEN 'removed' ELSE 'restored' END AS change,
+       before.amount AS old_amount, after.amount AS new_amount, after.batch_no AS new_batch_no
+FROM before LEFT JOIN after ON before.sale_id = after.sale_id AND before.sale_date IS NOT DISTINCT FROM after.sale_date
+WHERE before.batch_no BETWEEN 40 AND 46
+"""
+
 SNAPSHOT_PARTITION_COUNTS_SQL = f"""
 SELECT 'sale_date=' || coalesce(CAST(sale_date AS VARCHAR), '__HIVE_DEFAULT_PARTITION__') AS partition_name,
        count(*) AS n_rows
@@ -516,6 +525,48 @@ def sale_version_history(spark: SparkSession, data_dir: str, last_day: int | Non
     return read_version_history(spark, replay_feed(spark, feed, f"{new_run_dir(spark, 'history')}/table"))
 
 
+def withdraw_days(
+    spark: SparkSession, feed: DataFrame, table: str, first: int, last: int, spec: KeyedSpec = SALES_SPEC
+) -> DataFrame:
+    """Take load days ``first`` to ``last`` back out of the table, as if they had never been loaded.
+
+    Where a withdrawn row is stored, the newest version of its sale among the
+    feed's other days takes its place, whether that was displaced or had lost
+    when it came; without one, the sale is removed. Only partitions with such
+    rows are rewritten. Returns what has changed, stored before the table is
+    touched. Once withdrawn, the days leave nothing to withdraw again. They
+    stay recorded as loaded, so corrected rows must come in a new load day.
+    """
+    recover_stopped_loads(spark, table, spec)
+    day, report = F.col(spec.batch), f"{table}/{keyed.BOOKKEEPING}/withdrawn/{first}-{last}-{uuid.uuid4().hex[:8]}"
+    stored = keyed.read_snapshot(spark, table, spec)
+    gone = stored.where(day.between(first, last)).select(*spec.identity, F.struct(*spec.columns).alias("old"))
+    others = keyed.latest(keyed_rows(feed.where(~day.between(first, last))), spec)
+    # Null partition values are equal here, so they are compared by their directory.
+    where = partition_path(spec.partition).alias("_dir")
+    others = others.select(where, F.col(spec.key).alias("_key"), F.struct(*spec.columns).alias("new"))
+    same = (F.col("_dir") == F.col("_of")) & (F.col("_key") == F.col(spec.key))
+    gone.withColumn("_of", partition_path(spec.partition)).join(others, same, "left").select("_of", "old", "new").write.parquet(report)
+    changes = spark.read.parquet(report)
+    dirs = [r[0] for r in changes.select("_of").distinct().collect()]  # one for each day of sales
+    if dirs:
+        kept = keyed.read_partitions(spark, table, spec, dirs).where(~day.between(first, last))
+        keyed.replace_partitions(spark, kept.unionByName(changes.where("new is not null").select("new.*")), table, spec, dirs)
+    return changes.select(
+        f"old.{spec.partition}", f"old.{spec.key}",
+        F.when(F.col("new").isNull(), "removed").otherwise("restored").alias("change"),
+        F.col("old.amount").alias("old_amount"), F.col("new.amount").alias("new_amount"),
+        F.col(f"new.{spec.batch}").alias("new_batch_no"),
+    )
+
+
+def withdraw_load_days(spark: SparkSession, data_dir: str, first: int = 40, last: int = 46) -> DataFrame:
+    """Load all days, take a faulty week back out, and return every sale that this changed."""
+    feed = read_sale_feed(spark, data_dir)
+    table = bulk_load(spark, feed, f"{new_run_dir(spark, 'withdraw')}/table")
+    return withdraw_days(spark, feed, table, first, last)
+
+
 def latest_row_per_key_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Within each load day, the newest row per identity, as an upsert keeps before merging."""
     rows = keyed_rows(read_sale_feed(spark, data_dir))

@@ -1,6 +1,7 @@
 """Sales jobs against their DuckDB statements on the smallest tables, plus brute-force checks."""
 
 import inspect
+import os
 import uuid
 from collections import Counter
 
@@ -25,6 +26,7 @@ CASES = [
     (T.derive_record_key, T.RECORD_KEY_SQL),
     (T.partition_layout_counts, T.PARTITION_LAYOUT_SQL),
     (T.read_snapshot_date_range, T.SNAPSHOT_DATE_RANGE_SQL),
+    (T.withdraw_load_days, T.WITHDRAWN_SALES_SQL),
     (R.daily_city_sales_sql, R.DAILY_CITY_SALES_SQL),
     (R.top_cities_by_amount, R.TOP_CITIES_SQL),
     (R.country_month_rollup, R.COUNTRY_MONTH_ROLLUP_SQL),
@@ -208,3 +210,26 @@ def test_a_stopped_load_is_read_repaired_and_reported(spark, small_dir, scratch,
                 want.append((day, date, len(rows), sum(rows)))
         assert sorted(map(str, repairs)) == sorted(map(str, want))
         assert not keyed.stopped_commits(HadoopPaths(spark, table), table)
+
+
+def test_withdrawn_days_leave_the_table_as_if_never_loaded(spark, small_dir, scratch):
+    feed = T.read_sale_feed(spark, small_dir)
+    # Three made-up sales of one date that only day 44 brought, so that their partition ends up empty.
+    lone = feed.where("sale_id is not null").limit(3).withColumns(
+        {"sale_date": F.to_date(F.lit("2019-01-01")), "batch_no": F.lit(44)}
+    )
+    feed.unionByName(lone).write.parquet(f"{scratch}/feed")
+    feed = spark.read.parquet(f"{scratch}/feed")
+    table = T.bulk_load(spark, feed, f"{scratch}/table")
+    dirs = [d for d in os.listdir(table) if "=" in d]
+    before = {d: sorted(os.listdir(f"{table}/{d}")) for d in dirs}
+    held = {str(r[0]) for r in keyed.read_snapshot(spark, table, T.SALES_SPEC).where("batch_no between 40 and 46").select("sale_date").collect()}
+    changes = T.withdraw_days(spark, feed, table, 40, 46)
+    assert changes.where("change = 'removed' and sale_date = '2019-01-01'").count() == lone.select("sale_id").distinct().count()
+    want = rows_of(T.snapshot_of_feed(feed.where("batch_no not between 40 and 46")))
+    assert rows_of(keyed.read_snapshot(spark, table, T.SALES_SPEC)) == want
+    assert not os.path.exists(f"{table}/sale_date=2019-01-01")
+    kept = [d for d in dirs if d.removeprefix("sale_date=") not in held and "HIVE" not in d]
+    assert kept and all(sorted(os.listdir(f"{table}/{d}")) == before[d] for d in kept)
+    assert T.withdraw_days(spark, feed, table, 40, 46).count() == 0
+    assert rows_of(keyed.read_snapshot(spark, table, T.SALES_SPEC)) == want
