@@ -307,8 +307,9 @@ def replace_partitions(spark: SparkSession, rows: DataFrame, path: str, spec: Ke
     """
     fs, commit_id = HadoopPaths(spark, path), f"replace-{uuid.uuid4().hex}"
     attempt = f"{path}/{BOOKKEEPING}/staging/{commit_id}/data"
-    write_partitions(rows, spec, files_per_partition(fs, path, {}, dirs), attempt)
-    _commit(fs, path, {"commit": commit_id, "partitions": dirs, "staging": attempt, "replaced": dirs})
+    stored = sorted(set(dirs) & set(fs.list_names(path, dirs_only=True)))
+    write_partitions(rows, spec, files_per_partition(fs, path, {}, stored), attempt)
+    _commit(fs, path, {"commit": commit_id, "partitions": dirs, "staging": attempt, "replaced": stored})
 
 
 def _commit(fs: HadoopPaths, path: str, intent: dict) -> None:
