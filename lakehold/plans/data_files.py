@@ -57,7 +57,7 @@ WITH lake AS (
     WHERE NOT is_dir AND rel_path NOT IN (SELECT rel_path FROM source_files WHERE NOT is_dir)
 ),
 files AS (
-    SELECT rel_path, string_split(decode(content), chr(10)) AS lines FROM lake
+    SELECT rel_path, string_split(try(decode(content)), chr(10)) AS lines FROM lake
     WHERE lower(rel_path) LIKE '%.csv' AND NOT regexp_matches(rel_path, '(^|/)\.')
 ),
 numbered AS (SELECT rel_path, unnest(range(1, len(lines) + 1)) AS line_no, lines FROM files),

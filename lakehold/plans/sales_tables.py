@@ -473,10 +473,13 @@ def quarantine_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     ``missing_key``: no sale id; ``repeat``: a further copy of a row of the same
     day; ``superseded``: another row of the day won the identity; ``outdated``:
     the table held a newer version. Copies are counted first, so the windows see
-    each distinct version once.
+    each distinct version once. Rows without an id are also set aside in a
+    quarantine folder for each load day.
     """
     spec, feed = SALES_SPEC, read_sale_feed(spark, data_dir)
     has_key = F.col(spec.key).isNotNull()
+    quarantine = f"{new_run_dir(spark, 'rejected-sales')}/quarantine"
+    feed.where(~has_key).withColumn("load_day", F.col(spec.batch)).write.partitionBy("load_day").parquet(quarantine)
     rows = feed.groupBy(*SALE_COLUMNS).agg(F.count("*").alias("copies"))
     versions = rows.where(has_key).withColumn("version", keyed._winner_struct(spec, spec.batch))
     of_day = Window.partitionBy(*spec.identity, spec.batch).orderBy(F.desc("version"))
@@ -624,15 +627,18 @@ def read_snapshot_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_snapshot_range(spark, table, lo + third, hi - third)
 
 
-def register_keyed_table(spark: SparkSession, table_path: str, database: str = "sales_db", name: str = "sales_keyed") -> str:
+def register_keyed_table(
+    spark: SparkSession, table_path: str, database: str = "sales_db", name: str = "sales_keyed", replace: bool = False
+) -> str:
     """Register a keyed table stored by path as a catalog table with its partitions.
 
-    A name that another table has already is an error.
+    A name that another table has already is an error, unless it is to ``replace`` that entry; the
+    other table's files stay.
     """
     recover_stopped_loads(spark, table_path)
     create_database(spark, database)
     qualified = f"{database}.{name}"
-    register_partitioned_table(spark, qualified, table_path, SALE_SCHEMA, "sale_date")
+    register_partitioned_table(spark, qualified, table_path, SALE_SCHEMA, "sale_date", replace)
     return qualified
 
 
@@ -649,13 +655,12 @@ def register_keyed_table_in_catalog(spark: SparkSession, data_dir: str) -> DataF
     """
     feed = read_sale_feed(spark, data_dir)
     table = f"{new_run_dir(spark, 'catalog-keyed')}/table"
-    own = own_name(table)
     days = load_days(feed)
     middle = days[len(days) // 2]
     bulk_load(spark, feed.where(F.col("batch_no") < middle), table)
-    register_keyed_table(spark, table, name=own)
+    register_keyed_table(spark, table, replace=True)
     bulk_load(spark, feed.where(F.col("batch_no") >= middle), table)
-    name = register_keyed_table(spark, table, name=own)
+    name = register_keyed_table(spark, table, replace=True)
     return spark.sql(
         f"""
         SELECT concat('sale_date=', coalesce(CAST(sale_date AS STRING), '__HIVE_DEFAULT_PARTITION__'))
