@@ -26,7 +26,7 @@ from lakehold.workspace import new_run_dir
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']|"[^"]*+"|'[^']*+'|["'])*+)>""", re.S)
 ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 #: Elements whose content isn't markup, and isn't text of the page either.
-RAW = {"script", "style", "title", "textarea", "noscript", "template", "iframe", "svg", "math", "object"}
+RAW = {"script", "style", "title", "textarea", "noscript", "template", "iframe", "svg", "object", "annotation", "annotation-xml"}
 CONTAINERS = set(
     "html head body main article section div nav header footer aside form ul ol dl table figure blockquote".split()
 )
@@ -48,6 +48,13 @@ LONG_WORDS = set(
     "ad ads advert advertisement comment comments consent cookie cookies newsletter notice popup promo promoted "
     "related sponsor sponsored subscribe".split()
 )
+#: Words that also name parts of an article, as in "post-header" or "share-price". Within a longer name
+#: they only count beside one of FRAME_WORDS, as in "site-header" or "share-buttons".
+WEAK_WORDS = set("header share".split())
+FRAME_WORDS = set(
+    "bar box button buttons container global icon icons inner link links main nav page panel site social this tools "
+    "top widget wrap wrapper".split()
+)
 #: Containers that no word sets apart.
 TEXT_TAGS = set("html body main article".split())
 #: How a container is named: as text, as something apart, as that with a long text, or apart by its tag.
@@ -79,12 +86,24 @@ class Page:
     blocks: list[tuple[int, str]] = field(default_factory=list)
 
 
-def _named(tag: str, attributes: str) -> tuple[str, int]:
-    """A container's step in a path, and its kind."""
-    kind, classes = ALWAYS if tag in APART_TAGS else NAMED if tag == "form" else TEXT, ""
+def _apart_words(value: str) -> set[str]:
+    """The words in a class, id or role that name something apart from the text."""
+    found = set()
+    for name in value.split():
+        parts = set(re.split(r"[^a-z]+", name)) - {""}
+        words = APART_WORDS & parts
+        if parts <= WEAK_WORDS or parts & FRAME_WORDS or not words <= WEAK_WORDS:
+            found |= words
+    return found
+
+
+def _named(tag: str, attributes: str, in_article: bool) -> tuple[str, int]:
+    """A container's step in a path, and its kind. An article's own header holds its title and lead."""
+    apart = tag in APART_TAGS and not (tag == "header" and in_article)
+    kind, classes = ALWAYS if apart else NAMED if tag == "form" else TEXT, ""
     for name, *values in ATTRIBUTE.findall(attributes) if attributes else ():
         value = "".join(values).lower()
-        words = APART_WORDS.intersection(re.split(r"[^a-z]+", value)) if tag not in TEXT_TAGS else ()
+        words = _apart_words(value) if tag not in TEXT_TAGS else ()
         if words:
             kind = max(kind, NAMED if LONG_WORDS.isdisjoint(words) else LONG)
         if name.lower() == "class":
@@ -169,7 +188,7 @@ def read_page(text: str) -> Page:
             if tag not in CONTAINERS:
                 continue
             if not found[1]:
-                name, kind = _named(tag, found[3])
+                name, kind = _named(tag, found[3], opened["article"] > 0)
                 parent = stack[-1][1]
                 above = page.containers[parent]
                 path = above.path if len(above.path) < LONGEST_PATH else hashlib.md5(above.path.encode()).hexdigest()
@@ -206,13 +225,21 @@ def text_at(page: Page, path: str | None) -> str | None:
     return "\n".join(text for i, text in page.blocks if inside[i]) if any(inside) else None
 
 
+def keeps_prose(page: Page, path: str) -> bool:
+    """Whether containers with this path hold all prose of the page that doesn't stand apart."""
+    inside: list[bool] = []
+    for container in page.containers:
+        inside.append(container.path == path or container.parent >= 0 and inside[container.parent])
+    return all(held or container.apart or not container.prose for held, container in zip(inside, page.containers))
+
+
 def extract_main_text(
     pages: DataFrame, id_column: str = "page_id", url_column: str = "url", html_column: str = "html"
 ) -> DataFrame:
     """Every row's id, `url` and `text`, the page's main text with one block to a line.
 
     A page is cut by its own best path if that is one of its host's winning ones, or else by the first of
-    these that gives it any text, or else by its own after all. Null and empty pages, and pages without
+    these that loses none of its prose, or else by its own after all. Null and empty pages, and pages without
     prose, have an empty text. Pages without a host vote together.
     """
     path = new_run_dir(pages.sparkSession, "main-text")
@@ -240,7 +267,7 @@ def extract_main_text(
             for text, paths in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
                 page = read_page(text or "")
                 own, paths = best_path(page), paths or []
-                tried = [own] if own in paths else [*paths, own]
+                tried = [own] if own in paths else [*(path for path in paths if keeps_prose(page, path)), own]
                 texts.append(next(filter(None, (text_at(page, path) for path in tried if path is not None)), ""))
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(texts, pa.string())], ["id", "url", "text"])
 

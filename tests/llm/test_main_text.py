@@ -66,3 +66,23 @@ def test_names_of_layouts_dont_set_the_article_apart():
         f'<body>{inner}<div class="comments"><p>{long * 3}</p></div></body>',
     ):
         assert main_text_of(page) == f"Title\n{long.strip()}"
+
+
+def test_headers_and_names_within_the_article_are_kept(spark):
+    long = "A sentence of the article that goes on for a while. " * 9
+    text = f"Title\nThe lead.\n{long.strip()}"
+    for page in (
+        f"<body><header><h1>Site</h1></header><article><header><h1>Title</h1><p>The lead.</p></header><p>{long}</p></article></body>",
+        f'<body><div class="post"><div class="post-header"><h1>Title</h1><p>The lead.</p></div><p>{long}</p></div></body>',
+        f'<body><div class="site-header">Site</div><div><h1>Title</h1><div class="share-price">The lead.</div><p>{long}</p>'
+        '<div class="share-buttons">Share this</div></div></body>',
+        f'<body><h1>Title</h1><div class="section-header"><h2>The lead.</h2></div><p>{long}</p></body>',
+    ):
+        assert main_text_of(page) == text
+    assert main_text_of(f"<p>{long}<p>So <math><mi>x</mi><mo>=</mo><mn>2</mn></math>.").endswith("So x=2.")
+    # A layout that only one of a host's many pages has is not cut by that of the others.
+    common = f'<body><div class="story"><p>{long}</p></div></body>'
+    rare = f'<body><div class="report"><p>The lead.</p><div class="story"><p>{long}</p></div></div></body>'
+    rows = [(i, "https://a.org/", common if i else rare) for i in range(80)]
+    rows = main_text.extract_main_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()
+    assert {r["text"] for r in rows if r["page_id"] == 0} == {f"The lead.\n{long.strip()}"}
