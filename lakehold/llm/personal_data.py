@@ -61,6 +61,17 @@ class Kind:
     context: list[str] = field(default_factory=list)
 
 
+#: Characters of an account number (IBAN) by country. Without them, a number would run on into capitals behind it.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+_OF_KNOWN_LENGTH = "|".join(
+    rf"(?:{countries.replace(' ', '|')})..(?: ?[A-Z0-9]){{{length - 4}}}" for length, countries in ACCOUNT_LENGTHS.items()
+)
+
 KINDS = [
     Kind(
         "email",
@@ -88,7 +99,7 @@ KINDS = [
     ),
     Kind(
         "iban",
-        r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])",
+        rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{_OF_KNOWN_LENGTH}|.{{4}}(?: ?[A-Z0-9]){{11,30}})(?![A-Za-z0-9])",
         0.7,
         _mod97,
         context=["iban", "account", "konto", "compte", "cuenta"],

@@ -85,3 +85,13 @@ def test_redaction_keeps_rows_and_columns(spark):
     assert got.columns == docs.columns
     assert [r["text"] for r in got.collect()] == ["to [email] and [email], 999.1.1.1 or [ip]", None, "", "no data"]
     assert personal_data.redact_personal_data(docs.limit(0)).count() == 0
+
+
+def test_account_numbers_end_where_their_country_says(spark):
+    # Published example numbers, followed by capitals, digits or nothing.
+    texts = ["IBAN DE89 3704 0044 0532 0130 00 BIC COBADEFFXXX", "konto GB82WEST12345698765432 OK 12", "compte FR14 2004 1010 0505 0001 3M02 606"]
+    rows = [(i, text) for i, text in enumerate([*texts, "IBAN DE89 3704 0044 0532 0130 01 BIC COBADEFFXXX"])]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    left = [r["text"] for r in personal_data.redact_personal_data(docs).orderBy("doc_id").collect()]
+    assert all(number not in text for number, text in zip(("DE89", "GB82", "FR14"), left))
+    assert "BIC COBADEFFXXX" in left[0] and "OK 12" in left[1] and "0130 01" in left[3]
