@@ -300,6 +300,38 @@ def upsert(
     return {"commit": commit_id, "partitions": touched, "already_applied": False}
 
 
+def commits(spark: SparkSession, path: str) -> list[str]:
+    """Ids of the table's completed commits."""
+    names = HadoopPaths(spark, path).list_names(f"{path}/{BOOKKEEPING}/commits")
+    return [name.removesuffix(".json") for name in names if name.endswith(".json")]
+
+
+def changed_partitions(spark: SparkSession, path: str, spec: KeyedSpec, commit_id: str, brought: Column) -> list[str]:
+    """Directory names of the partitions in which a commit added, changed or removed rows.
+
+    An upsert also rewrites partitions whose stored rows all win; these don't
+    count. ``brought`` tells the commit's own rows from all others. Where a later
+    commit has replaced such a row, the partition is among that one's instead.
+    """
+    fs, meta = HadoopPaths(spark, path), f"{path}/{BOOKKEEPING}"
+    record = json.loads(fs.read_text(f"{meta}/commits/{commit_id}.json"))
+    if "replaced" not in record:
+        return record["partitions"]
+    present = set(fs.list_names(path, dirs_only=True))
+    written = [d for d in record["partitions"] if d in present]
+    if not written:
+        return []
+    own = read_partitions(spark, path, spec, written).where(brought)
+    where = partition_path(spec.partition).alias("dir")
+    found = own.select(where)
+    retired = f"{meta}/retired/{commit_id}"
+    if spec.key_scope == "table" and record["replaced"]:
+        # A row that came to another partition has left its old one.
+        before = read_partitions(spark, retired, spec, record["replaced"]).select(spec.key, where)
+        found = found.union(before.join(own.select(spec.key), spec.key, "left_semi").select("dir"))
+    return sorted(r["dir"] for r in found.distinct().collect())  # bounded by the partitions that the commit wrote
+
+
 def replace_partitions(spark: SparkSession, rows: DataFrame, path: str, spec: KeyedSpec, dirs: list[str]) -> None:
     """Make ``rows`` all that the named partition directories hold; one left without rows disappears.
 
