@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +26,8 @@ BLOCK_BYTES = 20_000_000
 
 _LETTERS = np.ones(256, bool)
 _LETTERS[[b for b in range(128) if not chr(b).isalnum()]] = False
+#: Signs beyond ASCII: Latin ones, dashes, quotes and dots, and those of East Asian texts.
+_SIGNS = "[\u00a1\u00a7\u00ab\u00b4\u00b6\u00b7\u00bb\u00bf\u2010-\u205e\u3001-\u3003\u3008-\u3011\uff01-\uff0f\uff1a-\uff1f]"
 _TABLE_SHIFT = np.uint64(64 - 20)
 
 
@@ -35,8 +38,8 @@ def most_edits(size: int) -> int:
 
 def _words(texts: pa.Array) -> tuple[Texts, np.ndarray]:
     """Texts with the hashes of their words, without case and the signs around them."""
-    found = Texts(texts, lower=True)
-    found.trim(_LETTERS)
+    found = Texts(pc.replace_substring_regex(pc.utf8_lower(texts), _SIGNS, "'"))
+    found.strip(_LETTERS)
     return found, found.hashes()
 
 
@@ -135,7 +138,7 @@ def find_items(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", tex
     """Each passage of `docs` that is an item of `items` (item_id, text) with at most EDITS of its words edited.
 
     Returns the id column, `item_id`, `start` and `end` (in words, end exclusive) and `edits`. Case
-    and signs around words don't count. Null texts and items without a word match nothing; items of a
+    and signs around words, however many, don't count. Null texts and items without a word match nothing; items of a
     few words allow no edits. The items go to the workers in blocks of BLOCK_BYTES, each of which takes a
     pass.
     """
@@ -147,20 +150,22 @@ def find_items(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", tex
     schema = f"id {kinds[0]}, item_id {kinds[1]}, start int, end int, edits int"
     found = None
     for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).distinct().collect()
-        part = columns.mapInArrow(_searcher([tuple(row) for row in rows]), schema)
+        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).distinct().toArrow()
+        part = columns.mapInArrow(_searcher(rows), schema)
         found = part if found is None else found.union(part)
     return found.withColumnRenamed("id", id_column)
 
 
-def _searcher(rows: list[tuple]):
+def _searcher(rows: pa.Table):
+    kind, rows = rows.schema.field("item_id").type, [column.to_pylist() for column in rows.columns]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = ItemIndex(*map(list, zip(*rows))) if rows else None
+        index = ItemIndex(*rows) if rows[0] else None
         for batch in slices(batches) if index else ():
             texts, words = _words(batch.column(1))
             found = list(index.search(words, texts.first))
             row, item, *places = zip(*found) if found else [()] * 5
-            ids = pa.array([index.items[k][0] for k in item])
+            ids = pa.array([index.items[k][0] for k in item], kind)
             columns = [batch.column(0).take(pa.array(row, pa.int64())), ids, *(pa.array(p, pa.int32()) for p in places)]
             if found:
                 yield pa.RecordBatch.from_arrays(columns, ["id", "item_id", "start", "end", "edits"])

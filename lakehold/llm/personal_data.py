@@ -204,24 +204,26 @@ def redact_personal_data(docs: DataFrame, text_column: str = "text") -> DataFram
     Kinds are replaced one after the other, in the order of KINDS. A null text stays null.
     """
     columns = [f"`{name}`" for name in docs.columns]
+    longest = max(map(len, docs.columns))
+    found, gaps = "found".ljust(longest + 1, "_"), "gaps".ljust(longest + 1, "_")  # longer than any column's name
     for kind in KINDS:
         text = F.col(f"`{text_column}`")
-        marked = docs.withColumn("_found", _matches(text, kind))
-        marked = marked.withColumn("_gaps", F.when(F.size("_found") > 0, F.split(text, kind.pattern, -1)))
-        replaced = F.when(F.col("_gaps").isNotNull(), _redacted(kind)).otherwise(text)
+        marked = docs.withColumn(found, _matches(text, kind))
+        marked = marked.withColumn(gaps, F.when(F.size(found) > 0, F.split(text, kind.pattern, -1)))
+        replaced = F.when(F.col(gaps).isNotNull(), _redacted(kind, found, gaps)).otherwise(text)
         docs = marked.withColumn(text_column, replaced).select(*columns)
     return docs
 
 
-def _redacted(kind: Kind) -> Column:
-    """The text put together again from `_gaps` and `_found`."""
+def _redacted(kind: Kind, matches: str, gaps: str) -> Column:
+    """The text put together again from the columns of matches and of the text between them."""
 
     def part(gap: Column, i: Column) -> Column:
-        found = F.coalesce(F.get("_found", i), F.lit(""))
-        judged = _judged(kind, found, gap, F.coalesce(F.get("_gaps", i + 1), F.lit("")))
+        found = F.coalesce(F.get(matches, i), F.lit(""))
+        judged = _judged(kind, found, gap, F.coalesce(F.get(gaps, i + 1), F.lit("")))
         return F.concat(gap, F.when((found != "") & judged.isNotNull(), F.lit(f"[{kind.name}]")).otherwise(found))
 
-    return F.array_join(F.transform("_gaps", part), "")
+    return F.array_join(F.transform(gaps, part), "")
 
 
 def personal_data_digests(docs: DataFrame) -> DataFrame:

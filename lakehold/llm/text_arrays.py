@@ -77,6 +77,14 @@ class Texts:
             self.starts = self.starts + ((self.ends > self.starts + 1) & ~letters[self.data[self.starts]])
             self.ends = self.ends - ((self.ends > self.starts + 1) & ~letters[self.data[self.ends - 1]])
 
+    def strip(self, letters: np.ndarray) -> None:
+        """Leave all bytes that aren't letters off both ends of each word; of a word without letters, the first byte stays."""
+        places = np.append(np.flatnonzero(letters[self.data[: self.offsets[-1]]]), len(self.data))
+        first = places[np.searchsorted(places, self.starts)]
+        last = places[np.searchsorted(places, self.ends) - 1]
+        some = first < self.ends
+        self.starts, self.ends = np.where(some, first, self.starts), np.where(some, last, self.starts) + 1
+
     def row_of_words(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 

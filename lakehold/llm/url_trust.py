@@ -7,13 +7,15 @@ are personalised PageRanks over the links between hosts.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakehold.workspace import new_run_dir
 
-#: Share of its rank that a host passes on, rounds at most, and the total change at which to stop.
-DAMPING, ROUNDS, SETTLED = 0.85, 30, 1e-3
+#: Share of its rank that a host passes on, and the total change at which to stop.
+DAMPING, SETTLED = 0.85, 1e-3
 #: A host's pages are blocked if distrust makes up more than this of all that has reached it.
 DISTRUSTED = 0.5
 LINK = r"(?i)<a\s[^>]*?href\s*=\s*[\"']?\s*(?:https?:)?//([^/?#\"'>\s]+)"
@@ -41,7 +43,8 @@ def spread(links: DataFrame, seeds: DataFrame) -> DataFrame:
     """The personalised PageRank of `seeds` (kind, host, seed) over `links` (kind, host, to, links), for each kind.
 
     Seeds of a kind count in proportion and make up 1 together; what reaches hosts without links is
-    lost. Each round is written to the shared folder.
+    lost. Each round is written to the shared folder. The change shrinks by DAMPING or more in each, so
+    it settles on any graph.
     """
     spark = links.sparkSession
     path = new_run_dir(spark, "url-trust")
@@ -53,7 +56,7 @@ def spread(links: DataFrame, seeds: DataFrame) -> DataFrame:
     shares.write.parquet(f"{path}/shares")
     start, shares = spark.read.parquet(f"{path}/start"), spark.read.parquet(f"{path}/shares")
     ranks = start.withColumnRenamed("seed", "rank")
-    for step in range(ROUNDS):
+    for step in count():
         passed = ranks.join(shares, ["kind", "host"])
         passed = passed.select("kind", F.col("to").alias("host"), DAMPING * F.col("rank") * F.col("share"), F.lit(0.0))
         kept = start.select("kind", "host", (1 - DAMPING) * F.col("seed"), F.lit(0.0))

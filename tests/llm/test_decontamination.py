@@ -59,6 +59,13 @@ def test_no_passage_within_the_edits_is_missed():
         assert len(got) < 410
 
 
+def test_case_and_signs_around_words_dont_count(spark):
+    items = spark.createDataFrame([(1, "Über den Wolken?"), (2, "ÉCOLE “normale” supérieure…")], "item_id int, text string")
+    texts = ["so: »ÜBER den wolken?!...?!« ja", "l’ ——école normale, (((supérieure)))!!!!", "über die Wolken", "=" * 300_000 + " x"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert found(docs, items) == {(0, 1): 0, (1, 2): 0}
+
+
 def test_odd_rows(spark):
     item = "one two three four five six seven eight nine ten"
     docs = spark.createDataFrame(

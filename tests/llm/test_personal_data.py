@@ -95,3 +95,9 @@ def test_account_numbers_end_where_their_country_says(spark):
     left = [r["text"] for r in personal_data.redact_personal_data(docs).orderBy("doc_id").collect()]
     assert all(number not in text for number, text in zip(("DE89", "GB82", "FR14"), left))
     assert "BIC COBADEFFXXX" in left[0] and "OK 12" in left[1] and "0130 01" in left[3]
+
+
+def test_redaction_leaves_other_columns_alone(spark):
+    # The address is made up for the test.
+    docs = spark.createDataFrame([("write to a.b@example.org now", 1, 2, 3)], "text string, _found int, _gaps int, found_ int")
+    assert [tuple(r) for r in personal_data.redact_personal_data(docs).collect()] == [("write to [email] now", 1, 2, 3)]

@@ -1,3 +1,7 @@
+import random
+
+import numpy as np
+
 from lakehold.llm import jobs, url_trust
 
 RULES = jobs.URL_RULES
@@ -45,5 +49,19 @@ def test_trust_follows_links_and_distrust_goes_against_them(spark):
     assert abs(sum(trust for trust, _ in hosts.values()) - (0.15 + 0.15 * 0.85 + 0.15 * 0.85**2)) < 0.01
 
 
+def test_ranks_equal_a_plain_pagerank(spark):
+    rng, hosts = random.Random(5), 12
+    links = [(a, b, rng.randint(1, 4)) for a in range(hosts) for b in rng.sample(range(hosts), 3) if a != b and a % 5]
+    matrix, seed = np.zeros((hosts, hosts)), np.zeros(hosts)
+    for a, b, n in links:
+        matrix[b, a] = n / sum(m for c, _, m in links if c == a)
+    seed[[1, 7]] = 0.25, 0.75
+    plain = 0.15 * np.linalg.solve(np.eye(hosts) - 0.85 * matrix, seed)
+    rows = spark.createDataFrame([("trust", str(a), str(b), n) for a, b, n in links], "kind string, host string, to string, links int")
+    seeds = spark.createDataFrame([("trust", "1", 1.0), ("trust", "7", 3.0)], "kind string, host string, seed double")
+    found = {int(r["host"]): r["rank"] for r in url_trust.spread(rows, seeds).collect()}
+    assert sum(abs(found.get(host, 0.0) - plain[host]) for host in range(hosts)) < 0.01
+
+
 def test_empty_table(spark):
     assert url_trust.judge_urls(spark.createDataFrame([], "page_id int, url string, html string"), RULES).count() == 0
