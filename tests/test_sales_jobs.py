@@ -1,5 +1,6 @@
 """Sales jobs against their DuckDB statements on the smallest tables, plus brute-force checks."""
 
+import glob
 import inspect
 import os
 import uuid
@@ -233,3 +234,17 @@ def test_withdrawn_days_leave_the_table_as_if_never_loaded(spark, small_dir, scr
     assert kept and all(sorted(os.listdir(f"{table}/{d}")) == before[d] for d in kept)
     assert T.withdraw_days(spark, feed, table, 40, 46).count() == 0
     assert rows_of(keyed.read_snapshot(spark, table, T.SALES_SPEC)) == want
+
+
+@pytest.mark.parametrize(
+    "changes",
+    [
+        {},
+    ],
+)
+def test_a_replay_keeps_no_copies_of_partitions_that_it_wrote(spark, small_dir, scratch, changes):
+    feed = T.read_sale_feed(spark, small_dir).where("batch_no <= 10")
+    spec = T.SALES_SPEC.with_options(**changes)
+    table = T.replay_feed(spark, feed, f"{scratch}/table", spec)
+    assert not glob.glob(f"{table}/{keyed.BOOKKEEPING}/retired/*/sale_date=*")
+    assert rows_of(keyed.read_snapshot(spark, table, spec)) == rows_of(T.snapshot_of_feed(feed, spec))
