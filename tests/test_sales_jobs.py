@@ -248,3 +248,10 @@ def test_a_replay_keeps_no_copies_of_partitions_that_it_wrote(spark, small_dir,
     table = T.replay_feed(spark, feed, f"{scratch}/table", spec)
     assert not glob.glob(f"{table}/{keyed.BOOKKEEPING}/retired/*/sale_date=*")
     assert rows_of(keyed.read_snapshot(spark, table, spec)) == rows_of(T.snapshot_of_feed(feed, spec))
+
+
+def test_a_history_stores_each_replaced_row_once(spark, small_dir, scratch):
+    feed = T.read_sale_feed(spark, small_dir).where("batch_no <= 15")
+    table = T.replay_feed(spark, feed, f"{scratch}/table", keep_versions=True)
+    put_aside = keyed.read_put_aside(spark, [f"{table}/{keyed.BOOKKEEPING}/retired"], T.SALES_SPEC)
+    assert put_aside.count() == T.read_version_history(spark, table).where("replaced_in_batch is not null").count() > 0
