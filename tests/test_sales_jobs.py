@@ -240,6 +240,7 @@ def test_withdrawn_days_leave_the_table_as_if_never_loaded(spark, small_dir, scr
     "changes",
     [
         {},
+        {"on_conflict": "incoming"},
     ],
 )
 def test_a_replay_keeps_no_copies_of_partitions_that_it_wrote(spark, small_dir, scratch, changes):
