@@ -241,6 +241,7 @@ def test_withdrawn_days_leave_the_table_as_if_never_loaded(spark, small_dir, scr
     [
         {},
         {"on_conflict": "incoming"},
+        {"key_scope": "table"},
     ],
 )
 def test_a_replay_keeps_no_copies_of_partitions_that_it_wrote(spark, small_dir, scratch, changes):
