@@ -139,3 +139,10 @@ def test_rows_are_numbered_in_scan_order(spark, scratch):
     found = ingest.head_rows_in_scan_order(spark, os.path.join(scratch, "files"))
     want = [(1, 3, "three"), (2, 3, "three"), (3, 1, "one"), (4, 2, 'a\nb\n"c"'), (5, 4, "four")]
     assert sorted(map(tuple, found.collect())) == want
+
+
+def test_comparing_tables_sends_hashes_and_sees_where_nulls_are(spark):
+    a = spark.createDataFrame([(None, "x"), ("y", None), ("y", None)], "p string, q string")
+    b = spark.createDataFrame([("x", None), ("y", None), ("y", None)], "p string, q string")
+    assert ingest.multiset_difference(a, b) == (3, 2)
+    assert ingest.multiset_difference(a, a) == (3, 0)
