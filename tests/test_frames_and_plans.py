@@ -4,8 +4,9 @@ import datetime as dt
 import os
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from lakehold.operators import catalog, frames
+from lakehold.operators import catalog, frames, keyed
 from lakehold.plans import ingest
 from lakehold.plans import sales_tables as T
 
@@ -146,3 +147,14 @@ def test_comparing_tables_sends_hashes_and_sees_where_nulls_are(spark):
     b = spark.createDataFrame([("x", None), ("y", None), ("y", None)], "p string, q string")
     assert ingest.multiset_difference(a, b) == (3, 2)
     assert ingest.multiset_difference(a, a) == (3, 0)
+
+
+def test_stored_keys_are_not_broadcast(spark, scratch, monkeypatch):
+    spec = keyed.KeyedSpec("k", "d", "o", StructType.fromDDL("k BIGINT, d DATE, o INT"), key_scope="table")
+    rows = spark.range(5).selectExpr("id as k", "date'2024-01-01' as d", "1 as o")
+    keyed.insert_absent(spark, rows, f"{scratch}/table", spec)
+    plans, insert = [], keyed.insert
+    monkeypatch.setattr(keyed, "insert", lambda s, batch, *a, **b: (plans.append(batch._jdf.queryExecution().toString()), insert(s, batch, *a, **b))[1])
+    keyed.insert_absent(spark, rows.union(rows.selectExpr("k + 3", "d", "o").where("k > 1")), f"{scratch}/table", spec)
+    assert "SortMergeJoin" in plans[0] and "BroadcastHashJoin" not in plans[0]
+    assert keyed.read_snapshot(spark, f"{scratch}/table", spec).count() == 8
