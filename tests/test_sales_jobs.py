@@ -257,3 +257,9 @@ def test_a_history_stores_each_replaced_row_once(spark, small_dir, scratch):
     table = T.replay_feed(spark, feed, f"{scratch}/table", keep_versions=True)
     put_aside = keyed.read_put_aside(spark, [f"{table}/{keyed.BOOKKEEPING}/retired"], T.SALES_SPEC)
     assert put_aside.count() == T.read_version_history(spark, table).where("replaced_in_batch is not null").count() > 0
+
+
+def test_profile_reads_each_column_by_itself(spark, small_dir):
+    plan = R.profile_sale_feed(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "Generate" not in plan
+    assert plan.count("FileScan parquet") == len(T.SALE_COLUMNS)
