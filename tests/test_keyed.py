@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import time
 
 import pytest
 from pyspark.sql import SparkSession
@@ -268,3 +269,17 @@ def test_a_large_partition_is_split_over_several_files(spark, scratch, monkeypat
     cold_files = [n for n in os.listdir(os.path.join(path, "date=2024-05-20")) if n.endswith(".parquet")]
     assert len(hot_files) > 1 and len(cold_files) == 1
     assert keyed.read_snapshot(spark, path, SPEC).count() == 2003
+
+
+def test_an_upsert_leaves_no_shuffle_files(spark, scratch):
+    def shuffled():
+        disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        return {path for path in disk.getAllFiles().mkString("\n").split("\n") if "/shuffle_" in path}
+
+    earlier = shuffled()
+    for batch in (BATCH_1, BATCH_2):
+        keyed.upsert(spark, spark.createDataFrame(batch, SCHEMA), f"{scratch}/table", SPEC.with_options(key_scope="table"))
+    until = time.monotonic() + 10  # files are deleted in the background
+    while shuffled() - earlier and time.monotonic() < until:
+        time.sleep(0.1)
+    assert not shuffled() - earlier
