@@ -159,7 +159,8 @@ def _divided(longest: DataFrame) -> list[range]:
     sizes = np.zeros(PAIRS, np.int64)
     for pair, count in longest.groupBy("pair").count().collect():
         sizes[pair] = count
-    edges = np.flatnonzero(np.diff((np.cumsum(sizes) - 1) // PART_SEQUENCES)) + 1
+    before = np.maximum(np.cumsum(sizes) - 1, 0)  # pairs ahead of the first sequence belong to its part
+    edges = np.flatnonzero(np.diff(before // PART_SEQUENCES)) + 1
     return [range(int(a), int(b)) for a, b in zip([0, *edges], [*edges, PAIRS])]
 
 
@@ -231,7 +232,7 @@ def measure_texts(docs: DataFrame, path: str) -> DataFrame:
         else:
             shares = _measured(texts, shared).select("id", *MEASURES).dropDuplicates(["id"])
             shares.write.mode("append").parquet(f"{path}/shares")
-        shared.unpersist()
+        shared.destroy()  # on the driver, too, where the parts would add up
     shares = spark.read.parquet(f"{path}/shares").groupBy(F.col("id").alias("digest"))
     shares = shares.agg(*[F.sum(name).alias(f"more_{name}") for name in MEASURES])
     rows = spark.read.parquet(f"{path}/rows").select("id.*", "lang", *COUNTS, *MEASURES)

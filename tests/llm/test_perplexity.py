@@ -66,6 +66,15 @@ def test_verdicts_dont_depend_on_the_size_of_parts(spark, small_dir, monkeypatch
     assert found[0] == found[1]
 
 
+def test_every_part_has_sequences(spark, monkeypatch):
+    monkeypatch.setattr(perplexity, "PART_SEQUENCES", 12)
+    docs = spark.createDataFrame([("abracadabra " * 5,), ("a bad cab",)], "text string")
+    parts = list(perplexity.fit_model(docs))
+    assert len(parts) > 1
+    assert all(len(part.orders[-1].grams) for part in parts)
+    assert [part.pairs.start for part in parts[1:]] == [part.pairs.stop for part in parts[:-1]]
+
+
 def test_odd_rows(spark):
     texts = [None, "", "\n\n", "a\n a\na\na ", "x" * 300_000, "é é é é", "same line\nsame line\n \n "]
     docs = spark.createDataFrame([(i, text, None, 1) for i, text in enumerate(texts)], "doc_id bigint, text string, lang string, kept int")
