@@ -293,7 +293,7 @@ def judge_quality(
     bands = measured.where("not base_failed").groupBy(F.col("lang").alias("of"))
     bands = bands.agg(*map(quartiles, [*MEASURES, "n_words"]))
     judged = measured.join(bands, F.col("lang").eqNullSafe(F.col("of")), "left")
-    wider = F.greatest(F.lit(1.0), F.sqrt(F.col("of_n_words")[1] / F.col("n_words")))
+    wider = F.greatest(F.lit(1.0), F.sqrt(F.col("of_n_words")[1] / F.greatest("n_words", F.lit(1))))
 
     def inside(column: str) -> Column:
         low, median, high = (F.col(f"of_{column}")[i] for i in range(3))

@@ -75,6 +75,12 @@ def test_every_part_has_sequences(spark, monkeypatch):
     assert [part.pairs.start for part in parts[1:]] == [part.pairs.stop for part in parts[:-1]]
 
 
+def test_empty_texts_among_prose_fail(spark):
+    prose = " ".join(f"word{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, prose, "en"), (2, "", "en"), (3, None, "en")], "doc_id bigint, text string, lang string")
+    assert {r["doc_id"]: r["kept"] for r in perplexity.judge_quality(docs).collect()} == {1: True, 2: False, 3: False}
+
+
 def test_odd_rows(spark):
     texts = [None, "", "\n\n", "a\n a\na\na ", "x" * 300_000, "é é é é", "same line\nsame line\n \n "]
     docs = spark.createDataFrame([(i, text, None, 1) for i, text in enumerate(texts)], "doc_id bigint, text string, lang string, kept int")
