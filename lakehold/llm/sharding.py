@@ -73,7 +73,8 @@ def read_shards(spark: SparkSession, path: str, schema=None) -> DataFrame:
     before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     sizes = stored.groupBy("shard", "bucket").agg(F.count("*").alias("rows"))
     sizes = sizes.select("shard", "bucket", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("before"))
-    placed = stored.join(sizes, ["shard", "bucket"])
+    # One small row for each bucket. Without the hint, Spark may shuffle all texts for this join.
+    placed = stored.join(F.broadcast(sizes), ["shard", "bucket"])
     return placed.select("shard", (F.col("before") + F.col("place")).alias("slot"), "grown_shard", "document")
 
 

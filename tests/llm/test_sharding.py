@@ -38,3 +38,14 @@ def test_several_buckets_null_repeated_and_clashing(spark, scratch, monkeypatch)
     again = sharding.write_shards(docs.repartition(5), scratch + "/b", 3).collect()
     assert by_shard == {s: sorted((r["slot"], r["document"]["doc_id"]) for r in again if r["shard"] == s) for s in range(3)}
     assert sharding.write_shards(docs.limit(0), scratch + "/c", 3).count() == 0
+
+
+def test_slots_are_counted_without_shuffling_the_texts_again(spark, scratch):
+    docs = spark.createDataFrame([(i, "t" * i) for i in range(20)], "doc_id bigint, text string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = sharding.write_shards(docs, scratch + "/a", 3)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
