@@ -259,6 +259,26 @@ def test_a_history_stores_each_replaced_row_once(spark, small_dir, scratch):
     assert put_aside.count() == T.read_version_history(spark, table).where("replaced_in_batch is not null").count() > 0
 
 
+def test_a_run_keeps_no_copies_of_its_stopped_loads(spark, small_dir, scratch, monkeypatch):
+    feed = T.read_sale_feed(spark, small_dir).where("batch_no <= 5")
+    table = f"{scratch}/table"
+    replaced = keyed.ReplacedCopies(spark, table, T.SALES_SPEC)
+
+    def stop(*_):
+        raise InterruptedError("stands for a run that is killed")
+
+    for day in T.load_days(feed):
+        with monkeypatch.context() as patch:
+            if day == 3:
+                patch.setattr(HadoopPaths, "move", stop)
+                with pytest.raises(InterruptedError):
+                    T.apply_load_day(spark, feed, table, day, replaced=replaced)
+            else:
+                T.apply_load_day(spark, feed, table, day, replaced=replaced)
+    assert not glob.glob(f"{table}/{keyed.BOOKKEEPING}/retired/*/sale_date=*")
+    assert rows_of(keyed.read_snapshot(spark, table, T.SALES_SPEC)) == rows_of(T.snapshot_of_feed(feed))
+
+
 def test_profile_reads_each_column_by_itself(spark, small_dir):
     plan = R.profile_sale_feed(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "Generate" not in plan
