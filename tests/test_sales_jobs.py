@@ -279,6 +279,19 @@ def test_a_run_keeps_no_copies_of_its_stopped_loads(spark, small_dir, scratch, m
     assert rows_of(keyed.read_snapshot(spark, table, T.SALES_SPEC)) == rows_of(T.snapshot_of_feed(feed))
 
 
+def test_large_copies_do_not_wait_in_a_history(spark, small_dir, scratch, monkeypatch):
+    monkeypatch.setattr(keyed.ReplacedCopies, "WAITING_BYTES", 1)
+    feed = T.read_sale_feed(spark, small_dir).where("batch_no <= 5")
+    table = f"{scratch}/table"
+    replaced = keyed.ReplacedCopies(spark, table, T.SALES_SPEC, keep_versions=True)
+    for day in T.load_days(feed):
+        T.apply_load_day(spark, feed, table, day, replaced=replaced)
+        copies = glob.glob(f"{table}/{keyed.BOOKKEEPING}/retired/*/sale_date=*")
+        assert all("-versions/" in path for path in copies)
+    put_aside = keyed.read_put_aside(spark, [f"{table}/{keyed.BOOKKEEPING}/retired"], T.SALES_SPEC)
+    assert put_aside.count() == T.read_version_history(spark, table).where("replaced_in_batch is not null").count() > 0
+
+
 def test_profile_reads_each_column_by_itself(spark, small_dir):
     plan = R.profile_sale_feed(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "Generate" not in plan
