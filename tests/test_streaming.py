@@ -155,3 +155,24 @@ def test_change_feed_sync_matches_its_statement(spark, small_dir, tmp_path):
                 fh.write(json.dumps({"rel_path": rel, "is_dir": bool(is_dir)}) + "\n")
         tree_stream.sync_change_feed(spark, feed, source, lake, str(tmp_path / "reports"), str(tmp_path / "cp"))
     assert_same(tree_stream.lake_fingerprints(spark, lake), duck_views(small_dir), tree_stream.LAKE_AFTER_SYNC_SQL)
+
+
+def test_micro_batches_follow_the_bytes_and_windows_have_few_state_partitions(spark, small_dir, tmp_path, monkeypatch):
+    feed = T.read_sale_feed(spark, small_dir).where("batch_no <= 3")
+    landing = str(tmp_path / "landing")
+    os.makedirs(landing)
+    for day in T.load_days(feed):
+        _deliver_csv(spark, feed.where(F.col("batch_no") == day), landing, f"d{day}", 1_700_000_000 + day)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "20")
+    try:
+        for limit, epochs in ((sales_stream.BATCH_BYTES, 1), (1, len(T.load_days(feed)))):
+            monkeypatch.setattr(sales_stream, "BATCH_BYTES", limit)
+            out, checkpoint = str(tmp_path / f"out{limit}"), str(tmp_path / f"checkpoint{limit}")
+            sales_stream.hourly_windows_stream(spark, landing, out, checkpoint)
+            assert len([d for d in os.listdir(out) if d.startswith("epoch=")]) == epochs
+            assert len([d for d in os.listdir(f"{checkpoint}/state/0") if d.isdigit()]) == 16
+            found = sales_stream.latest_epoch(spark, out, sales_stream.HOURLY_SCHEMA)
+            assert found.groupBy().sum("n_rows").first()[0] == feed.where("sale_ts is not null").count()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
